@@ -14,14 +14,15 @@ from topicsieve.plans.dataset import TABLES
 
 
 @cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection in which the tables of a dataset folder are views."""
-    connection = duckdb.connect()
-    connection.sql("SET timezone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
-    return connection
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB makes of a query over the tables of a dataset folder."""
+    with duckdb.connect() as connection:
+        connection.sql("SET timezone = 'UTC'")
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
+        return connection.sql(sql).to_arrow_table()
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -58,7 +59,7 @@ def assert_matches_sql(
 ) -> None:
     """Names, types and rows must agree, apart from the `open_columns` that SQL cannot state."""
     actual = frame.drop(*open_columns).toArrow()
-    expected = database(data_dir).sql(sql).to_arrow_table()
+    expected = sql_result(sql, data_dir)
     assert _types(actual) == _types(expected)
     assert_same(bag(actual), bag(expected))
 

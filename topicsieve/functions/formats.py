@@ -5,24 +5,33 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.text import as_column
 
-# Each run of characters is replaced by the symbol of its class, in this order. Punctuation and
-# white space stay as they are.
-_RUN_CLASSES = (
-    (r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "9"),
+# A whole word of ASCII letters and digits with at least one digit.
+_CODE = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+
+# Runs that are replaced by one symbol, in this order: codes, capitals, Latin, Cyrillic and other
+# letters, words with combining marks, and pictographs. Punctuation and white space stay.
+_RUN_SYMBOLS = (
+    (_CODE, "9"),
     (r"[A-Z]++", "A"),
     (r"[\p{IsLatin}&&[^A-Z]]++", "a"),
     (r"\p{IsCyrillic}++", "c"),
     (r"[\p{L}&&[^\p{ASCII}]]++", "l"),
-    (r"[\p{So}&&[^�]]++", "s"),
+    (r"(?<!\p{L})\p{L}++\p{M}[\p{L}\p{M}]*+", "m"),
+    (r"[\p{So}&&[^\x{FFFD}]]++", "s"),
 )
 
 
 def text_format(text: Column | str) -> Column:
-    """The layout of a text: "itm-kobe-7x2p" and "itm-maluzi-41aa" both become "a-a-9"."""
-    layout = as_column(text)
-    for run, symbol in _RUN_CLASSES:
-        layout = F.regexp_replace(layout, run, symbol)
-    return layout
+    """The format of a text: "itm-kobe-7x2p" and "itm-maluzi-41aa" both become "a-a-9"."""
+    symbols = as_column(text)
+    for run, symbol in _RUN_SYMBOLS:
+        symbols = F.regexp_replace(symbols, run, symbol)
+    return symbols
+
+
+def code_lengths(text: Column | str) -> Column:
+    """The length of each word of a text that has a digit in it."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_CODE), 0), lambda code: F.length(code))
 
 
 def character_grams(text: Column | str, size: int) -> Column:

@@ -22,4 +22,4 @@ def start_archive(source: TopicSource, path: str, consumer: Consumer) -> Streami
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived records. Filters on `topic` and `append_date` skip whole folders."""
-    return spark.read.schema(ARCHIVED_RECORDS).parquet(path)
+    return spark.read.schema(ARCHIVED_RECORDS).parquet(path).fillna("", ["topic"])

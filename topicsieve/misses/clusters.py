@@ -1,49 +1,55 @@
 """Grouping misses by format, to discover unknown producers and new kinds of key."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.formats import character_grams, text_format
+from topicsieve.functions.text import strip_padding
 from topicsieve.operators.skew import lookup_join
 from topicsieve.workspace import materialize
 
 FEATURE_SLOTS = 1 << 10
-MAX_ITERATIONS = 10
+ITERATIONS_PER_SPLIT = 3
 
 
-def cluster_by_format(misses: DataFrame, clusters: int = 12, seed: int = 1) -> DataFrame:
+def cluster_by_format(misses: DataFrame, clusters: int = 16, seed: int = 1) -> DataFrame:
     """Add each message's `format`, its `cluster_no`, and that cluster's size and usual format.
 
-    Messages of one format always share a cluster, so k-means runs on the distinct formats,
+    Messages of one format always share a cluster, so only the distinct formats are clustered,
     weighted by their messages. A cluster gathers a producer's format and its damaged variants.
     """
     formatted = materialize(misses.withColumn("format", text_format("message")))
-    formats = formatted.groupBy("format").agg(F.count("*").alias("messages"))
-    assigned = materialize(_assign_clusters(formats, clusters, seed))
-    summaries = assigned.groupBy("cluster_no").agg(
+    formats = materialize(formatted.groupBy("format").agg(F.count("*").alias("messages")))
+    assigned = _assign_clusters(formats, clusters, seed)
+    one_per_cluster = assigned.groupBy("cluster_no").agg(
         F.sum("messages").alias("cluster_size"),
         F.max(F.struct("messages", "format"))["format"].alias("cluster_format"),
     )
-    described = assigned.drop("messages").join(F.broadcast(summaries), "cluster_no")
+    described = assigned.drop("messages").join(F.broadcast(one_per_cluster), "cluster_no")
     return lookup_join(formatted, materialize(described), ["format"], "inner").select(
-        *misses.columns, "format", *summaries.columns
+        *misses.columns, "format", *one_per_cluster.columns
     )
 
 
 def _assign_clusters(formats: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add `cluster_no`. Padding and case say nothing about the producer and are ignored.
+
+    Plain k-means picks its first centres without the weights and spends clusters on rare
+    variants; splitting from the top does not.
+    """
     if formats.isEmpty():
         return formats.withColumn("cluster_no", F.lit(0))
-    grams = F.concat(character_grams("format", 2), character_grams("format", 3))
-    hashing = HashingTF(inputCol="grams", outputCol="counts", numFeatures=FEATURE_SLOTS, binary=True)
-    scaling = Normalizer(inputCol="counts", outputCol="features")
-    points = scaling.transform(hashing.transform(formats.withColumn("grams", grams)))
-    kmeans = KMeans(
+    core = F.lower(strip_padding("format"))
+    grams = formats.withColumn("grams", F.concat(character_grams(core, 2), character_grams(core, 3)))
+    hashing = HashingTF(inputCol="grams", outputCol="slots", numFeatures=FEATURE_SLOTS, binary=True)
+    points = Normalizer(inputCol="slots", outputCol="features").transform(hashing.transform(grams))
+    splitting = BisectingKMeans(
         k=clusters,
         seed=seed,
-        maxIter=MAX_ITERATIONS,
+        maxIter=ITERATIONS_PER_SPLIT,
         weightCol="messages",
         predictionCol="cluster_no",
     )
-    return kmeans.fit(points).transform(points).select(*formats.columns, "cluster_no")
+    return splitting.fit(points).transform(points).select(*formats.columns, "cluster_no")

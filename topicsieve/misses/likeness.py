@@ -1,17 +1,18 @@
-"""Learning what valid keys look like, to tell misses that belong in the table from junk."""
+"""Learning what valid keys look like, to tell misses that belong in the table from junk.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+The model is naive Bayes over traits of a message's format. It learns in one pass, has a fixed
+size and scores without a shuffle.
+"""
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions.formats import character_grams, text_format
+from topicsieve.functions.formats import character_grams, code_lengths, text_format
 
 FEATURE_SLOTS = 1 << 14
-MAX_ITERATIONS = 15
-REGULARIZATION = 0.001
 
 
 def labelled_messages(messages: DataFrame, keys: DataFrame) -> DataFrame:
@@ -26,40 +27,31 @@ def labelled_messages(messages: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def train_likeness(examples: DataFrame, path: str) -> None:
-    """Fit a logistic regression to messages and their `is_key`, and store it at the new `path`."""
-    if examples.isEmpty():
-        raise ValueError("there are no messages to learn from")
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
-        LogisticRegression(
-            family="binomial", maxIter=MAX_ITERATIONS, regParam=REGULARIZATION, standardization=False
-        ),
-    ]
-    training = _with_traits(examples).withColumn("label", F.col("is_key").cast("double"))
-    Pipeline(stages=stages).fit(training).save(path)
+    """Learn from messages and their `is_key`, and store the model at the new `path`.
+
+    Each class starts with one blank example. That smooths the classes' shares, and gives a model
+    of two classes even if the past holds only keys, only junk or nothing.
+    """
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.lit(""), F.col("id") == 1)
+    labelled = examples.select("message", "is_key").union(blanks)
+    training = _with_features(labelled, FEATURE_SLOTS)
+    NaiveBayes().fit(training.withColumn("label", F.col("is_key").cast("double"))).save(path)
 
 
 def score_likeness(messages: DataFrame, path: str) -> DataFrame:
     """Add `key_score`, from 0 to 1, to non-null messages, by the model stored at `path`."""
-    scored = PipelineModel.load(path).transform(_with_traits(messages))
+    model = NaiveBayesModel.load(path)
+    scored = model.transform(_with_features(messages, model.numFeatures))
     return scored.select(*messages.columns, vector_to_array("probability")[1].alias("key_score"))
 
 
-def _with_traits(messages: DataFrame) -> DataFrame:
-    """Add `traits`: the layout of the whole text, its pieces, and the lengths of its words."""
-    layout = F.col("layout")
-    words = F.regexp_extract_all("message", F.lit(r"[\p{L}\p{N}]++"), 0)
-
-    def word_trait(word: Column) -> Column:
-        is_code = word.rlike("[0-9]")
-        return F.when(is_code, F.concat(F.lit("code "), F.length(word))).otherwise(
-            F.concat(F.lit("word "), word)
-        )
-
+def _with_features(messages: DataFrame, slots: int) -> DataFrame:
+    """Add `features`: the whole format, its pairs of symbols, and the lengths of the codes."""
     traits = F.concat(
-        F.array(F.concat(F.lit("layout "), layout)),
-        character_grams(layout, 2),
-        F.transform(words, word_trait),
-        F.transform(character_grams("message", 2), lambda gram: F.concat(F.lit("pair "), gram)),
+        F.array(F.concat(F.lit("format "), "format")),
+        character_grams("format", 2),
+        F.transform(code_lengths("message"), lambda size: F.concat(F.lit("code "), size)),
     )
-    return messages.withColumn("layout", text_format("message")).withColumn("traits", traits)
+    described = messages.withColumn("format", text_format("message")).withColumn("traits", traits)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True)
+    return hashing.transform(described)

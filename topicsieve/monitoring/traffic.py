@@ -96,12 +96,12 @@ def start_hot_message_tracking(
 
 def hot_messages(sketches: SnapshotTable, share: float) -> DataFrame:
     """The messages estimated at `share` or more of all records so far, with their counts."""
-    unwritten = sketches.version() is None
-    sketch = no_rows(sketches.spark, MESSAGE_SKETCH) if unwritten else sketches.read()
+    if sketches.version() is None:
+        return no_rows(sketches.spark, "message string, estimated_count bigint, total_count bigint")
     estimates = F.inline(_top_k("estimate", "sketch", F.lit(TRACKED_MESSAGES)))
     return (
-        sketch.select(estimates, "total_count")
-        .toDF("message", "estimated_count", "total_count")
+        sketches.read()
+        .select(estimates.alias("message", "estimated_count"), "total_count")
         .where(F.col("estimated_count") >= share * F.col("total_count"))
     )
 

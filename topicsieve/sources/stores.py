@@ -16,6 +16,9 @@ ROW_COLUMNS = {ID_QUALIFIER: ID_FAMILY, "origin": "meta", "quota": "meta", "note
 # The version time of cells that come without one: any real put or delete is newer.
 UNVERSIONED = EPOCH
 
+# Where an HBase cluster without Kerberos usually registers in ZooKeeper.
+HBASE_ZNODE = "/hbase-unsecure"
+
 
 @dataclass
 class ExternalTable:
@@ -77,7 +80,7 @@ def hbase_table(
 
 
 def hbase_settings(
-    zookeeper: str, root_dir: str | None = None, znode_parent: str = "/hbase-unsecure"
+    zookeeper: str, root_dir: str | None = None, znode_parent: str = HBASE_ZNODE
 ) -> dict[str, str]:
     """Session settings that point the HBase connector at `zookeeper`, given as `hosts:port`."""
     hosts, _, port = zookeeper.rpartition(":")

@@ -129,5 +129,8 @@ class FolderTopics:
 
 
 def _records_of(rows: DataFrame, topic: str | None) -> DataFrame:
-    records = rows.select(*schemas.RECORD_COLUMNS)
-    return records if topic is ALL_TOPICS else records.where(F.col("topic") == topic)
+    """A topic with an empty name comes back from an archive's folder names as null."""
+    if topic is not ALL_TOPICS:
+        is_named = F.col("topic") == topic
+        rows = rows.where(is_named if topic else is_named | F.isnull("topic"))
+    return rows.select(*schemas.RECORD_COLUMNS).fillna("", ["topic"])
