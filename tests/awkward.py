@@ -16,14 +16,16 @@ from topicsieve.plans.dataset import TABLES
 TOPICS = ["input", "input", "input", "Input", "_hidden", "a/b c%2F*", "007", ""]
 FIRST_OFFSETS = {0: 0, 1: 2**32 - 20, 2**40: 2**62}
 
+BOM, BOX = "\N{BYTE ORDER MARK}", "\N{PACKAGE}"
 KEYS = [
     *("", " ", "hot", "Hot", "hot ", "hit", "hat", "at", "it's", "a\nb", "nul\0", "MATCH", "null"),
-    *("café", "οδος", "i̇x", "a�b", "﻿mark", "～"),
-    *("\U0001f4e6", "\U0001f4e6x", "x" * 63, "x" * 64, "x" * 66, "ä" * 200 + "!"),
+    *("café", "οδος", "i\N{COMBINING DOT ABOVE}x", "a\N{REPLACEMENT CHARACTER}b", f"{BOM}mark"),
+    *("\N{FULLWIDTH TILDE}", BOX, f"{BOX}x", "x" * 63, "x" * 64, "x" * 66, "ä" * 200 + "!"),
 ]
 OTHER_TEXTS = [
-    *("HOT", "\thot\r\n", " hat﻿", "oht", "hott", "café", "CAFÉ ", "İX"),
-    *("ΟΔΟΣ", "\U0001f4e7", "x" * 65, "ä" * 100 + "a" + "ä" * 99 + "!"),
+    *("HOT", "\thot\r\n", f"\N{NO-BREAK SPACE}hat{BOM}", "oht", "hott"),
+    *("cafe\N{COMBINING ACUTE ACCENT}", "CAFE\N{COMBINING ACUTE ACCENT} ", "İX", "ΟΔΟΣ"),
+    *("\N{E-MAIL SYMBOL}", "x" * 65, "ä" * 100 + "a" + "ä" * 99 + "!"),
     *("late", "late", "late", "burst", "burst", "burst", "rowonly", "y" * 32767, "y" * 32768),
 ]
 # Deliberately ill-formed UTF-8: a stray byte, a cut sequence, a surrogate and an overlong form.
@@ -42,7 +44,7 @@ SCRIPT_FORMS = [
     "INSERT INTO lookup (message) VALUES ('{}'); -- note",
     "INSERT INTO lookup_old (message) VALUES ('{}');",
     "INSERTINTO lookup (message) VALUES ('{}');",
-    "INSERT INTO looKup (message) VALUES ('{}');",
+    "INSERT INTO loo\N{KELVIN SIGN}up (message) VALUES ('{}');",
     "-- INSERT INTO lookup (message) VALUES ('{}');",
     "create table lookup (message text);",
     " \t\r",
@@ -72,7 +74,9 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         "key_changes": _with_repeats(
             [(rng.choice(texts), rng.random() < 0.5, _time(rng), _time(rng)) for _ in range(250)]
         ),
-        "cell_changes": _with_repeats([_cell_change(rng, [*row_keys, b"late"]) for _ in range(250)]),
+        "cell_changes": _with_repeats(
+            [_cell_change(rng, [*row_keys, b"late"]) for _ in range(250)]
+        ),
         "script_lines": [
             (no % 3, no, rng.choice(SCRIPT_FORMS).format(rng.choice(KEYS).replace("'", "''")))
             for no in range(300)

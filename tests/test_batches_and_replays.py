@@ -4,7 +4,6 @@ import itertools
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same, bag, dicts, sql_result
 from tests.support import Producer, cells_of, crash_after_write, keys_of, pieces, values_in
@@ -135,11 +134,8 @@ def test_retry_filter(run, job, either_size):
 def test_registration(run, job):
     registry = run.append_table("lookup", registration.REGISTRY)
     registration.seed_registry(registry, job.data.table("lookup_keys"))
-    job.play(
-        lambda: registration.start_registration(job.source, run.topics, registry, job.consumer, "v"),
-        APPEND_ORDER,
-        writes=2,
-    )
+    ends = (job.source, run.topics, registry, job.consumer)
+    job.play(lambda: registration.start_registration(*ends, "v"), APPEND_ORDER, writes=2)
 
     published = run.topics.read("v", extra="registered boolean")
     verdict = decode_utf8("payload").alias("verdict")

@@ -174,7 +174,7 @@ def test_a_replay_neither_repeats_records_nor_changes_their_keys(run, producer,
 
 
 @pytest.mark.parametrize("damage", ["gone", "no files", "no key column"])
-def test_an_unreadable_table_fails_the_batch_until_it_is_back(spark, run, producer, consumer, damage):
+def test_an_unreadable_table_fails_the_batch(spark, run, producer, consumer, damage):
     healthy = keyed_store(run, "a")
     if damage == "no files":
         filesystem.make_folder(spark, run.path("damaged"))

@@ -15,7 +15,7 @@ from topicsieve.jobs.quarantine import unusable_because
 from topicsieve.sources.schemas import POSITION_FIELDS
 
 # The first and last byte of each range that UTF-8 treats differently.
-EDGE_BYTES = bytes.fromhex("00 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ec ed ee ef f0 f1 f3 f4 f5 ff")
+EDGES = bytes.fromhex("00 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ec ed ee ef f0 f1 f3 f4 f5 ff")
 
 
 def evaluate(rows, expression):
@@ -23,7 +23,7 @@ def evaluate(rows, expression):
 
 
 def test_decoding_agrees_with_python_on_all_short_byte_strings(spark):
-    payloads = [bytes(p) for size in range(5) for p in itertools.product(EDGE_BYTES, repeat=size)]
+    payloads = [bytes(p) for size in range(5) for p in itertools.product(EDGES, repeat=size)]
     rows = frame(spark, "payload binary", [(payload,) for payload in payloads])
 
     repaired = [payload.decode(errors="replace") for payload in payloads]

@@ -5,13 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag
+from tests.compare import assert_same, bag
 from tests.support import NOON, cells_of, frame, keys_of, physical_plan, settings
 from topicsieve import KeyedStore, WideColumnStore
+from topicsieve.functions.verdicts import verdict_counts
 from topicsieve.operators import lookup
-from topicsieve.operators.records import decode_messages
+from topicsieve.operators.records import decode_messages, trace_messages
+from topicsieve.plans.dataset import Dataset
 from topicsieve.sources import schemas
 from topicsieve.sources.stores import ROW_COLUMNS
+from topicsieve.streaming.writers import at_least_once
 from topicsieve.workspace import materialize
 
 EXPECTED = [
@@ -84,6 +87,22 @@ def test_a_small_table_is_broadcast_and_the_messages_are_not_shuffled(spark, man
     assert "SortMergeJoin" not in plan
 
 
+def test_a_stream_gets_the_verdicts_of_a_batch(spark, run, awkward_dir, either_size):
+    def judge(records):
+        by_key = lookup.lookup_by_key(decode_messages(records), data.table("lookup_keys"))
+        return lookup.lookup_by_row_key(lookup.label_verdict(by_key), data.table("lookup_cells"))
+
+    data = Dataset(spark, awkward_dir)
+    in_batch = judge(data.topics.read())
+    table = run.append_table("verdicts", in_batch.schema.toDDL())
+    traced = trace_messages(judge(data.topics.stream()), "verdicts")
+    job = run.consumer("job").launch(at_least_once(traced, table))
+    job.awaitTermination()
+
+    assert_same(bag(table.read()), bag(in_batch))
+    assert job.lastProgress.observedMetrics["verdicts"] == in_batch.agg(*verdict_counts()).first()
+
+
 def test_a_few_keys_are_pushed_into_the_scan_of_a_large_table(spark, many_keys, large_tables):
     found = lookup.lookup_by_key(keys_of(spark, "k7", "k7 ", None), many_keys)
 

@@ -61,12 +61,13 @@ def test_a_past_with_one_class_or_none_still_gives_scores(spark, run, past):
 def test_clusters_gather_each_producer_with_its_damaged_variants(spark):
     rng = random.Random(2)
     producers = ['{{"kind":"{}","ref":"{}"}}', "https://{}.invalid/item/{}", "itm-{}-{}"]
-    misses = [
-        (template.format(rng.choice(["kobe", "lusa"]), no) + rng.choice(["", "", "\r", " "]), producer)
+    words, endings = ["kobe", "lusa"], ["", "", "\r", " "]
+    rows = [
+        (template.format(rng.choice(words), no) + rng.choice(endings), producer)
         for producer, template in enumerate(producers)
         for no in range(100)
     ]
-    clustered = cluster_by_format(frame(spark, "message string, producer bigint", misses), clusters=3)
+    clustered = cluster_by_format(frame(spark, "message string, producer bigint", rows), clusters=3)
 
     pairs = bag(clustered, "producer", "cluster_no")
     assert sorted(pairs.values()) == [100, 100, 100]

@@ -73,7 +73,8 @@ def test_a_stored_table_is_broadcast_only_below_the_limit(rows, table, monkeypat
 
 
 def test_running_aggregates_equal_a_plain_window_and_are_spread(rows):
-    before = Window.partitionBy("key").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("at", "id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     value, this = F.col("value"), F.struct("at", "id", "value")
     plain = rows.select(
         "*",

@@ -156,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     relay.add_argument("--stable-keys", action="store_true", help="keys that survive a replay")
     command("key-lookup", _key_lookup, _stream_options, _job_options, _key_store_options)
     command("row-lookup", _row_lookup, _stream_options, _job_options, _row_store_options)
-    jobs = command("configured", _configured, _stream_options, _key_store_options, _row_store_options)
+    jobs = command(
+        "configured", _configured, _stream_options, _key_store_options, _row_store_options
+    )
     jobs.add_argument("--configs", required=True, help="Parquet table with a row per job")
     plan = command("plan", _plan)
     plan.add_argument("name", choices=PLANS, metavar="NAME", help="one of: %(choices)s")

@@ -77,7 +77,7 @@ def run_jobs(
             log.warning("job %s is not started: %s", job.consumer_id, job.problem)
         else:
             accepted[job.consumer_id] = partial(start, job)
-    run_together(accepted)
+    run_together(accepted, keep_running=interval is not None)
 
 
 def job_report(configs: DataFrame, output: FolderTopics) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicsieve.functions.times import HOUR, period_no
 from topicsieve.operators.lookup import narrow_to
 from topicsieve.sources.defaults import TOPIC_OUT
 from topicsieve.sources.schemas import RECORD_COLUMNS
@@ -12,7 +13,7 @@ from topicsieve.sources.topics import TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.writers import each_batch
 
-SEEN_SENDS = "send_id binary"
+SEEN_SENDS = "send_id binary, sent_hour bigint"
 
 # Records that agree in these are copies of one send, provided that they have a `created_at`.
 _SEND = ["topic", "record_key", "payload", "created_at"]
@@ -39,16 +40,18 @@ def start_retry_filter(
     """Publish the first record of each send, unchanged. Batches must come in order of appending.
 
     Copies may be any time apart, so no watermark could let go of a send. `seen`, a table of
-    `SEEN_SENDS`, remembers 32 bytes for each. It is written after the output: if the job fails
-    in between, the replay still takes the batch's sends as new.
+    `SEEN_SENDS`, keeps a digest of each, and a batch reads only the hours of sending that it has.
+    It is written after the output: if the job fails in between, the replay still takes the
+    batch's sends as new.
     """
+    sent_hour = period_no("created_at", HOUR).alias("sent_hour")
 
     def publish(records: DataFrame, batch: str) -> None:
-        earlier = narrow_to(seen.read(), records.select(_send_id()), "send_id")
-        firsts = first_copies(records).select("*", _send_id())
+        earlier = narrow_to(seen.read(), records.select(sent_hour).distinct(), "sent_hour")
+        firsts = first_copies(records).select("*", _send_id(), sent_hour)
         kept = firsts.join(earlier, "send_id", "left_anti").persist()
         try:
-            sink.publish(kept.drop("send_id"), topic_out, batch)
+            sink.publish(kept.select(*RECORD_COLUMNS), topic_out, batch)
             seen.append(kept.where(F.isnotnull("created_at")), batch)
         finally:
             kept.unpersist()

@@ -42,7 +42,7 @@ def _assign_clusters(formats: DataFrame, clusters: int, seed: int) -> DataFrame:
     if formats.isEmpty():
         return formats.withColumn("cluster_no", F.lit(0))
     core = F.lower(strip_padding("format"))
-    grams = formats.withColumn("grams", F.concat(character_grams(core, 2), character_grams(core, 3)))
+    grams = formats.withColumn("grams", F.concat(*(character_grams(core, n) for n in (2, 3))))
     hashing = HashingTF(inputCol="grams", outputCol="slots", numFeatures=FEATURE_SLOTS, binary=True)
     points = Normalizer(inputCol="slots", outputCol="features").transform(hashing.transform(grams))
     splitting = BisectingKMeans(

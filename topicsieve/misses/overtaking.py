@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.functions.times import HOUR, micros, micros_between
 from topicsieve.operators.lookup import KeyedStore, narrow_to, only_misses
-from topicsieve.operators.skew import lookup_join
+from topicsieve.operators.skew import is_small, lookup_join
 from topicsieve.sources.schemas import POSITION, POSITION_FIELDS
 from topicsieve.sources.tables import AppendTable, UpsertTable
 from topicsieve.sources.topics import TopicSource
@@ -46,7 +46,7 @@ class OvertakingMisses:
 
     def add(self, misses: DataFrame, inserts: DataFrame, batch: str) -> None:
         """Take in a batch: its misses meet all inserts, and its inserts all earlier misses."""
-        earlier_misses = self.waiting.read()
+        earlier_misses = self._waiting_for(inserts)
         self.waiting.append(misses, batch)
         self.first_inserts.upsert(inserts, batch)
 
@@ -67,6 +67,15 @@ class OvertakingMisses:
         overtaking = self.resolved.read().where(_wait() > 0)
         return overtaking.select(*POSITION, "message", "inserted_at", _wait().alias("wait_micros"))
 
+    def _waiting_for(self, inserts: DataFrame) -> DataFrame:
+        """The stored misses, without the files of those that are too old for any of `inserts`."""
+        waiting = self.waiting.read()
+        if is_small(waiting):
+            return waiting
+        earliest = inserts.agg(F.unix_micros(F.min("inserted_at"))).first()[0]
+        oldest = F.timestamp_micros(F.lit(earliest).cast("bigint") - micros(self.max_wait))
+        return waiting.where(F.col("appended_at") >= oldest)
+
 
 def start_overtaking_search(
     source: TopicSource,

@@ -51,5 +51,5 @@ def _small_star(downward: DataFrame) -> DataFrame:
 def _only_stars(downward: DataFrame) -> bool:
     """Whether every node has at most one peer, and none has a peer and is one too."""
     ends = downward.select(F.posexplode(F.array("node", "peer")).alias("is_peer", "end"))
-    roles = ends.groupBy("end").agg((F.count_if(F.col("is_peer") == 0) + F.max("is_peer")).alias("n"))
-    return roles.where(F.col("n") > 1).isEmpty()
+    roles = F.count_if(F.col("is_peer") == 0) + F.max("is_peer")
+    return ends.groupBy("end").agg(roles.alias("roles")).where(F.col("roles") > 1).isEmpty()

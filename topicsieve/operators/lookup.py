@@ -74,7 +74,7 @@ def narrow_to(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     if len(head) <= POINT_LOOKUP_ROWS and None not in head:
         return table.where(F.col(key).isin(head))
     if is_small(wanted):
-        return table.join(F.broadcast(wanted), key, "left_semi")
+        return table.join(wanted.distinct(), key, "left_semi")
     return table
 
 
@@ -129,6 +129,7 @@ def _with_row_key(messages: DataFrame) -> DataFrame:
 
 
 def _mark_found(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A left join to the distinct keys. Spark's existence join could not split a hot key."""
     known = narrow_to(keys, rows, key).distinct().withColumn("found", F.lit(True))
     marked = lookup_join(rows, known, [key])
     return marked.select(*rows.columns, F.isnotnull("found").alias("found"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from topicsieve.operators import skew
 
+# Sampled sort keys travel as JSON, which by default would cut times to milliseconds.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -25,31 +26,21 @@ def running(
     columns is the row before. Rows that tie in `order` come in any order.
 
     A plain window would sort a whole group in one task. Here a hot group is cut into ranges,
-    each range has its own window, and the totals of the earlier ranges are added on. There are
-    at most a few rows of totals per slice, whatever the size of the input.
+    each range has its own window, and the totals of the earlier ranges are added on. The rows
+    are shuffled once.
     """
     sums, maxima = sums or {}, maxima or {}
-    parts = [(name, value, F.sum) for name, value in sums.items()]
-    parts += [(name, value, F.max) for name, value in maxima.items()]
-
-    range_no = None if skew.is_small(rows) else _hot_ranges(rows, groups, order)
-    if range_no is None:
-        ranged = rows.withColumn("_range", F.lit(0))
-        carried = {name: F.lit(None) for name, _, _ in parts}
-    else:
-        ranged = _with_earlier_totals(rows.withColumn("_range", range_no), groups, parts)
-        carried = {name: F.col("_earlier")[name] for name, _, _ in parts}
-
-    before = _rows_before([*groups, "_range"], order)
-    results = [
-        (F.zeroifnull(F.sum(value).over(before)) + F.zeroifnull(carried[name])).alias(name)
-        for name, value in sums.items()
-    ]
-    results += [
-        F.greatest(F.max(value).over(before), carried[name]).alias(name)
-        for name, value in maxima.items()
-    ]
-    return ranged.select(*rows.columns, *results)
+    ranged = None if skew.is_small(rows) else _cut_hot_groups(rows, groups, order)
+    if ranged is None:
+        return rows.select("*", *_aggregates(sums, maxima, _rows_before(groups, order)))
+
+    within = F.struct(*_aggregates(sums, maxima, _rows_before([*groups, "_range"], order)))
+    earlier = F.col("_earlier")
+    return _with_earlier_totals(ranged, groups, sums, maxima).select(
+        *rows.columns,
+        *((within[name] + F.zeroifnull(earlier[name])).alias(name) for name in sums),
+        *(F.greatest(within[name], earlier[name]).alias(name) for name in maxima),
+    )
 
 
 def number_rows(
@@ -59,17 +50,28 @@ def number_rows(
     return running(rows, groups, order, sums={name: F.lit(1)})
 
 
-def _rows_before(groups: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
+def _rows_before(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _aggregates(
+    sums: Mapping[str, Column], maxima: Mapping[str, Column], window: WindowSpec
+) -> list[Column]:
+    return [
+        *(F.zeroifnull(F.sum(value).over(window)).alias(name) for name, value in sums.items()),
+        *(F.max(value).over(window).alias(name) for name, value in maxima.items()),
+    ]
+
+
 def _group_key(groups: Sequence[str]) -> Column:
     """One value per group. Unlike its columns, it is never null, and it exists without any."""
     return F.struct(F.lit(0).alias("_all"), *groups)
 
 
-def _hot_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The number of a row's range, null outside hot groups; None if no group is hot."""
+def _cut_hot_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
+    """Add `_sort_key`, null outside hot groups, and `_range`. None if no group is hot."""
     group_hash = F.xxhash64(_group_key(groups)).alias("_group_hash")
     sort_keys = rows.select(group_hash, *order)
     as_json = F.to_json(F.struct(*sort_keys.columns), _EXACT_JSON)
@@ -80,30 +82,44 @@ def _hot_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     if not hot:
         return None
     cuts = [key for group, key in sample if group in hot][:: max(1, len(sample) // slices)]
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_keys.schema), _EXACT_JSON)
-    rank = _count_at_most(cut_array, len(cuts), F.struct(group_hash, *order))
-    return F.when(group_hash.isin(*hot), rank)
-
-
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
+    key_type = sort_keys.schema.toNullable()
+    sort_key = F.when(group_hash.isin(*hot), F.struct(group_hash, *order).cast(key_type))
+
+    # A binary search, one projection per level. As a loop inside one expression it would not be
+    # compiled, and would cost several times as much as the shuffle.
+    ranged = rows.withColumns({"_sort_key": sort_key, "_range": F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivot_array = F.from_json(F.lit(f"[{pivots}]"), ArrayType(key_type), _EXACT_JSON)
+        is_past = F.col("_sort_key") >= F.get(pivot_array, F.col("_range"))
+        ranged = ranged.withColumn("_range", 2 * F.col("_range") + F.when(is_past, 1).otherwise(0))
+    return ranged
+
+
+def _with_earlier_totals(
+    ranged: DataFrame,
+    groups: Sequence[str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+) -> DataFrame:
+    """Add the struct `_earlier`: each aggregate over the earlier ranges of the row's group.
 
-def _with_earlier_totals(ranged: DataFrame, groups: Sequence[str], parts: list) -> DataFrame:
-    """Add the struct `_earlier`: each aggregate over the earlier ranges of the row's group."""
+    There is one total per range, and there are fewer ranges than twice the rows of the sample,
+    whatever the size of the input. So the totals can be broadcast.
+    """
     keyed = ranged.withColumn("_group", _group_key(groups))
     totals = (
-        keyed.where(F.isnotnull("_range"))
-        .groupBy("_group", "_range")
-        .agg(*(aggregate(value).alias(name) for name, value, aggregate in parts))
+        keyed.where(F.isnotnull("_sort_key"))
+        .groupBy("_range", "_group")
+        .agg(
+            *(F.sum(value).alias(name) for name, value in sums.items()),
+            *(F.max(value).alias(name) for name, value in maxima.items()),
+        )
+    )
+    earlier = _aggregates(
+        {name: F.col(name) for name in sums},
+        {name: F.col(name) for name in maxima},
+        _rows_before(["_group"], ["_range"]),
     )
-    before = _rows_before(["_group"], ["_range"])
-    earlier = F.struct(*(aggregate(name).over(before).alias(name) for name, _, aggregate in parts))
-    carried = totals.select("_group", "_range", earlier.alias("_earlier"))
+    carried = totals.select("_group", "_range", F.struct(*earlier).alias("_earlier"))
     return keyed.join(F.broadcast(carried), ["_group", "_range"], "left")

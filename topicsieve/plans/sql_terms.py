@@ -69,7 +69,8 @@ misses AS (SELECT * FROM messages WHERE message IS NOT NULL AND key_verdict = 'M
 # The change that decides for each key in the end.
 LAST_KEY_CHANGES = """last_changes AS (
     SELECT message, is_delete, changed_at FROM key_changes
-    QUALIFY row_number() OVER (PARTITION BY message ORDER BY changed_at DESC, is_delete DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY message
+        ORDER BY changed_at DESC, is_delete DESC) = 1)"""
 
 # The initial cell versions and those of valid puts.
 CELL_VERSIONS = """versions AS (

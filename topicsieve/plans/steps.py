@@ -1,6 +1,8 @@
 """The single steps of the jobs, each run alone, to see what it does to the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.jobs.verdict_tables import VERDICTS
@@ -236,17 +238,18 @@ FROM messages"""
 
 
 def observed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the key lookup: the counts that the stream reports, with nothing published."""
+    """A dry run of the key lookup: the counts observed in its batches, with nothing published."""
     data, consumer = Dataset(spark, data_dir), Run(spark, "dry-run").consumer("dry-run")
-    judged = label_verdict(lookup_by_key(consumer.messages(data.topics), data.table("lookup_keys")))
-    query = consumer.launch(trace_messages(judged, "verdicts").writeStream.format("noop"))
-    query.awaitTermination()
-    reports = [batch.observedMetrics for batch in query.recentProgress]
-    counts = spark.createDataFrame(
-        [report["verdicts"] for report in reports if "verdicts" in report],
-        "seen bigint, matches bigint, mismatches bigint",
-    )
-    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+    totals = Counter(seen=0, matches=0, mismatches=0)
+
+    def observe(judged: DataFrame, batch: str) -> None:
+        counts = Observation()
+        trace_messages(judged, counts).write.format("noop").mode("append").save()
+        totals.update(counts.get)
+
+    writer = live_lookup(consumer.messages(data.topics), data.keyed_store, observe)
+    consumer.launch(writer).awaitTermination()
+    return spark.range(1).select(*(F.lit(n).cast("bigint").alias(k) for k, n in totals.items()))
 
 
 def _with_hex_bytes(records: DataFrame) -> DataFrame:

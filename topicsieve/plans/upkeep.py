@@ -9,6 +9,7 @@ from topicsieve.plans.dataset import Dataset, Run, as_hex
 from topicsieve.sources import schemas
 from topicsieve.sources.defaults import LOOKUP_TABLE
 from topicsieve.sources.stores import ROW_COLUMNS, wide_column_scan
+from topicsieve.sources.tables import drop_repeats
 from topicsieve.upkeep import corrections, history, inspection, key_summary, loading
 from topicsieve.upkeep.cell_table import merge_cells_into
 from topicsieve.upkeep.key_table import apply_key_changes
@@ -28,7 +29,7 @@ def load_keys_from_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new keyed table from the insert scripts, and return it."""
     run = Run(spark, "load-keys")
     keys = run.upsert_table(LOOKUP_TABLE, loading.LOADED_KEYS, loading.merge_loaded_keys)
-    rejected = run.snapshot_table("rejected", schemas.SCRIPT_LINES)
+    rejected = run.upsert_table("rejected", schemas.SCRIPT_LINES, drop_repeats)
     loading.load_scripts(Dataset(spark, data_dir).table("script_lines"), keys, rejected)
     return keys.read()
 
@@ -106,7 +107,7 @@ def merge_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide-column table with all logged puts and deletes applied."""
     data, run = Dataset(spark, data_dir), Run(spark, "merge-cells")
     table = run.snapshot_table(LOOKUP_TABLE, schemas.CELLS)
-    quarantine = run.snapshot_table("broken_puts", schemas.CELL_CHANGES)
+    quarantine = run.upsert_table("broken_puts", schemas.CELL_CHANGES, drop_repeats)
     merge_cells_into(table, quarantine, data.table("lookup_cells"), data.table("cell_changes"))
     return table.read().select(
         as_hex("row_key", "row_key_hex"),

@@ -4,7 +4,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Sequence
-from posixpath import dirname, join
+from posixpath import basename, dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +41,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     filesystem, resolved = _resolve(spark, path)
     if not filesystem.exists(resolved):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(resolved))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # One string for the whole listing; asking the JVM entry by entry is slow for long ones.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(resolved))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = map(basename, listing.split("\0"))
+    return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

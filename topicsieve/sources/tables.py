@@ -33,6 +33,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """The merge of an `UpsertTable` whose key is the whole row."""
+    return rows.drop("table_version").distinct()
+
+
 @dataclass
 class AppendTable:
     """A table that only grows."""

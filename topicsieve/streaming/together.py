@@ -1,22 +1,35 @@
 """Running several jobs in one application."""
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.streaming import StreamingQuery
 
+# How many jobs catch up at a time.
+CATCH_UP_JOBS = 16
 
-def run_together(jobs: Mapping[str, Callable[[], StreamingQuery]]) -> None:
+log = logging.getLogger(__name__)
+
+
+def run_together(
+    jobs: Mapping[str, Callable[[], StreamingQuery]], keep_running: bool = False
+) -> None:
     """Start the named jobs side by side and wait for all of them.
 
-    A job that fails stops no other. The failures are raised together at the end.
+    Jobs that `keep_running` all start at once; jobs that catch up and stop take turns. A job
+    that fails stops no other. Failures are logged at once and raised together at the end.
     """
 
-    def run(start: Callable[[], StreamingQuery]) -> None:
-        start().awaitTermination()
+    def run(name: str) -> None:
+        try:
+            jobs[name]().awaitTermination()
+        except Exception:
+            log.exception("job %s failed", name)
+            raise
 
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        outcomes = {name: pool.submit(run, start) for name, start in jobs.items()}
+    with ThreadPoolExecutor(max(1, len(jobs)) if keep_running else CATCH_UP_JOBS) as pool:
+        outcomes = {name: pool.submit(run, name) for name in jobs}
     failures = {name: error for name, done in outcomes.items() if (error := done.exception())}
     if failures:
         raise ExceptionGroup(f"jobs failed: {', '.join(failures)}", list(failures.values()))

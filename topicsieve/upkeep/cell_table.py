@@ -70,10 +70,13 @@ def apply_cell_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_cells_into(
-    table: SnapshotTable, quarantine: SnapshotTable, cells: DataFrame, changes: DataFrame
+    table: SnapshotTable, quarantine: UpsertTable, cells: DataFrame, changes: DataFrame
 ) -> None:
-    """Write `cells` with all `changes` applied to `table`, and the broken puts to `quarantine`."""
-    quarantine.replace(broken_puts(changes))
+    """Write `cells` with all `changes` applied to `table`, and the broken puts to `quarantine`.
+
+    `quarantine` holds changes under `drop_repeats`, so a log that is merged again adds none.
+    """
+    quarantine.upsert(broken_puts(changes))
     table.replace(apply_cell_changes(cells, changes))
 
 

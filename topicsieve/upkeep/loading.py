@@ -9,7 +9,7 @@ from topicsieve.functions.text import encode_utf8
 from topicsieve.operators.running import number_rows
 from topicsieve.sources.defaults import ID_FAMILY, ID_QUALIFIER, KEY_COLUMN, LOOKUP_TABLE
 from topicsieve.sources.stores import UNVERSIONED
-from topicsieve.sources.tables import SnapshotTable, UpsertTable
+from topicsieve.sources.tables import UpsertTable
 
 LOADED_KEYS = "message string, insert_lines bigint"
 
@@ -37,13 +37,14 @@ def merge_loaded_keys(rows: DataFrame) -> DataFrame:
     return loads.groupBy("message").agg(F.max_by("lines", "table_version").alias("insert_lines"))
 
 
-def load_scripts(lines: DataFrame, keys: UpsertTable, rejected: SnapshotTable) -> None:
+def load_scripts(lines: DataFrame, keys: UpsertTable, rejected: UpsertTable) -> None:
     """Upsert the keys that script lines insert, and set the lines that cannot be read aside.
 
     `keys` holds `LOADED_KEYS` under `merge_loaded_keys` and is created if it does not exist.
+    `rejected` holds script lines under `drop_repeats`. Loading twice changes neither.
     """
     classified = classify_lines(lines)
-    rejected.replace(classified.where(F.col("kind") == "rejected"))
+    rejected.upsert(classified.where(F.col("kind") == "rejected"))
     keys.upsert(classified.where(F.col("kind") == "insert").withColumn("insert_lines", F.lit(1)))
 
 
