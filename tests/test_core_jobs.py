@@ -137,6 +137,17 @@ def test_a_new_id_skips_the_backlog_and_leaves_the_old_position(run, producer, c
     assert values_in(run.topics) == ["for the old ID"]
 
 
+def test_a_slow_writer_of_a_shared_topic_is_not_taken_for_backlog(run, producer, consumer):
+    reader = replace(consumer, topic="output")
+    producer.send("a")
+    for writer in ("fast", "slow"):
+        relay_once(run, replace(consumer, consumer_id=writer, start=Earliest()))
+        start_relay(run.topics, run.topics, reader, "copy").awaitTermination()
+
+    assert values_in(run.topics, "output") == ["a", "a"]
+    assert values_in(run.topics, "copy") == ["a"]
+
+
 def test_only_the_first_start_position_counts(run, producer, consumer):
     producer.send("first")
     relay_once(run, replace(consumer, start=Earliest()))

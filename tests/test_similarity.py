@@ -41,7 +41,8 @@ def test_all_short_texts(spark, either_size):
 
 def test_an_edit_is_found_at_every_place_and_around_every_piece_boundary(spark):
     rng = random.Random(3)
-    sizes = [edits.PIECE * pieces + more for pieces in (1, 2) for more in (-2, -1, 0, 1)]
+    boundaries = [size * pieces for size in edits.PIECE_SIZES for pieces in (1, 2)]
+    sizes = [boundary + more for boundary in boundaries for more in (-2, -1, 0, 1)]
     keys = {"".join(rng.choices(ALPHABET, k=size)) for size in sizes}
     missed = {
         key[:place] + inserted + key[place + removed :]

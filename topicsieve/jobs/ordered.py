@@ -35,9 +35,9 @@ def append_in_order(
 ) -> None:
     """Append records to the partitions in their `topic` and `partition_id`, in ascending `order`.
 
-    Each partition's offsets go on from where the batch before left them.
+    Each partition's offsets go on from where the batch before left them. The records are read
+    more than once, so they should be cheap to compute.
     """
-    records = materialize_if_large(records)
     first_offsets = broadcast_if_small(_reserve_offsets(topics, records, batch))
     numbered = (
         number_rows(records, PARTITION, order, "place")
@@ -93,7 +93,7 @@ def start_ordered_key_lookup(
             topic=F.concat("source_topic", F.lit(suffix)),
             partition=F.col("source_partition_id"),
         )
-        append_in_order(sink, records, ["source_offset"], batch)
+        append_in_order(sink, materialize_if_large(records), ["source_offset"], batch)
 
     return consumer.launch(live_lookup(consumer.messages(source), store, publish))
 
@@ -116,7 +116,7 @@ def start_partitioned_row_lookup(
 
     def publish(judged: DataFrame, batch: str) -> None:
         records = _readdress(row_verdict_records(judged), F.lit(topic_out), partition)
-        append_in_order(sink, records, ORIGIN, batch)
+        append_in_order(sink, materialize_if_large(records), ORIGIN, batch)
 
     return consumer.launch(live_lookup(consumer.messages(source), store, publish))
 

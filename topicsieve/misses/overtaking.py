@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.functions.times import HOUR, micros, micros_between
 from topicsieve.operators.lookup import KeyedStore, narrow_to, only_misses
-from topicsieve.operators.skew import is_small, lookup_join
+from topicsieve.operators.skew import fits_one_task, lookup_join
 from topicsieve.sources.schemas import POSITION, POSITION_FIELDS
 from topicsieve.sources.tables import AppendTable, UpsertTable
 from topicsieve.sources.topics import TopicSource
@@ -70,7 +70,7 @@ class OvertakingMisses:
     def _waiting_for(self, inserts: DataFrame) -> DataFrame:
         """The stored misses, without the files of those that are too old for any of `inserts`."""
         waiting = self.waiting.read()
-        if is_small(waiting):
+        if fits_one_task(waiting):
             return waiting
         earliest = inserts.agg(F.unix_micros(F.min("inserted_at"))).first()[0]
         oldest = F.timestamp_micros(F.lit(earliest).cast("bigint") - micros(self.max_wait))

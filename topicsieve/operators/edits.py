@@ -2,21 +2,25 @@
 
 Put a wildcard into a text, either in place of one code point or between two. Two different texts
 share such a pattern exactly if one insertion, deletion or replacement turns one into the other.
-So the search is an equi-join on patterns, and every pair that it makes is a result. A text of n
-code points has 2n + 1 patterns, each shuffled as a 128-bit hash with the text's ID.
+So the search is an equi-join on patterns, and every pair that it makes is a result.
+
+A text of n code points has 2n + 1 patterns, and nearly all are its own. To avoid shuffling those,
+texts are first cut into pieces. A piece's context is a 128-bit hash of the rest of its text, and
+only a piece whose context another text shares can hold the edit. Those pieces are cut further,
+down to the wildcard alone, whose context is the pattern.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicsieve.operators.skew import shuffle_partitions
+from topicsieve.operators.skew import lookup_join, shuffle_partitions
 from topicsieve.workspace import materialize
 
-# Patterns are spelled out only within a piece of this many code points. The text before and
-# after it enters as a digest, once per piece, which keeps very long texts affordable.
-PIECE = 64
+# Each cut hashes the rest of the piece that it divides. Cutting in two steps keeps that cheap
+# for very long texts.
+PIECE_SIZES = (240, 6)
 
-_PATTERN = ["pattern_high", "pattern_low"]
+_CONTEXT = ["context_high", "context_low"]
 
 
 def with_text_ids(texts: DataFrame) -> DataFrame:
@@ -29,51 +33,66 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Both sides come from `with_text_ids`.
     """
-    left_patterns = _patterns(left).withColumnRenamed("text_id", "left_id")
-    right_patterns = _patterns(right).withColumnRenamed("text_id", "right_id")
-    shared = left_patterns.join(right_patterns.hint("merge"), _PATTERN)
-    return shared.select("left_id", "right_id").distinct()
+    left_pieces = _pieces(left).withColumn("side", F.lit(0))
+    right_pieces = _pieces(right).withColumn("side", F.lit(1))
+    shared = _shared_contexts(left_pieces.unionByName(right_pieces), between="side")
+    left_patterns = _patterns(left_pieces, shared).withColumnRenamed("text_id", "left_id")
+    right_patterns = _patterns(right_pieces, shared).withColumnRenamed("text_id", "right_id")
+
+    # Spark takes the patterns to be as small as the texts, and must not broadcast them.
+    pairs = left_patterns.join(right_patterns.hint("merge"), _CONTEXT)
+    return pairs.select("left_id", "right_id").distinct()
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Edges (`node`, `peer`) of text IDs that connect all texts that are one edit apart.
 
-    The texts that share a pattern are each linked to the first of them and not to one another,
-    which connects the same texts with a linear number of edges.
+    The texts that share a pattern, at most one per Unicode character, are each linked to the
+    first of them and not to one another. That connects the same texts with far fewer edges.
     """
-    by_pattern = Window.partitionBy(*_PATTERN)
-    links = _patterns(texts).select(
-        F.col("text_id").alias("node"), F.min("text_id").over(by_pattern).alias("peer")
-    )
+    pieces = _pieces(texts)
+    patterns = _patterns(pieces, _shared_contexts(pieces, between="text_id"))
+    first = F.min("text_id").over(Window.partitionBy(*_CONTEXT))
+    links = patterns.select(F.col("text_id").alias("node"), first.alias("peer"))
     return links.where(F.col("node") != F.col("peer"))
 
 
-def _patterns(texts: DataFrame) -> DataFrame:
-    """The wildcard patterns of each text. No pattern has more texts than Unicode has characters."""
-    text, start, width = F.col("message"), F.col("start"), F.col("width")
-    # The wildcard covers `width` code points of the text: 1 to replace, 0 to insert. Pieces are
-    # cut so that they are `PIECE` long with the wildcard, and so line up between the two.
-    size = PIECE - 1 + width
+def _pieces(texts: DataFrame) -> DataFrame:
+    """Each text in pieces, twice: the wildcard's `width` is 1 to replace and 0 to insert."""
+    piece, width = F.col("piece"), F.col("width")
     pieces = (
-        texts.select("text_id", "message")
+        texts.select("text_id", F.col("message").alias("piece"))
         .repartition(shuffle_partitions(texts), "text_id")
         .withColumn("width", F.explode(F.lit([0, 1])))
-        .where(F.length(text) >= width)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(PIECE))))
-        .select(
-            "text_id",
-            "width",
-            F.substr(text, start + 1, size).alias("piece"),
-            _digest(F.substr(text, F.lit(1), start)).alias("head"),
-            _digest(F.substr(text, start + size + 1)).alias("tail"),
-        )
+        .where(F.length(piece) >= width)
+        .withColumns({half: F.xxhash64(F.lit(half), F.length(piece) - width) for half in _CONTEXT})
     )
-    piece, place = F.col("piece"), F.col("place")
-    parts = ["head", F.substr(piece, F.lit(1), place), F.substr(piece, place + width + 1), "tail"]
-    return pieces.withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.length(piece) - width))
-    ).select("text_id", *(F.xxhash64(F.lit(half), *parts).alias(half) for half in _PATTERN))
+    for size in PIECE_SIZES:
+        pieces = _cut(pieces, size)
+    return pieces
+
+
+def _cut(pieces: DataFrame, size: int) -> DataFrame:
+    """Cut pieces into ones that are `size` long with the wildcard, so both widths line up."""
+    piece, start, width = F.col("piece"), F.col("start"), F.col("width")
+    covered = size - 1 + width
+    before, after = F.substr(piece, F.lit(1), start), F.substr(piece, start + covered + 1)
+    starts = F.sequence(F.lit(0), F.length(piece) - width, F.lit(size))
+    return pieces.withColumn("start", F.explode(starts)).select(
+        "text_id",
+        "width",
+        F.substr(piece, start + 1, covered).alias("piece"),
+        *(F.xxhash64(half, before, after).alias(half) for half in _CONTEXT),
+    )
+
+
+def _shared_contexts(pieces: DataFrame, between: str) -> DataFrame:
+    """The contexts with several values of `between`. Half a hash will do to rule pieces out."""
+    is_shared = (F.min(between) < F.max(between)).alias("is_shared")
+    contexts = pieces.groupBy("context_high").agg(is_shared)
+    return materialize(contexts.where("is_shared").select("context_high"))
 
 
-def _digest(text: Column) -> Column:
-    return F.struct(*(F.xxhash64(F.lit(half), text).alias(half) for half in _PATTERN))
+def _patterns(pieces: DataFrame, shared: DataFrame) -> DataFrame:
+    candidates = lookup_join(pieces, shared, ["context_high"], "left_semi")
+    return _cut(candidates, size=1).select("text_id", *_CONTEXT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.text import encode_utf8, strict_utf8
 from topicsieve.functions.verdicts import verdict_of
-from topicsieve.operators.skew import is_small, lookup_join
+from topicsieve.operators.skew import fits_broadcast, lookup_join
 from topicsieve.sources.defaults import KEY_COLUMN
 from topicsieve.sources.stores import keyed_table_scan, wide_column_scan
 
@@ -66,14 +66,14 @@ def narrow_to(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     small, filter the table as it is scanned. A large batch gets the whole table. The join that
     follows decides what is equal, so a store with looser rules cannot cause a false match.
     """
-    if asked.isStreaming or is_small(table):
+    if asked.isStreaming or fits_broadcast(table):
         return table
     wanted = asked.select(key).where(F.isnotnull(key))
     if_short = F.when(F.octet_length(key) <= POINT_LOOKUP_KEY_BYTES, F.col(key))
     head = [row[0] for row in wanted.select(if_short).take(POINT_LOOKUP_ROWS + 1)]
     if len(head) <= POINT_LOOKUP_ROWS and None not in head:
         return table.where(F.col(key).isin(head))
-    if is_small(wanted):
+    if fits_broadcast(wanted):
         return table.join(wanted.distinct(), key, "left_semi")
     return table
 

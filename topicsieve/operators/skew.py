@@ -3,8 +3,8 @@
 Samples decide only how rows are spread over tasks. No result depends on them.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from topicsieve.workspace import materialize
 # Tables with a row per partition or per job are broadcast up to this size.
 BOOKKEEPING_BYTES = 16 * 1024 * 1024
 
+# Up to this share of the broadcast threshold, one task handles a hot key faster than a sample
+# can find it.
+ONE_TASK_SHARE = 0.25
+
 # Hot keys are cut into slices: a few per shuffle partition, so that they even out when hashed.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
@@ -28,10 +32,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold` and so fit any task."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether `rows` are so few that it does not matter how they are spread."""
+    return estimated_bytes(rows) <= ONE_TASK_SHARE * _broadcast_threshold(rows)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -40,13 +48,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Store derived rows that are about to be sampled and read again, unless they are small."""
-    return rows if is_small(rows) else materialize(rows)
+    """Store derived rows that are about to be sampled and read again, unless they are few."""
+    return rows if fits_one_task(rows) else materialize(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session spreads a shuffle of `rows` over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session spreads a shuffle of `rows` over."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -65,11 +75,11 @@ def sorted_sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
         drawn.unpersist()
 
 
-def overfull(sampled: Iterable[int], slices: int) -> set[int]:
-    """The values that make up more than one slice of a sample."""
+def overfull(sampled: Iterable[int], slices: int) -> dict[int, int]:
+    """The values that make up more than one slice of a sample, and how often each occurs."""
     counts = Counter(sampled)
     limit = max(1, counts.total() / slices)
-    return {value for value, count in counts.items() if count > limit}
+    return {value: count for value, count in counts.items() if count > limit}
 
 
 def lookup_join(
@@ -81,10 +91,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a table with few rows per key.
 
-    If either side is small, Spark's own plan is safe, and it broadcasts a small table. Otherwise
-    the rows of hot keys are salted over all tasks and only those keys of the table are copied.
-    The salt is a hash of the row, so a retried task sends each row the same way. A stream cannot
-    be sampled; join it batch by batch to get the salting.
+    Spark broadcasts a small table by itself. With a large one, the rows of hot keys are salted
+    over many tasks and only those keys of the table are copied. The salt is a hash of the row,
+    so a retried task sends each row the same way. A stream cannot be sampled; join it batch by
+    batch to get the salting.
 
     `how` is left, inner, left_semi or left_anti. `traffic`, if given, has the same keys as `rows`
     and is cheaper to sample.
@@ -92,17 +102,30 @@ def lookup_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     traffic = rows if traffic is None else traffic
-    if rows.isStreaming or is_small(table) or is_small(traffic):
+    if rows.isStreaming or fits_broadcast(table) or fits_one_task(traffic):
         return rows.join(table, list(on), how)
 
-    slices = slice_count(rows)
-    key_hash = F.xxhash64(*on)
-    sample = sorted_sample(traffic.select(key_hash.alias("key_hash")), "key_hash")
-    hot = overfull((row.key_hash for row in sample), slices)
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    sample = sorted_sample(traffic.select(key_hash), "_key_hash")
+    hot = overfull((row[0] for row in sample), slice_count(rows))
     if not hot:
         return rows.join(table, list(on), how)
 
-    salts = F.when(key_hash.isin(*hot), slices).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salts = _salt_count(F.col("_key_hash"), hot)
+    salted = rows.select("*", key_hash).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    copied = table.select("*", key_hash).select(*table.columns, every_salt)
+    return salted.join(copied, [*on, "_salt"], how).drop("_key_hash", "_salt")
+
+
+def _salt_count(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """A hot key gets about one salt per sampled row, so the table grows by a bounded amount."""
+    keys_by_salts = defaultdict(list)
+    for value, count in hot.items():
+        keys_by_salts[2 ** count.bit_length()].append(value)
+    choices = (F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -4,17 +4,21 @@ from dataclasses import dataclass
 from datetime import datetime
 from posixpath import join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.skew import broadcast_if_small
 from topicsieve.sources import filesystem
 from topicsieve.sources.kafka import KafkaTopics
 from topicsieve.sources.schemas import PARTITION
-from topicsieve.sources.topics import TopicSource, topic_scan
+from topicsieve.sources.topics import FolderTopics, TopicSource, topic_scan
 
 START_OFFSETS = "topic string, partition_id bigint, next_offset bigint"
 
+# The folders of a checkpoint that can say what its job skips.
+_OFFSETS = "start_offsets"
+_OLD_FILES = "backlog_files"
+
 
 @dataclass(frozen=True)
 class Earliest:
@@ -55,27 +59,54 @@ def start_at_latest(
 def stream_from(start: Start, source: TopicSource, topic: str | None, checkpoint: str) -> DataFrame:
     """Stream a topic from `start`, which counts only the first time that `checkpoint` is used.
 
-    File streams cannot seek, so the start offsets are stored in the checkpoint and the records
-    below them are dropped. Working them out again on a restart would lose whatever arrived in
-    between. Kafka finds and stores its latest offsets itself.
+    File streams cannot seek, so what they are to skip is stored in the checkpoint. Working it out
+    again on a restart would lose whatever arrived in between. Kafka finds and stores its latest
+    offsets itself.
+    """
+    if isinstance(source, KafkaTopics) and isinstance(start, Latest):
+        return _without_backlog(source.stream_latest(topic, start.at), checkpoint)
+    if not filesystem.children(source.spark, checkpoint):
+        _store_backlog(start, source, topic, checkpoint)
+    return _without_backlog(topic_scan(source, topic), checkpoint)
+
+
+def _store_backlog(start: Start, source: TopicSource, topic: str | None, checkpoint: str) -> None:
+    """Store what lies before `start`, as offsets or as files.
+
+    A folder topic's records keep the positions that they came with. A slow job can therefore
+    still add low offsets to a topic that it shares, and only the files tell what is new.
     """
-    spark = source.spark
-    stored = join(checkpoint, "start_offsets")
-    seeks = isinstance(source, KafkaTopics) and isinstance(start, Latest)
-    records = source.stream_latest(topic, start.at) if seeks else topic_scan(source, topic)
-
-    if not seeks and not filesystem.children(spark, checkpoint):
-        match start:
-            case Latest(at):
-                filesystem.write_once(end_offsets(source.read(topic), at), stored)
-            case FromOffsets(offsets):
-                filesystem.write_once(offsets.select(*PARTITION, "next_offset"), stored)
-    if not filesystem.exists(spark, stored):
-        return records
-
-    offsets = broadcast_if_small(spark.read.schema(START_OFFSETS).parquet(stored))
-    return (
-        records.join(offsets, PARTITION, "left")
-        .where(F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset")))
-        .select(*records.columns)
-    )
+    match start:
+        case Latest(None) if isinstance(source, FolderTopics):
+            filesystem.make_folder(source.spark, source.folder(topic))
+            files = source.read(topic).select(_file_name()).distinct()
+            filesystem.write_once(files, join(checkpoint, _OLD_FILES))
+        case Latest(at):
+            filesystem.write_once(end_offsets(source.read(topic), at), join(checkpoint, _OFFSETS))
+        case FromOffsets(offsets):
+            first_offsets = offsets.select(*PARTITION, "next_offset")
+            filesystem.write_once(first_offsets, join(checkpoint, _OFFSETS))
+
+
+def _without_backlog(records: DataFrame, checkpoint: str) -> DataFrame:
+    spark = records.sparkSession
+
+    def stored(name: str, schema: str) -> DataFrame:
+        return broadcast_if_small(spark.read.schema(schema).parquet(join(checkpoint, name)))
+
+    present = filesystem.children(spark, checkpoint)
+    if _OLD_FILES in present:
+        located = records.select("*", _file_name())
+        return located.join(stored(_OLD_FILES, "file string"), "file", "left_anti").drop("file")
+    if _OFFSETS in present:
+        return (
+            records.join(stored(_OFFSETS, START_OFFSETS), PARTITION, "left")
+            .where(F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset")))
+            .select(*records.columns)
+        )
+    return records
+
+
+def _file_name() -> Column:
+    """The file that a record is in. Spark gives every file that it writes a unique name."""
+    return F.col("_metadata.file_name").alias("file")
