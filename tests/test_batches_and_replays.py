@@ -1,12 +1,21 @@
 """Jobs with state give the same result however their input is cut and wherever they fail."""
 
 import itertools
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same, bag, dicts, sql_result
-from tests.support import Producer, cells_of, crash_after_write, keys_of, pieces, values_in
+from tests.support import (
+    Producer,
+    cells_of,
+    crash_after_write,
+    keys_of,
+    physical_plan,
+    pieces,
+    values_in,
+)
 from topicsieve import ALL_TOPICS, FolderTopics, KeyedStore, RecordTable, WideColumnStore
 from topicsieve.functions.text import decode_utf8
 from topicsieve.functions.verdicts import verdict_counts
@@ -21,7 +30,8 @@ from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
 from topicsieve.plans.dataset import Dataset, published_text
 from topicsieve.sources import filesystem, schemas
 from topicsieve.sources.schemas import POSITION
-from topicsieve.sources.tables import new_batch
+from topicsieve.sources.tables import drop_repeats, new_batch
+from topicsieve.upkeep import cell_table
 from topicsieve.upkeep.key_table import KeyTable, start_key_upserts
 
 ANY_ORDER = []
@@ -113,6 +123,18 @@ def test_key_upserts(spark, run, job):
     assert_same(bag(table.store().keys()), present)
 
 
+def test_cell_upserts(spark, run, job):
+    cells, changes = job.data.table("lookup_cells"), job.data.table("cell_changes")
+    table = cell_table.CellTable(spark, run.path("lookup"))
+    table.load(cells)
+    broken = run.upsert_table("broken", schemas.CELL_CHANGES, drop_repeats)
+    ends = (job.log("cell_changes"), table, broken, job.consumer)
+    job.play(lambda: cell_table.start_cell_upserts(*ends), writes=2, tables=["cell_changes"])
+
+    assert_same(bag(table.store().cells()), bag(cell_table.apply_cell_changes(cells, changes)))
+    assert_same(bag(broken.read()), bag(cell_table.broken_puts(changes).distinct()))
+
+
 def test_delivery_collapse(run, job):
     table = run.upsert_table("first", schemas.DELIVERIES, deliveries.first_acknowledgements)
     log = job.log("delivery_log")
@@ -223,6 +245,8 @@ def test_archive_grows_once_and_feeds_other_jobs(spark, run, job):
     assert "append_date=2025-09-03" in filesystem.children(spark, f"{path}/topic=input")
     for topic in (ALL_TOPICS, "", "007"):
         assert_same(bag(RecordTable(spark, path).read(topic)), bag(job.data.topics.read(topic)))
+    pruned = physical_plan(RecordTable(spark, path).read("input"))
+    assert re.search(r"PartitionFilters: \[\(+topic#\d+ = input", pruned)
     relayed = run.topics.read("output").select(*POSITION, *published_text())
     job.expect(relayed, relays.STABLY_KEYED_MESSAGES_SQL)
 

@@ -6,7 +6,7 @@ from tests.compare import assert_matches_sql
 from tests.support import NOON, Producer, cells_of, frame, keys_of, values_in
 from topicsieve.cli import main
 from topicsieve.plans.monitoring import MISSING_OFFSETS_SQL
-from topicsieve.sources import schemas
+from topicsieve.sources import filesystem, schemas
 
 
 @pytest.fixture
@@ -40,6 +40,17 @@ def test_a_job_skips_the_backlog_and_resumes(run, places, command, expected):
     assert values_in(run.topics) == expected
 
 
+def test_a_backlog_can_be_worked_off_in_steps(spark, run, places):
+    producer = Producer(run)
+    for message in "abc":
+        producer.send(message)
+    in_steps = ["--from-beginning", "--option", "maxFilesPerTrigger", "1"]
+    main(["relay", "--consumer-id", "job", *places["topics"], *in_steps])
+
+    assert values_in(run.topics) == ["a", "b", "c"]
+    assert len(filesystem.children(spark, f"{run.topics.root}/output")) == 3
+
+
 def test_configured_jobs(spark, run, places):
     jobs = [("job", "row_lookup", "input", "verdicts", NOON, None)]
     frame(spark, schemas.JOB_CONFIGS, jobs).write.parquet(run.path("jobs"))

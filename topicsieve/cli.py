@@ -50,18 +50,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(getattr(args, "job_name", None) or args.command, settings), args)
 
 
-def open_source(spark: SparkSession, address: str) -> TopicSource:
+def open_source(spark: SparkSession, address: str, **options: str) -> TopicSource:
     """The topics to read at `address`."""
     if address.startswith("records:"):
-        return RecordTable(spark, address.removeprefix("records:"))
-    return open_sink(spark, address)
+        return RecordTable(spark, address.removeprefix("records:"), options)
+    return open_topics(spark, address, **options)
 
 
-def open_sink(spark: SparkSession, address: str) -> TopicSink:
-    """The topics to write at `address`."""
+def open_topics(spark: SparkSession, address: str, **options: str) -> KafkaTopics | FolderTopics:
+    """The topics to read or write at `address`."""
     if address.startswith("kafka://"):
-        return KafkaTopics(spark, address.removeprefix("kafka://"))
-    return FolderTopics(spark, address)
+        return KafkaTopics(spark, address.removeprefix("kafka://"), options)
+    return FolderTopics(spark, address, options)
 
 
 def open_table(spark: SparkSession, address: str, table: str) -> stores.ExternalTable:
@@ -80,21 +80,21 @@ def open_table(spark: SparkSession, address: str, table: str) -> stores.External
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy new messages to another topic, each under a key of its own."""
-    source, sink = open_source(spark, args.source), open_sink(spark, args.sink)
+    source, sink = _source_and_sink(spark, args)
     consumer = _consumer(spark, args)
     start_relay(source, sink, consumer, args.topic_out, args.stable_keys).awaitTermination()
 
 
 def _key_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish for each new message whether a keyed table holds it."""
-    source, sink = open_source(spark, args.source), open_sink(spark, args.sink)
+    source, sink = _source_and_sink(spark, args)
     store, consumer = _keyed_store(spark, args), _consumer(spark, args)
     start_key_lookup(source, sink, store, consumer, args.topic_out).awaitTermination()
 
 
 def _row_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish for each new message whether a wide-column table has its row."""
-    source, sink = open_source(spark, args.source), open_sink(spark, args.sink)
+    source, sink = _source_and_sink(spark, args)
     store, consumer = _wide_store(spark, args), _consumer(spark, args)
     start_row_lookup(source, sink, store, consumer, args.topic_out).awaitTermination()
 
@@ -103,8 +103,7 @@ def _configured(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run all relay and lookup jobs of a configuration table."""
     run_jobs(
         spark.read.schema(schemas.JOB_CONFIGS).parquet(args.configs),
-        open_source(spark, args.source),
-        open_sink(spark, args.sink),
+        *_source_and_sink(spark, args),
         _keyed_store(spark, args),
         _wide_store(spark, args),
         _positions(spark, args),
@@ -121,6 +120,13 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _source_and_sink(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[TopicSource, TopicSink]:
+    options = dict(args.option)
+    return open_source(spark, args.source, **options), open_topics(spark, args.sink, **options)
+
+
 def _positions(spark: SparkSession, args: argparse.Namespace) -> str:
     return args.positions or join(shared_folder(spark), "topicsieve", "positions")
 
@@ -173,6 +179,14 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--positions", help="folder for read positions (default: under spark.checkpoint.dir)"
     )
+    options.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="for the topics' connector, such as maxBytesPerTrigger 10g; may be repeated",
+    )
     schedule = options.add_mutually_exclusive_group()
     schedule.add_argument(
         "--interval", default="1 second", help="time between batches (default: %(default)s)"

@@ -1,11 +1,12 @@
 """Archiving topics byte for byte."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.functions.times import utc_date
 from topicsieve.sources.schemas import ARCHIVED_RECORDS
-from topicsieve.sources.topics import TopicSource
+from topicsieve.sources.topics import TopicSource, with_exact_topic
 from topicsieve.streaming.consumer import Consumer
 
 
@@ -15,11 +16,13 @@ def start_archive(source: TopicSource, path: str, consumer: Consumer) -> Streami
     Spark's file sink adds each record once, also across restarts, and allows one consumer per
     archive. A `RecordTable` on `path` makes the archive the source of any other job.
     """
-    dated = consumer.records(source).withColumn("append_date", utc_date("appended_at"))
+    dated = consumer.records(source).withColumns(
+        {"topic_name": F.col("topic"), "append_date": utc_date("appended_at")}
+    )
     writer = dated.writeStream.format("parquet").partitionBy("topic", "append_date")
     return consumer.launch(writer.option("path", path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived records. Filters on `topic` and `append_date` skip whole folders."""
-    return spark.read.schema(ARCHIVED_RECORDS).parquet(path).fillna("", ["topic"])
+    """The archived records. A filter on their `append_date` skips whole folders."""
+    return with_exact_topic(spark.read.schema(ARCHIVED_RECORDS).parquet(path))

@@ -16,7 +16,8 @@ from topicsieve.streaming.writers import each_batch
 SEEN_SENDS = "send_id binary, sent_hour bigint"
 
 # Records that agree in these are copies of one send, provided that they have a `created_at`.
-_SEND = ["topic", "record_key", "payload", "created_at"]
+# Grouping sorts by them, which is fastest with the most varied one first.
+_SEND = ["created_at", "payload", "record_key", "topic"]
 
 
 def first_copies(records: DataFrame) -> DataFrame:

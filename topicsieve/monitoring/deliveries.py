@@ -112,9 +112,12 @@ def verify_published(
 
 
 def first_acknowledgements(deliveries: DataFrame) -> DataFrame:
-    """For each job and position, the attempt that finished first. Failed attempts are ignored."""
+    """For each job and position, the attempt that finished first. Failed attempts are ignored.
+
+    Grouping sorts by the key, which is fastest with the offset first.
+    """
     first = F.min(F.struct("acked_at", "received_at")).alias("first")
-    finished = deliveries.where(F.isnotnull("acked_at")).groupBy(*_DELIVERY).agg(first)
+    finished = deliveries.where(F.isnotnull("acked_at")).groupBy(*reversed(_DELIVERY)).agg(first)
     return finished.select(*_DELIVERY, "first.received_at", "first.acked_at")
 
 

@@ -30,7 +30,7 @@ def running(
     are shuffled once.
     """
     sums, maxima = sums or {}, maxima or {}
-    ranged = None if groups and skew.fits_one_task(rows) else _cut_hot_groups(rows, groups, order)
+    ranged = None if groups and skew.is_small(rows) else _cut_hot_groups(rows, groups, order)
     if ranged is None:
         return rows.select("*", *_aggregates(sums, maxima, _rows_before(groups, order)))
 

@@ -14,10 +14,6 @@ from topicsieve.workspace import materialize
 # Tables with a row per partition or per job are broadcast up to this size.
 BOOKKEEPING_BYTES = 16 * 1024 * 1024
 
-# Up to this share of the broadcast threshold, one task handles a hot key faster than a sample
-# can find it.
-ONE_TASK_SHARE = 0.25
-
 # Hot keys are cut into slices: a few per shuffle partition, so that they even out when hashed.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
@@ -32,14 +28,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _broadcast_threshold(rows)
-
-
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether `rows` are so few that it does not matter how they are spread."""
-    return estimated_bytes(rows) <= ONE_TASK_SHARE * _broadcast_threshold(rows)
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, and so fit any one task."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -49,7 +40,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store derived rows that are about to be sampled and read again, unless they are few."""
-    return rows if fits_one_task(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -102,7 +93,7 @@ def lookup_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     traffic = rows if traffic is None else traffic
-    if rows.isStreaming or fits_broadcast(table) or fits_one_task(traffic):
+    if rows.isStreaming or is_small(table) or is_small(traffic):
         return rows.join(table, list(on), how)
 
     key_hash = F.xxhash64(*on).alias("_key_hash")
@@ -125,7 +116,3 @@ def _salt_count(key_hash: Column, hot: Mapping[int, int]) -> Column:
         keys_by_salts[2 ** count.bit_length()].append(value)
     choices = (F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items())
     return F.coalesce(*choices, F.lit(1))
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,9 +12,10 @@ RECORDS = (
 RECORD_COLUMNS = [*POSITION, "record_key", "payload", "created_at", "appended_at"]
 
 # An archive keeps `topic` and `append_date` in folder names, and Spark puts such columns last.
+# Some names, such as the empty one, come back from there as null, so the files have `topic_name`.
 ARCHIVED_RECORDS = (
     "partition_id bigint, record_offset bigint, record_key binary, payload binary, "
-    "created_at timestamp, appended_at timestamp, topic string, append_date date"
+    "created_at timestamp, appended_at timestamp, topic_name string, topic string, append_date date"
 )
 
 KEYS = "message string"

@@ -42,9 +42,11 @@ def parquet_table(spark: SparkSession, folder: str, table: str = LOOKUP_TABLE) -
     return ExternalTable(spark, "parquet", {"path": join(folder, table)})
 
 
-def jdbc_table(spark: SparkSession, url: str, table: str = LOOKUP_TABLE) -> ExternalTable:
-    """A table of a SQL database."""
-    return ExternalTable(spark, "jdbc", {"url": url, "dbtable": table})
+def jdbc_table(
+    spark: SparkSession, url: str, table: str = LOOKUP_TABLE, **options: str
+) -> ExternalTable:
+    """A table of a SQL database. A large one needs the `options` that split a JDBC read."""
+    return ExternalTable(spark, "jdbc", {"url": url, "dbtable": table, **options})
 
 
 def cassandra_table(

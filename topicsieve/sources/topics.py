@@ -83,7 +83,7 @@ class FolderTopics:
     def read(self, topic: str | None = ALL_TOPICS, extra: str = "") -> DataFrame:
         """What the topic holds now. `extra` declares columns that were published beside it."""
         schema = f"{schemas.RECORDS}, {extra}" if extra else schemas.RECORDS
-        folder = self.folder(topic)
+        folder = self._folder(topic)
         if not filesystem.exists(self.spark, folder):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
@@ -91,7 +91,7 @@ class FolderTopics:
     def stream(self, topic: str | None = ALL_TOPICS, extra: str = "") -> DataFrame:
         """The topic as a stream, from its beginning. A missing topic is created empty."""
         schema = f"{schemas.RECORDS}, {extra}" if extra else schemas.RECORDS
-        folder = self.folder(topic)
+        folder = self._folder(topic)
         filesystem.make_folder(self.spark, folder)
         return filesystem.stream_parquet(
             self.spark, folder, schema, recursiveFileLookup="true", **self.options
@@ -99,7 +99,7 @@ class FolderTopics:
 
     def publish(self, records: DataFrame, topic: str, batch: str) -> None:
         """Add records to one topic, unless it already has this batch."""
-        filesystem.write_once(records, join(self.folder(topic), filesystem.folder_name(batch)))
+        filesystem.write_once(records, join(self._folder(topic), filesystem.folder_name(batch)))
 
     def route(
         self,
@@ -122,16 +122,19 @@ class FolderTopics:
         filesystem.write_once(addressed, outbox, folders)
         for share in filesystem.children(self.spark, outbox):
             topic = unquote_plus(unquote(share.removeprefix("address=to-")))
-            filesystem.move(self.spark, join(outbox, share), join(self.folder(topic), name))
+            filesystem.move(self.spark, join(outbox, share), join(self._folder(topic), name))
 
-    def folder(self, topic: str | None) -> str:
-        """Where the topic's batches are."""
+    def _folder(self, topic: str | None) -> str:
         return self.root if topic is ALL_TOPICS else join(self.root, filesystem.folder_name(topic))
 
 
+def with_exact_topic(archived: DataFrame) -> DataFrame:
+    """Rows of `schemas.ARCHIVED_RECORDS` with one column for the topic, which is never null."""
+    return archived.withColumn("topic", F.coalesce("topic", "topic_name")).drop("topic_name")
+
+
 def _records_of(rows: DataFrame, topic: str | None) -> DataFrame:
-    """A topic with an empty name comes back from an archive's folder names as null."""
     if topic is not ALL_TOPICS:
-        is_named = F.col("topic") == topic
-        rows = rows.where(is_named if topic else is_named | F.isnull("topic"))
-    return rows.select(*schemas.RECORD_COLUMNS).fillna("", ["topic"])
+        by_name = F.isnull("topic") & (F.col("topic_name") == topic)
+        rows = rows.where((F.col("topic") == topic) | by_name)
+    return with_exact_topic(rows).select(*schemas.RECORD_COLUMNS)

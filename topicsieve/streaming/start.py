@@ -65,9 +65,10 @@ def stream_from(start: Start, source: TopicSource, topic: str | None, checkpoint
     """
     if isinstance(source, KafkaTopics) and isinstance(start, Latest):
         return _without_backlog(source.stream_latest(topic, start.at), checkpoint)
+    records = topic_scan(source, topic)
     if not filesystem.children(source.spark, checkpoint):
         _store_backlog(start, source, topic, checkpoint)
-    return _without_backlog(topic_scan(source, topic), checkpoint)
+    return _without_backlog(records, checkpoint)
 
 
 def _store_backlog(start: Start, source: TopicSource, topic: str | None, checkpoint: str) -> None:
@@ -78,8 +79,7 @@ def _store_backlog(start: Start, source: TopicSource, topic: str | None, checkpo
     """
     match start:
         case Latest(None) if isinstance(source, FolderTopics):
-            filesystem.make_folder(source.spark, source.folder(topic))
-            files = source.read(topic).select(_file_name()).distinct()
+            files = source.read(topic).select(_file_path()).distinct()
             filesystem.write_once(files, join(checkpoint, _OLD_FILES))
         case Latest(at):
             filesystem.write_once(end_offsets(source.read(topic), at), join(checkpoint, _OFFSETS))
@@ -96,7 +96,7 @@ def _without_backlog(records: DataFrame, checkpoint: str) -> DataFrame:
 
     present = filesystem.children(spark, checkpoint)
     if _OLD_FILES in present:
-        located = records.select("*", _file_name())
+        located = records.select("*", _file_path())
         return located.join(stored(_OLD_FILES, "file string"), "file", "left_anti").drop("file")
     if _OFFSETS in present:
         return (
@@ -107,6 +107,5 @@ def _without_backlog(records: DataFrame, checkpoint: str) -> DataFrame:
     return records
 
 
-def _file_name() -> Column:
-    """The file that a record is in. Spark gives every file that it writes a unique name."""
-    return F.col("_metadata.file_name").alias("file")
+def _file_path() -> Column:
+    return F.col("_metadata.file_path").alias("file")

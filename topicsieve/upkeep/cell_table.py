@@ -6,11 +6,14 @@ family and qualifier, where null means any. Only `written_at` counts, not the or
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.operators.lookup import WideColumnStore
 from topicsieve.operators.skew import lookup_join
 from topicsieve.sources.schemas import CELL, CELLS
 from topicsieve.sources.tables import SnapshotTable, UpsertTable
+from topicsieve.streaming.consumer import Consumer
+from topicsieve.streaming.writers import each_batch
 
 # A cell's newest version and its latest delete. A row with a null family or qualifier has only
 # a delete, which covers many cells.
@@ -99,6 +102,18 @@ class CellTable(UpsertTable):
         return WideColumnStore(lambda: visible_cells(self.read_existing(version)))
 
 
+def start_cell_upserts(
+    changes: DataFrame, table: CellTable, quarantine: UpsertTable, consumer: Consumer
+) -> StreamingQuery:
+    """Apply a stream of cell changes to `table`, and keep the broken puts in `quarantine`."""
+
+    def apply(rows: DataFrame, batch: str) -> None:
+        quarantine.upsert(broken_puts(rows), batch)
+        table.apply(rows, batch)
+
+    return consumer.launch(each_batch(changes, apply))
+
+
 def _names_a_cell() -> Column:
     return F.isnotnull("col_family") & F.isnotnull("qualifier")
 
