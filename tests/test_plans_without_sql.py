@@ -37,6 +37,17 @@ def test_empty_tables_give_no_rows(spark, plan, empty_dir):
     assert plan(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [misses.explain_near_misses, upkeep.approx_key_lookup, upkeep.group_similar_keys],
+    ids=lambda plan: plan.__name__,
+)
+def test_result_is_the_same_for_large_tables(spark, plan, awkward_dir, request):
+    for_small_tables = bag(plan(spark, awkward_dir))
+    request.getfixturevalue("large_tables")
+    assert_same(bag(plan(spark, awkward_dir)), for_small_tables)
+
+
 def test_near_misses(spark, data_dir):
     def forms(text):
         stripped = text.strip(" \t\r\n\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}")

@@ -1,7 +1,7 @@
 """The tables and folders that jobs write."""
 
 from collections import Counter
-from posixpath import dirname
+from posixpath import basename, dirname
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -61,6 +61,7 @@ def test_a_snapshot_can_be_computed_from_the_one_before(spark, run):
         table.replace(table.read().withColumn("id", F.col("id") + 1), "second")
 
     assert (table.version(), table.read().first().id, table.read("first").first().id) == (1, 1, 0)
+    assert table.superseded() == [f"{table.path}/0000000000-first"]
 
 
 def test_two_writers_of_one_version_are_noticed(spark, run):
@@ -82,7 +83,21 @@ def test_upserts_merge_and_absorb_older_folders(spark, run, monkeypatch):
 
     for version, counts in enumerate(expected):
         assert bag(table.read(version)) == Counter(counts.items())
-    assert len({dirname(file) for file in table.read().inputFiles()}) == 3
+    in_use = {basename(dirname(file)) for file in table.read().inputFiles()}
+    superseded = set(map(basename, table.superseded()))
+    assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 4, 7)
+
+
+def test_a_table_works_without_its_superseded_folders_but_not_without_others(spark, run):
+    table = run.upsert_table("table", COUNTS, add_counts)
+    one = frame(spark, COUNTS, [("a", 1)])
+    one.write.parquet(f"{table.path}/0000000007-absorbed-all-before")
+    table.upsert(one)
+    assert (table.version(), table.read().first().n) == (8, 2)
+
+    one.write.parquet(f"{table.path}/0000000010-after-a-lost-version")
+    with pytest.raises(FileNotFoundError, match="no version 9"):
+        table.read()
 
 
 def test_a_missing_upsert_table_is_empty_except_for_lookups(run):

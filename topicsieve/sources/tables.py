@@ -6,10 +6,10 @@ locks. An `AppendTable` can have many writers at a time, the versioned tables on
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from posixpath import join
+from posixpath import basename, join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,30 +71,31 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The newest version, or None if the table has never been written."""
-        count = len(self._batches())
-        return count - 1 if count else None
+        return max(self._folders(), default=None)
 
-    def _batches(self) -> list[str]:
-        folders = [name.partition("-") for name in filesystem.children(self.spark, self.path)]
-        if [int(version) for version, _, _ in folders] != list(range(len(folders))):
-            raise OSError(f"{self.path} has lost a version or had two writers at once")
-        return [batch for _, _, batch in folders]
+    def _folders(self) -> dict[int, str]:
+        """The folder of each version, oldest first."""
+        names = filesystem.children(self.spark, self.path)
+        folders = {int(name.partition("-")[0]): join(self.path, name) for name in names}
+        if len(folders) < len(names):
+            raise OSError(f"{self.path} had two writers at once")
+        return folders
 
-    def _folder(self, version: int, batch: str) -> str:
-        return join(self.path, f"{version:010d}-{batch}")
-
-    def _scan(self, *folders: str) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def _add_version(
-        self, rows: DataFrame, batch: str | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch: str | None,
+        after: dict[int, str],
+        partition_by: Sequence[str] = (),
     ) -> None:
-        name = filesystem.folder_name(batch or new_batch())
-        batches = self._batches()
-        if name not in batches:
-            filesystem.write_once(rows, self._folder(len(batches), name), partition_by)
+        """Write the version that follows the folders in `after`, unless one of them is `batch`."""
+        batch = batch or new_batch()
+        if _folder_of(batch, after) is None:
+            name = f"{_next_version(after):010d}-{filesystem.folder_name(batch)}"
+            filesystem.write_once(rows, join(self.path, name), partition_by)
 
 
 class SnapshotTable(VersionedTable):
@@ -102,15 +103,19 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the content. They may be computed from the table itself."""
-        self._add_version(_conform(rows, self.schema), batch)
+        self._add_version(_conform(rows, self.schema), batch, self._folders())
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The newest content, or what one batch wrote. A missing table is an error."""
-        batches = self._batches()
-        if not batches:
-            raise FileNotFoundError(f"no table at {self.path}")
-        name = batches[-1] if batch is None else filesystem.folder_name(batch)
-        return self._scan(self._folder(batches.index(name), name))
+        folders = self._folders()
+        folder = _folder_of(batch, folders) if batch else max(folders.values(), default=None)
+        if folder is None:
+            raise FileNotFoundError(f"no such table or batch at {self.path}")
+        return self._scan(folder)
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove once nobody is still reading them."""
+        return list(self._folders().values())[:-1]
 
 
 @dataclass
@@ -121,13 +126,12 @@ class DailyTable(VersionedTable):
 
     def replace_dates(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace the dates that occur in `rows`, all at once, and leave the others."""
-        self._add_version(_conform(rows, self.schema), batch, [self.date_column])
+        self._add_version(_conform(rows, self.schema), batch, self._folders(), [self.date_column])
 
     def read(self) -> DataFrame:
         """Each date from the newest version that holds it."""
         parts, taken = [no_rows(self.spark, self.schema)], set()
-        for version, batch in reversed(list(enumerate(self._batches()))):
-            folder = self._folder(version, batch)
+        for folder in reversed(self._folders().values()):
             dates = set(filesystem.children(self.spark, folder)) - taken
             if dates:
                 reader = self.spark.read.schema(self.schema).option("basePath", folder)
@@ -156,42 +160,61 @@ class UpsertTable(VersionedTable):
 
         `distinct_keys` promises that no two of the rows share a key, which saves their shuffle.
         """
-        batches = self._batches()
-        version = len(batches)
-        absorbed = list(self._parts(batches, version - 1, oldest=version + 1 - _span(version)))
+        folders = self._folders()
+        version = _next_version(folders)
+        absorbed = self._parts(folders, _cover(version - 1, oldest=version + 1 - _span(version)))
         rows = _conform(rows, self.schema)
         if absorbed or not distinct_keys:
             rows = self._merged([rows.withColumn("table_version", F.lit(version)), *absorbed])
-        self._add_version(rows, batch)
+        self._add_version(rows, batch, folders)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is, or as it was at `version`. It is empty before the first upsert."""
-        batches = self._batches()
-        newest = len(batches) - 1 if version is None else version
-        parts = list(self._parts(batches, newest, oldest=0))
-        if len(parts) > 1:
-            return self._merged(parts)
-        return parts[0].drop("table_version") if parts else self._scan()
+        if self.version() is None:
+            return no_rows(self.spark, self.schema)
+        return self.read_existing(version)
 
     def read_existing(self, version: int | None = None) -> DataFrame:
         """Like `read`, for lookups, which must not take a missing table for an empty one."""
-        newest = self.version()
-        if newest is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self.read(newest if version is None else version)
-
-    def _parts(self, batches: list[str], newest: int, oldest: int) -> Iterator[DataFrame]:
-        """The folders that together cover the versions from `newest` down to `oldest`."""
-        version = newest
-        while version >= oldest:
-            rows = self._scan(self._folder(version, batches[version]))
-            yield rows.withColumn("table_version", F.lit(version))
-            version -= _span(version)
+        folders = self._folders()
+        newest = max(folders, default=0) if version is None else version
+        parts = self._parts(folders, _cover(newest))
+        return self._merged(parts) if len(parts) > 1 else parts[0].drop("table_version")
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove once nobody is still reading them."""
+        folders = self._folders()
+        needed = set(_cover(max(folders, default=0)))
+        return [folder for version, folder in folders.items() if version not in needed]
+
+    def _parts(self, folders: dict[int, str], versions: Iterable[int]) -> list[DataFrame]:
+        parts = []
+        for version in versions:
+            if version not in folders:
+                raise FileNotFoundError(f"{self.path} has no version {version}")
+            parts.append(self._scan(folders[version]).withColumn("table_version", F.lit(version)))
+        return parts
 
     def _merged(self, parts: list[DataFrame]) -> DataFrame:
         return _conform(self.merge(reduce(DataFrame.unionByName, parts)), self.schema)
 
 
+def _next_version(folders: dict[int, str]) -> int:
+    return max(folders, default=-1) + 1
+
+
+def _folder_of(batch: str, folders: dict[int, str]) -> str | None:
+    by_batch = {basename(folder).partition("-")[2]: folder for folder in folders.values()}
+    return by_batch.get(filesystem.folder_name(batch))
+
+
+def _cover(newest: int, oldest: int = 0) -> Iterator[int]:
+    """The versions of an upsert table whose folders hold all from `newest` down to `oldest`."""
+    while newest >= oldest:
+        yield newest
+        newest -= _span(newest)
+
+
 def _span(version: int) -> int:
     """How many versions, its own included, the folder of an upsert table's `version` covers."""
     span = 1

@@ -58,8 +58,8 @@ class KeyTable(UpsertTable):
         super().__init__(spark, path, KEY_STATES, merge_key_states)
 
     def load(self, keys: DataFrame) -> None:
-        """Fill the table with its initial keys. Only the first call has any effect."""
-        self.upsert(initial_states(keys), "initial-keys")
+        """Fill the table with its distinct initial keys. Only the first call has any effect."""
+        self.upsert(initial_states(keys), "initial-keys", distinct_keys=True)
 
     def apply(self, changes: DataFrame, batch: str | None = None) -> None:
         """Merge inserts and deletes into the table."""
