@@ -16,10 +16,12 @@ from topicsieve.plans.dataset import PERIOD_START, Dataset
 LABELLED = "message string, is_key boolean"
 
 
-def test_forecast_finds_the_daily_and_weekly_rhythm(spark):
+@pytest.mark.parametrize("weekly_growth", [1, 1.1])
+def test_forecast_finds_the_rhythms_and_the_growth(spark, weekly_growth):
     def usual_count(hour_no):
         day, hour = divmod(hour_no, 24)
-        return (400 if 8 <= hour < 18 else 100) // (2 if day % 7 >= 5 else 1)
+        steady = (400 if 8 <= hour < 18 else 100) // (2 if day % 7 >= 5 else 1)
+        return int(steady * weekly_growth ** (day / 7))
 
     hours = [("input", PERIOD_START + no * HOUR, usual_count(no)) for no in range(14 * 24)]
     records = frame(spark, "topic string, appended_at timestamp, n bigint", hours).withColumn(

@@ -1,6 +1,7 @@
 """All relay and lookup jobs of a configuration table, from one entry point."""
 
 import logging
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -58,12 +59,12 @@ def run_jobs(
     A job first starts at its `started_at`. Invalid jobs are logged and left out. With an
     `interval` the jobs keep running; without one they catch up and stop.
     """
+    run_id = uuid.uuid4().hex[:8]
 
     def start(job: Row) -> StreamingQuery:
         first_start = Latest(instant_at(job.started_micros))
-        consumer = Consumer(
-            job.consumer_id, positions, job.topic_in, first_start, job.consumer_id, interval
-        )
+        name = f"{job.consumer_id} ({run_id})"
+        consumer = Consumer(job.consumer_id, positions, job.topic_in, first_start, name, interval)
         if job.job_kind == KEY_LOOKUP:
             return start_key_lookup(source, sink, keyed, consumer, job.topic_out)
         if job.job_kind == ROW_LOOKUP:

@@ -1,8 +1,8 @@
 """Forecasting each topic's hourly traffic from its daily and weekly rhythm.
 
-The forecast for an hour is the topic's mean day, times a factor for the day of the week, times
-that hour's share of a day. Records are reduced to hourly counts at once, so the model's size
-depends only on the number of topics and hours.
+The forecast for an hour is the topic's usual volume on that day of the week, times the growth
+since it was learned, times that hour's share of a day. Records are reduced to hourly counts at
+once, so the model's size depends only on the number of topics and hours.
 """
 
 from datetime import datetime
@@ -21,6 +21,11 @@ SHARED_WEEKDAY_WEIGHT = 2
 # topics are smoothed more, busier ones less.
 SMOOTHING_RECORDS = 2_000
 
+# Weekly growth is measured as if this many more records had come in both weeks, and is taken to
+# be at most this factor, up or down.
+STEADY_RECORDS = 1_000
+MAX_WEEKLY_GROWTH = 1.5
+
 
 def forecast_traffic(
     records: DataFrame, learn_from: datetime, learn_days: int, forecast_days: int
@@ -47,10 +52,12 @@ def forecast_traffic(
         .join(_hour_shares(history), "topic")
         .withColumn("hour_no", 24 * F.col("day_no") + F.col("hour_of_day"))
     )
+    weeks_ahead = (F.col("day_no") - F.col("middle_day")) / 7
+    volume = F.col("volume") * F.pow(_weekly_growth(history, learn_days), weeks_ahead)
     return predicted.join(counts, ["topic", "hour_no"], "left").select(
         "topic",
         period_start(first_hour + F.col("hour_no"), HOUR).alias("hour_start"),
-        (F.col("volume") * F.col("share")).alias("predicted_count"),
+        (volume * F.col("share")).alias("predicted_count"),
         F.zeroifnull("records").alias("actual_count"),
     )
 
@@ -59,8 +66,20 @@ def _weekday() -> Column:
     return F.pmod("day_no", F.lit(7))
 
 
+def _weekly_growth(history: DataFrame, learn_days: int) -> Column:
+    """How all topics together grew, from the days that they also have a week later."""
+    day_no = F.floor(F.col("hour_no") / 24)
+    aged = history.withColumn("age", day_no - F.min(day_no).over(Window.partitionBy("topic")))
+    later, earlier = (
+        F.sum(F.when(is_counted, F.col("records")).otherwise(0)) + STEADY_RECORDS
+        for is_counted in (F.col("age") >= 7, day_no < learn_days - 7)
+    )
+    growth = F.least(later / earlier, F.lit(MAX_WEEKLY_GROWTH))
+    return aged.agg(F.greatest(growth, F.lit(1 / MAX_WEEKLY_GROWTH))).scalar()
+
+
 def _weekday_volumes(history: DataFrame, learn_days: int) -> DataFrame:
-    """The `volume` that each topic is expected to have on each `weekday`.
+    """The `volume` that each topic is expected to have on each `weekday`, as of its `middle_day`.
 
     Days before a topic's first record are not held against it.
     """
@@ -81,7 +100,8 @@ def _weekday_volumes(history: DataFrame, learn_days: int) -> DataFrame:
     )
     prior = SHARED_WEEKDAY_WEIGHT * mean_day * F.coalesce(shared_factor, F.lit(1.0))
     volume = (F.col("records") + prior) / (days + SHARED_WEEKDAY_WEIGHT)
-    return weekdays.select("topic", "weekday", volume.alias("volume"))
+    middle_day = ((F.array_min("active_days") + learn_days - 1) / 2).alias("middle_day")
+    return weekdays.select("topic", "weekday", volume.alias("volume"), middle_day)
 
 
 def _hour_shares(history: DataFrame) -> DataFrame:
