@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import without_broadcasts
-from topicsieve.operators import skew
+from tests.support import FaultyDisk, large_table_plans
 from topicsieve.plans.dataset import Run
 from topicsieve.session import build_session
+from topicsieve.sources import filesystem
 
 
 @pytest.fixture(scope="session")
@@ -53,11 +53,19 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def disk() -> Iterator[FaultyDisk]:
+    """Lets a test crash a job between two of its writes."""
+    faulty = FaultyDisk(filesystem.write_once)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "write_once", faulty.write_once)
+        yield faulty
+
+
 @pytest.fixture
-def large_tables(spark, monkeypatch) -> Iterator[None]:
-    """No table counts as small, and samples are dense enough to find hot keys in a few rows."""
-    monkeypatch.setattr(skew, "FIRST_DRAW", 1.0)
-    with without_broadcasts(spark):
+def large_tables(spark) -> Iterator[None]:
+    """Runs a test with the plans for large tables."""
+    with large_table_plans(spark):
         yield
 
 

@@ -2,10 +2,10 @@
 
 import itertools
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicsieve.operators import skew
 from topicsieve.plans.dataset import Run, published_text
-from topicsieve.sources import filesystem, schemas
+from topicsieve.sources import schemas
 from topicsieve.sources.tables import new_batch
 from topicsieve.sources.topics import FolderTopics
 
@@ -88,6 +89,14 @@ def without_broadcasts(spark: SparkSession):
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@contextmanager
+def large_table_plans(spark: SparkSession) -> Iterator[None]:
+    """No table counts as small, and samples are dense enough to find hot keys in a few rows."""
+    with without_broadcasts(spark), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "FIRST_DRAW", 1.0)
+        yield
+
+
 class Producer:
     """Sends keyless messages to a run's folder topics and numbers them, as a broker would."""
 
@@ -124,15 +133,42 @@ def pieces(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]
     return [rows.sparkSession.createDataFrame(part, rows.schema).coalesce(1) for part in parts]
 
 
-def crash_after_write(write_no: int, start: Callable[[], StreamingQuery]) -> None:
-    """Run a job that fails just after the n-th folder that it writes, counted from 1."""
-    write_once, writes = filesystem.write_once, itertools.count(1)
+class FaultyDisk:
+    """Stands in for `filesystem.write_once`, and fails after chosen writes of chosen runs."""
+
+    def __init__(self, write_once: Callable):
+        self._write_once = write_once
+        self._writes_left: dict[str, int] = {}
 
-    def write_then_crash(*args, **kwargs) -> None:
-        write_once(*args, **kwargs)
-        if next(writes) == write_no:
-            raise OSError("the disk is gone")
+    def write_once(self, rows: DataFrame, path: str, *args) -> None:
+        self._write_once(rows, path, *args)
+        for folder in [folder for folder in list(self._writes_left) if path.startswith(folder)]:
+            self._writes_left[folder] -= 1
+            if self._writes_left[folder] == 0:
+                raise OSError("the disk is gone")
 
-    with patch.object(filesystem, "write_once", write_then_crash):
+    def crash(self, run: Run, start: Callable[[], StreamingQuery], after_write: int = 1) -> None:
+        """Run a job that fails just after the n-th folder that it writes, counted from 1."""
+        self._writes_left[run.folder] = after_write
         with pytest.raises(StreamingQueryException, match="the disk is gone"):
             start().awaitTermination()
+
+
+def side_by_side(work: Callable, cases: Iterable[tuple]) -> dict[tuple, Future]:
+    """The finished `work(*case)` of each case. A small job alone leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(work, *case) for case in cases}
+
+
+def selected_cases(request: pytest.FixtureRequest, *names: str) -> list[tuple]:
+    """The parameters `names` of each selected test that uses the requesting fixture."""
+    return [
+        tuple(item.callspec.params[name] for name in names)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+
+
+def each(name: str, functions: Iterable[Callable]):
+    """Run a test once for each function, given as the parameter `name`."""
+    return pytest.mark.parametrize(name, list(functions), ids=lambda function: function.__name__)

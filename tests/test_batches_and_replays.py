@@ -10,10 +10,13 @@ from tests.compare import assert_matches_sql, assert_same, bag, dicts, sql_resul
 from tests.support import (
     Producer,
     cells_of,
-    crash_after_write,
+    each,
     keys_of,
+    large_table_plans,
     physical_plan,
     pieces,
+    selected_cases,
+    side_by_side,
     values_in,
 )
 from topicsieve import ALL_TOPICS, FolderTopics, KeyedStore, RecordTable, WideColumnStore
@@ -27,7 +30,7 @@ from topicsieve.misses import bursts, overtaking
 from topicsieve.monitoring import deliveries, traffic, verdict_rates
 from topicsieve.operators.records import decode_messages
 from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
-from topicsieve.plans.dataset import Dataset, published_text
+from topicsieve.plans.dataset import Dataset, Run, published_text
 from topicsieve.sources import filesystem, schemas
 from topicsieve.sources.schemas import POSITION
 from topicsieve.sources.tables import drop_repeats, new_batch
@@ -42,8 +45,8 @@ APPEND_ORDER = ["appended_at", *POSITION]
 class Rehearsal:
     """Feeds the awkward dataset to a job in pieces, and makes the job fail on the way."""
 
-    def __init__(self, run, data_dir):
-        self.run, self.data_dir = run, data_dir
+    def __init__(self, run, disk, data_dir):
+        self.run, self.disk, self.data_dir = run, disk, data_dir
         self.data = Dataset(run.spark, data_dir)
         self.source = FolderTopics(run.spark, run.path("feed"))
         self.consumer = run.consumer("job", "topic_records")
@@ -62,47 +65,42 @@ class Rehearsal:
             for name, parts in cuts.items():
                 self.source.publish(parts[write_no], name, new_batch())
             if write_no:
-                crash_after_write(write_no, start)
+                self.disk.crash(self.run, start, after_write=write_no)
             start().awaitTermination()
 
     def expect(self, result, sql):
         assert_matches_sql(result, sql, self.data_dir)
 
 
-@pytest.fixture
-def job(run, awkward_dir):
-    return Rehearsal(run, awkward_dir)
-
-
-def test_verdict_log(run, job):
+def rehearse_verdict_log(run, job):
     table, store = run.append_table("verdicts", verdicts.VERDICTS), job.data.keyed_store
     job.play(lambda: verdicts.start_verdict_log(job.source, store, table, job.consumer))
     job.expect(table.read(), steps.LABELLED_VERDICTS_SQL)
 
 
-def test_compaction(run, job):
+def rehearse_compaction(run, job):
     table = run.upsert_table("latest", verdicts.LATEST_VERDICTS, verdicts.merge_latest_verdicts)
     store = job.data.wide_store
     job.play(lambda: verdicts.start_compaction(job.source, store, table, job.consumer))
     job.expect(table.read(), lookups.LATEST_VERDICTS_SQL)
 
 
-def test_hourly_counts(run, job):
+def rehearse_hourly_counts(run, job):
     table = run.upsert_table("n", verdict_rates.HOURLY_COUNTS, verdict_rates.merge_hourly_counts)
     store = job.data.keyed_store
     job.play(lambda: verdict_rates.start_hourly_counts(job.source, store, table, job.consumer))
     job.expect(verdict_rates.with_match_rate(table.read()), monitoring.HOURLY_VERDICTS_SQL)
 
 
-def test_bursts(run, job):
+def rehearse_bursts(run, job):
     table = run.upsert_table("bursts", bursts.BURSTS, bursts.merge_bursts)
     store = job.data.keyed_store
     job.play(lambda: bursts.start_burst_detection(job.source, store, table, job.consumer))
     job.expect(bursts.notable_bursts(table.read()), misses.MISS_BURSTS_SQL)
 
 
-def test_overtaking_misses(spark, run, job):
-    state, store = overtaking.OvertakingMisses(spark, run.path("state")), job.data.keyed_store
+def rehearse_overtaking_misses(run, job):
+    state, store = overtaking.OvertakingMisses(run.spark, run.path("state")), job.data.keyed_store
     changes = job.log("key_changes")
     job.play(
         lambda: overtaking.start_overtaking_search(job.source, changes, store, state, job.consumer),
@@ -112,8 +110,8 @@ def test_overtaking_misses(spark, run, job):
     job.expect(state.read(), misses.OVERTAKING_MISSES_SQL)
 
 
-def test_key_upserts(spark, run, job):
-    table = KeyTable(spark, run.path("lookup"))
+def rehearse_key_upserts(run, job):
+    table = KeyTable(run.spark, run.path("lookup"))
     table.load(job.data.table("lookup_keys"))
     changes = job.log("key_changes")
     job.play(lambda: start_key_upserts(changes, table, job.consumer), tables=["key_changes"])
@@ -123,9 +121,9 @@ def test_key_upserts(spark, run, job):
     assert_same(bag(table.store().keys()), present)
 
 
-def test_cell_upserts(spark, run, job):
+def rehearse_cell_upserts(run, job):
     cells, changes = job.data.table("lookup_cells"), job.data.table("cell_changes")
-    table = cell_table.CellTable(spark, run.path("lookup"))
+    table = cell_table.CellTable(run.spark, run.path("lookup"))
     table.load(cells)
     broken = run.upsert_table("broken", schemas.CELL_CHANGES, drop_repeats)
     ends = (job.log("cell_changes"), table, broken, job.consumer)
@@ -135,14 +133,14 @@ def test_cell_upserts(spark, run, job):
     assert_same(bag(broken.read()), bag(cell_table.broken_puts(changes).distinct()))
 
 
-def test_delivery_collapse(run, job):
+def rehearse_delivery_collapse(run, job):
     table = run.upsert_table("first", schemas.DELIVERIES, deliveries.first_acknowledgements)
     log = job.log("delivery_log")
     job.play(lambda: deliveries.start_collapse(log, table, job.consumer), tables=["delivery_log"])
     job.expect(table.read(), monitoring.FIRST_ACKNOWLEDGEMENTS_SQL)
 
 
-def test_retry_filter(run, job, either_size):
+def rehearse_retry_filter(run, job):
     seen = run.append_table("seen", retries.SEEN_SENDS)
     job.play(
         lambda: retries.start_retry_filter(job.source, run.topics, seen, job.consumer),
@@ -153,7 +151,7 @@ def test_retry_filter(run, job, either_size):
     job.expect(kept.select(*POSITION, "created_at", "message"), relays.FIRST_SENDS_SQL)
 
 
-def test_registration(run, job):
+def rehearse_registration(run, job):
     registry = run.append_table("lookup", registration.REGISTRY)
     registration.seed_registry(registry, job.data.table("lookup_keys"))
     ends = (job.source, run.topics, registry, job.consumer)
@@ -166,7 +164,7 @@ def test_registration(run, job):
     assert_same(bag(registry.read(), "message"), bag(ever_seen.dropna().distinct()))
 
 
-def test_ordered_verdicts(run, job):
+def rehearse_ordered_verdicts(run, job):
     store = job.data.keyed_store
     job.play(
         lambda: ordered.start_ordered_key_lookup(job.source, run.topics, store, job.consumer),
@@ -182,7 +180,7 @@ def test_ordered_verdicts(run, job):
         assert_same(own, bag(job.data.topics.read(topic), "partition_id"))
 
 
-def test_verdicts_partitioned_by_message(run, job, either_size):
+def rehearse_verdicts_partitioned_by_message(run, job):
     ends = (job.source, run.topics, job.data.wide_store, job.consumer)
     job.play(lambda: ordered.start_partitioned_row_lookup(*ends, "v", 8), OFFSET_ORDER, writes=2)
 
@@ -201,7 +199,7 @@ def test_verdicts_partitioned_by_message(run, job, either_size):
     assert sorted(next_offsets) == list(range(8))
 
 
-def test_tracing(run, job):
+def rehearse_tracing(run, job):
     trail = run.append_table("trail", tracing.TRAIL)
     counts = run.append_table("counts", tracing.BATCH_COUNTS)
     ends = (job.source, run.topics, job.data.wide_store, job.consumer)
@@ -213,7 +211,7 @@ def test_tracing(run, job):
     assert bag(counts.read().groupBy().sum()) == bag(trail.read().agg(*verdict_counts()))
 
 
-def test_quarantine(run, job):
+def rehearse_quarantine(run, job):
     table = run.append_table("quarantine", quarantine.QUARANTINE)
     job.play(
         lambda: quarantine.start_quarantine(job.source, run.topics, table, job.consumer, "clean"),
@@ -223,7 +221,7 @@ def test_quarantine(run, job):
     assert_same(bag(both), bag(job.data.topics.read()))
 
 
-def test_hot_message_counts(run, job):
+def rehearse_hot_message_counts(run, job):
     sketches = run.snapshot_table("sketch", traffic.MESSAGE_SKETCH)
     job.play(lambda: traffic.start_hot_message_tracking(job.source, sketches, job.consumer))
 
@@ -233,32 +231,86 @@ def test_hot_message_counts(run, job):
     assert_same(bag(traffic.hot_messages(sketches, share=0.01)), expected)
 
 
-def test_archive_grows_once_and_feeds_other_jobs(spark, run, job):
+def rehearse_archive(run, job):
     path = run.path("archive")
     for part in pieces(job.data.topics.read(), ANY_ORDER, 2):
         job.source.publish(part, "topic_records", new_batch())
         archive.start_archive(job.source, path, job.consumer).awaitTermination()
         start_relay(
-            RecordTable(spark, path), run.topics, run.consumer("relay"), stable_keys=True
+            RecordTable(run.spark, path), run.topics, run.consumer("relay"), stable_keys=True
         ).awaitTermination()
 
-    assert "append_date=2025-09-03" in filesystem.children(spark, f"{path}/topic=input")
+    assert "append_date=2025-09-03" in filesystem.children(run.spark, f"{path}/topic=input")
     for topic in (ALL_TOPICS, "", "007"):
-        assert_same(bag(RecordTable(spark, path).read(topic)), bag(job.data.topics.read(topic)))
-    pruned = physical_plan(RecordTable(spark, path).read("input"))
+        assert_same(bag(RecordTable(run.spark, path).read(topic)), bag(job.data.topics.read(topic)))
+    pruned = physical_plan(RecordTable(run.spark, path).read("input"))
     assert re.search(r"PartitionFilters: \[\(+topic#\d+ = input", pruned)
     relayed = run.topics.read("output").select(*POSITION, *published_text())
     job.expect(relayed, relays.STABLY_KEYED_MESSAGES_SQL)
 
 
-def test_routing_keeps_its_split_if_the_table_changes_before_the_replay(spark, run):
+REHEARSALS = [
+    rehearse_verdict_log,
+    rehearse_compaction,
+    rehearse_hourly_counts,
+    rehearse_bursts,
+    rehearse_overtaking_misses,
+    rehearse_key_upserts,
+    rehearse_cell_upserts,
+    rehearse_delivery_collapse,
+    rehearse_retry_filter,
+    rehearse_registration,
+    rehearse_ordered_verdicts,
+    rehearse_verdicts_partitioned_by_message,
+    rehearse_tracing,
+    rehearse_quarantine,
+    rehearse_hot_message_counts,
+    rehearse_archive,
+]
+SIZE_DEPENDENT = [
+    rehearse_overtaking_misses,
+    rehearse_retry_filter,
+    rehearse_verdicts_partitioned_by_message,
+]
+
+
+def rehearse_selected(request, spark, disk, data_dir):
+    def perform(rehearse):
+        run = Run(spark, "rehearsal")
+        rehearse(run, Rehearsal(run, disk, data_dir))
+
+    return side_by_side(perform, selected_cases(request, "rehearse"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, disk, awkward_dir):
+    return rehearse_selected(request, spark, disk, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def large_outcomes(request, spark, disk, awkward_dir):
+    with large_table_plans(spark):
+        return rehearse_selected(request, spark, disk, awkward_dir)
+
+
+@each("rehearse", REHEARSALS)
+def test_result_survives_cuts_and_crashes(outcomes, rehearse):
+    outcomes[(rehearse,)].result()
+
+
+@each("rehearse", SIZE_DEPENDENT)
+def test_result_survives_them_with_large_tables_too(large_outcomes, rehearse):
+    large_outcomes[(rehearse,)].result()
+
+
+def test_routing_keeps_its_split_if_the_table_changes_before_the_replay(spark, run, disk):
     def start(*keys):
         keyed = KeyedStore(lambda: keys_of(spark, *keys))
         wide = WideColumnStore(lambda: cells_of(spark))
         return start_routing(run.topics, run.topics, keyed, wide, run.consumer("route", "input"))
 
     Producer(run).send("a", "b")
-    crash_after_write(1, lambda: start("a"))
+    disk.crash(run, lambda: start("a"))
     start("b").awaitTermination()
 
     assert values_in(run.topics, "matched") == ["a"]

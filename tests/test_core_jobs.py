@@ -6,16 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import (
-    UUID_V4,
-    Producer,
-    cells_of,
-    crash_after_write,
-    frame,
-    keys_of,
-    received,
-    values_in,
-)
+from tests.support import UUID_V4, Producer, cells_of, frame, keys_of, received, values_in
 from topicsieve import (
     Consumer,
     Earliest,
@@ -173,10 +164,10 @@ def test_a_job_that_starts_over_is_not_taken_for_a_replay(run, producer, consume
     assert values_in(run.topics) == ["again", "again"]
 
 
-def test_a_replay_neither_repeats_records_nor_changes_their_keys(run, producer, consumer):
+def test_a_replay_neither_repeats_records_nor_changes_their_keys(run, disk, producer, consumer):
     producer.send("a", "b")
     consumer = replace(consumer, start=Earliest())
-    crash_after_write(1, lambda: start_relay(run.topics, run.topics, consumer))
+    disk.crash(run, lambda: start_relay(run.topics, run.topics, consumer))
     before = received(run.topics)
     relay_once(run, consumer)
 

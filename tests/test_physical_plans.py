@@ -4,19 +4,14 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import each, physical_plan
 from topicsieve.jobs.fixture import draw_sample
 from topicsieve.plans import misses, monitoring, steps, upkeep
 from topicsieve.plans.dataset import Dataset
 
 pytestmark = pytest.mark.usefixtures("large_tables")
 
-
-def each_plan(*plans):
-    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
-
-
-@each_plan(
+WITH_JOINS = [
     steps.found_by_key,
     steps.found_by_row_key,
     upkeep.compare_store_verdicts,
@@ -27,17 +22,21 @@ def each_plan(*plans):
     monitoring.audit_deliveries,
     monitoring.consumer_lag_by_hour,
     monitoring.mismatch_rate_alerts,
-)
-def test_joins_are_on_equal_keys_and_rows_stay_in_the_jvm(spark, awkward_dir, plan):
-    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(plan(spark, awkward_dir)))
-
-
-@each_plan(
+]
+ON_POSITIONS = [
     monitoring.approx_delivery_latency,
     monitoring.audit_deliveries,
     monitoring.consumer_lag_by_hour,
     monitoring.offset_gaps,
-)
+]
+
+
+@each("plan", WITH_JOINS)
+def test_joins_are_on_equal_keys_and_rows_stay_in_the_jvm(spark, awkward_dir, plan):
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(plan(spark, awkward_dir)))
+
+
+@each("plan", ON_POSITIONS)
 def test_reports_on_positions_do_not_read_payloads(spark, awkward_dir, plan):
     assert "payload" not in physical_plan(plan(spark, awkward_dir))
 

@@ -1,12 +1,11 @@
 """Every plan whose result SQL can state gives that result."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, sql_result
-from tests.support import UUID_V4
+from tests.support import UUID_V4, each, large_table_plans, selected_cases, side_by_side
 from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
 
 DEFINITIONS = {
@@ -97,10 +96,6 @@ SIZE_DEPENDENT = [
 ]
 
 
-def each_plan(plans):
-    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
-
-
 def check(spark, plan, data_dir):
     result = plan(spark, data_dir)
     random_columns = [RANDOM_KEYS[plan]] if plan in RANDOM_KEYS else []
@@ -113,30 +108,29 @@ def check(spark, plan, data_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected checks, run side by side because each leaves most cores idle."""
-    selected = [
-        (item.callspec.params["plan"], item.callspec.params["dataset"])
-        for item in request.session.items
-        if "outcomes" in item.fixturenames
-    ]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {
-            (plan, dataset): pool.submit(check, spark, plan, request.getfixturevalue(dataset))
-            for plan, dataset in selected
-        }
-
-
-@each_plan(DEFINITIONS)
+    cases = selected_cases(request, "plan", "dataset")
+    folders = {dataset: request.getfixturevalue(dataset) for _, dataset in cases}
+    return side_by_side(lambda plan, dataset: check(spark, plan, folders[dataset]), cases)
+
+
+@pytest.fixture(scope="module")
+def large_outcomes(request, spark, awkward_dir):
+    cases = selected_cases(request, "plan")
+    with large_table_plans(spark):
+        return side_by_side(lambda plan: check(spark, plan, awkward_dir), cases)
+
+
+@each("plan", DEFINITIONS)
 @pytest.mark.parametrize("dataset", ["traffic_dir", "awkward_dir", "empty_dir"])
 def test_result_matches_its_definition(outcomes, plan, dataset):
     outcomes[plan, dataset].result()
 
 
-@each_plan(DEFINITIONS)
+@each("plan", DEFINITIONS)
 def test_definition_has_rows_to_compare(plan, data_dir):
     assert sql_result(DEFINITIONS[plan], data_dir).num_rows
 
 
-@each_plan(SIZE_DEPENDENT)
-def test_result_is_the_same_for_large_tables(spark, plan, awkward_dir, large_tables):
-    check(spark, plan, awkward_dir)
+@each("plan", SIZE_DEPENDENT)
+def test_result_is_the_same_for_large_tables(large_outcomes, plan):
+    large_outcomes[(plan,)].result()

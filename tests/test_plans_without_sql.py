@@ -1,5 +1,6 @@
 """Plans whose result SQL cannot state, against brute force, error bounds or held-out data."""
 
+import itertools
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -10,6 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same, bag, dicts, table_rows
+from tests.support import each, side_by_side
 from topicsieve.functions.times import DAY, HOUR
 from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
 from topicsieve.plans.dataset import PERIOD_START
@@ -32,23 +34,26 @@ PLANS = [
 ]
 
 
-@pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
-def test_empty_tables_give_no_rows(spark, plan, empty_dir):
-    assert plan(spark, empty_dir).collect() == []
+@pytest.fixture(scope="module")
+def result_of(spark, traffic_dir, awkward_dir, empty_dir):
+    cases = itertools.product(PLANS, [traffic_dir, awkward_dir, empty_dir])
+    results = side_by_side(lambda plan, data_dir: plan(spark, data_dir), cases)
+    return lambda plan, data_dir: results[plan, data_dir].result()
 
 
-@pytest.mark.parametrize(
-    "plan",
-    [misses.explain_near_misses, upkeep.approx_key_lookup, upkeep.group_similar_keys],
-    ids=lambda plan: plan.__name__,
-)
-def test_result_is_the_same_for_large_tables(spark, plan, awkward_dir, request):
-    for_small_tables = bag(plan(spark, awkward_dir))
+@each("plan", PLANS)
+def test_empty_tables_give_no_rows(result_of, plan, empty_dir):
+    assert result_of(plan, empty_dir).collect() == []
+
+
+@each("plan", [misses.explain_near_misses, upkeep.approx_key_lookup, upkeep.group_similar_keys])
+def test_result_is_the_same_for_large_tables(spark, result_of, plan, awkward_dir, request):
+    for_small_tables = bag(result_of(plan, awkward_dir))
     request.getfixturevalue("large_tables")
     assert_same(bag(plan(spark, awkward_dir)), for_small_tables)
 
 
-def test_near_misses(spark, data_dir):
+def test_near_misses(result_of, data_dir):
     def forms(text):
         stripped = text.strip(" \t\r\n\N{NO-BREAK SPACE}\N{BYTE ORDER MARK}")
         yield "white_space", stripped
@@ -63,31 +68,31 @@ def test_near_misses(spark, data_dir):
         expected[text, count, *next(fits, ("unknown", None))] += 1
 
     assert len({cause for _, _, cause, _ in expected}) == 4
-    assert_same(bag(misses.explain_near_misses(spark, data_dir)), expected)
+    assert_same(bag(result_of(misses.explain_near_misses, data_dir)), expected)
 
 
-def test_key_suggestions(spark, data_dir):
+def test_key_suggestions(result_of, data_dir):
     missed = brute_force.miss_counts(data_dir)
     pairs = brute_force.one_edit_pairs(missed, brute_force.keys_in(data_dir))
     expected = Counter((text, key, missed[text]) for text, key in pairs)
 
     assert expected
-    assert_same(bag(misses.suggest_keys_for_misses(spark, data_dir)), expected)
+    assert_same(bag(result_of(misses.suggest_keys_for_misses, data_dir)), expected)
 
 
-def test_similar_key_groups(spark, data_dir):
+def test_similar_key_groups(result_of, data_dir):
     keys = brute_force.keys_in(data_dir)
     group_of = brute_force.components(brute_force.one_edit_pairs(keys, keys))
     sizes = Counter(group_of.values())
     expected = Counter((key, group, sizes[group]) for key, group in group_of.items())
 
     assert expected
-    assert_same(bag(upkeep.group_similar_keys(spark, data_dir)), expected)
+    assert_same(bag(result_of(upkeep.group_similar_keys, data_dir)), expected)
 
 
-def test_published_texts_come_back_numbered(spark, data_dir):
+def test_published_texts_come_back_numbered(result_of, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
-    records = dicts(relays.publish_text_messages(spark, data_dir).orderBy("doc_id"))
+    records = dicts(result_of(relays.publish_text_messages, data_dir).orderBy("doc_id"))
 
     assert [record["doc_id"] for record in records] == sorted(texts)
     sizes = Counter()
@@ -101,8 +106,8 @@ def test_published_texts_come_back_numbered(spark, data_dir):
     assert max(sizes.values()) <= len(texts) / 4
 
 
-def test_partitions_by_message_share_the_keys_evenly(spark, traffic_dir):
-    result = lookups.publish_by_message_key(spark, traffic_dir)
+def test_partitions_by_message_share_the_keys_evenly(result_of, traffic_dir):
+    result = result_of(lookups.publish_by_message_key, traffic_dir)
     placement = ["out_partition", "out_offset"]
     assert_matches_sql(result, lookups.ROW_VERDICTS_SQL, traffic_dir, placement)
 
@@ -111,8 +116,8 @@ def test_partitions_by_message_share_the_keys_evenly(spark, traffic_dir):
     assert max(Counter(dict(homes).values()).values()) < len(homes) / 6
 
 
-def test_rebalancing_evens_out_tasks_and_the_hottest_message(spark, data_dir):
-    result = relays.rebalance_records(spark, data_dir)
+def test_rebalancing_evens_out_tasks_and_the_hottest_message(result_of, data_dir):
+    result = result_of(relays.rebalance_records, data_dir)
     assert_matches_sql(result, steps.DECODED_MESSAGES_SQL, data_dir, ["task_no"])
 
     rows = dicts(result)
@@ -123,15 +128,15 @@ def test_rebalancing_evens_out_tasks_and_the_hottest_message(spark, data_dir):
     assert len(result.inputFiles()) == 16
 
 
-def test_task_loads_are_even(spark, data_dir):
-    loads = [row["record_count"] for row in dicts(steps.task_loads(spark, data_dir))]
+def test_task_loads_are_even(result_of, data_dir):
+    loads = [row["record_count"] for row in dicts(result_of(steps.task_loads, data_dir))]
     assert sum(loads) == len(table_rows(data_dir, "topic_records"))
     assert len(loads) == 16
     assert max(loads) - min(loads) <= 2
 
 
-def test_key_summary_misses_no_key_and_few_others(spark, data_dir):
-    keys, rows = brute_force.keys_in(data_dir), dicts(upkeep.approx_key_lookup(spark, data_dir))
+def test_key_summary_misses_no_key_and_few_others(result_of, data_dir):
+    keys, rows = brute_force.keys_in(data_dir), dicts(result_of(upkeep.approx_key_lookup, data_dir))
 
     counts = [(row["message"], row["record_count"]) for row in rows]
     assert sorted(counts) == sorted(brute_force.message_counts(data_dir).items())
@@ -140,11 +145,11 @@ def test_key_summary_misses_no_key_and_few_others(spark, data_dir):
     assert sum(others) <= 0.005 * len(others) + 2
 
 
-def test_distinct_estimates_are_close(spark, data_dir):
+def test_distinct_estimates_are_close(result_of, data_dir):
     days = defaultdict(list)
     for record in brute_force.messages_of(data_dir):
         days[record["topic"], record["appended_at"].date()].append(record["message"])
-    rows = dicts(monitoring.approx_distinct_messages(spark, data_dir).orderBy("append_date"))
+    rows = dicts(result_of(monitoring.approx_distinct_messages, data_dir).orderBy("append_date"))
 
     assert len(rows) == len(days)
     so_far = defaultdict(set)
@@ -157,10 +162,10 @@ def test_distinct_estimates_are_close(spark, data_dir):
         assert row["distinct_to_date"] == pytest.approx(len(so_far[row["topic"]]), rel=0.02)
 
 
-def test_hot_messages_are_within_their_bounds(spark, data_dir):
+def test_hot_messages_are_within_their_bounds(result_of, data_dir):
     counts = brute_force.message_counts(data_dir)
     total = counts.total()
-    rows = dicts(monitoring.approx_hot_messages(spark, data_dir))
+    rows = dicts(result_of(monitoring.approx_hot_messages, data_dir))
 
     assert {row["message"] for row in rows} >= {m for m, n in counts.items() if n >= 0.005 * total}
     for row in rows:
@@ -169,7 +174,7 @@ def test_hot_messages_are_within_their_bounds(spark, data_dir):
         assert row["total_count"] == total
 
 
-def test_latency_quantiles_are_within_their_bounds(spark, data_dir):
+def test_latency_quantiles_are_within_their_bounds(result_of, data_dir):
     def position(row):
         return row["topic"], row["partition_id"], row["record_offset"]
 
@@ -181,7 +186,7 @@ def test_latency_quantiles_are_within_their_bounds(spark, data_dir):
     for (consumer, place), times in acks.items():
         delay = (min(times) - arrivals[place]) / timedelta(milliseconds=1)
         days[consumer, arrivals[place].date()].append(delay)
-    rows = dicts(monitoring.approx_delivery_latency(spark, data_dir))
+    rows = dicts(result_of(monitoring.approx_delivery_latency, data_dir))
 
     assert len(rows) == len(days)
     for row in rows:
@@ -194,9 +199,9 @@ def test_latency_quantiles_are_within_their_bounds(spark, data_dir):
             assert delays[lowest - 1] <= row[name] <= delays[highest - 1]
 
 
-def test_forecast_covers_every_hour_of_every_known_topic(spark, data_dir):
+def test_forecast_covers_every_hour_of_every_known_topic(result_of, data_dir):
     counts, learned = hourly_counts(data_dir)
-    rows = dicts(monitoring.forecast_topic_traffic(spark, data_dir))
+    rows = dicts(result_of(monitoring.forecast_topic_traffic, data_dir))
 
     hours = [PERIOD_START + 11 * DAY + no * HOUR for no in range(72)]
     expected = [(topic, hour, counts[topic, hour]) for topic in learned for hour in hours]
@@ -205,22 +210,22 @@ def test_forecast_covers_every_hour_of_every_known_topic(spark, data_dir):
     assert all(0 <= row["predicted_count"] < math.inf for row in rows)
 
 
-def test_forecast_beats_the_mean_on_held_out_days(spark, traffic_dir):
+def test_forecast_beats_the_mean_on_held_out_days(result_of, traffic_dir):
     _, learned = hourly_counts(traffic_dir)
-    rows = dicts(monitoring.forecast_topic_traffic(spark, traffic_dir))
+    rows = dicts(result_of(monitoring.forecast_topic_traffic, traffic_dir))
 
     error = sum(abs(row["predicted_count"] - row["actual_count"]) for row in rows)
     error_of_mean = sum(abs(learned[row["topic"]] / 264 - row["actual_count"]) for row in rows)
     assert error < 0.5 * error_of_mean
 
 
-def test_likeness_ranks_held_out_keys_above_junk(spark, traffic_dir):
+def test_likeness_ranks_held_out_keys_above_junk(result_of, traffic_dir):
     first_seen = {}
     for record in sorted(brute_force.messages_of(traffic_dir), key=lambda row: row["appended_at"]):
         first_seen.setdefault(record["message"], record["appended_at"])
     keys = brute_force.keys_in(traffic_dir)
     new = [text for text, at in first_seen.items() if at >= misses.SCORING_START]
-    scored = pd.DataFrame(dicts(misses.score_key_likeness(spark, traffic_dir)))
+    scored = pd.DataFrame(dicts(result_of(misses.score_key_likeness, traffic_dir)))
 
     labels = zip(scored.message, scored.is_key, strict=True)
     assert sorted(labels) == sorted((text, text in keys) for text in new)
@@ -230,8 +235,8 @@ def test_likeness_ranks_held_out_keys_above_junk(spark, traffic_dir):
     assert pairs_won / (hits * others) >= 0.75
 
 
-def test_every_miss_is_in_one_cluster(spark, data_dir):
-    rows = dicts(misses.cluster_unmatched_messages(spark, data_dir))
+def test_every_miss_is_in_one_cluster(result_of, data_dir):
+    rows = dicts(result_of(misses.cluster_unmatched_messages, data_dir))
 
     counts = [(row["message"], row["miss_count"]) for row in rows]
     assert sorted(counts) == sorted(brute_force.miss_counts(data_dir).items())
