@@ -27,7 +27,7 @@ def running(
 
     A plain window would sort a whole group in one task. Here a hot group is cut into ranges,
     each range has its own window, and the totals of the earlier ranges are added on. The rows
-    are shuffled once.
+    are shuffled once. Without `groups` the whole input is one group, which is always hot.
     """
     sums, maxima = sums or {}, maxima or {}
     ranged = None if groups and skew.is_small(rows) else _cut_hot_groups(rows, groups, order)

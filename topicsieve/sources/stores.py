@@ -68,7 +68,8 @@ def hbase_table(
     """An HBase table, through the HBase Spark connector; see `hbase_settings` for its address.
 
     Without `columns` (qualifier to family) only the row key is mapped. The scan is then not
-    restricted to any family, so every row that has a cell is there.
+    restricted to any family, so every row that has a cell is there. Column filters are off
+    because they need the connector on the region servers; filters on the row key do not.
     """
     mapping = ["row_key BINARY :key"]
     mapping += [f"{name} BINARY {family}:{name}" for name, family in (columns or {}).items()]
