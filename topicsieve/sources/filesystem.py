@@ -20,25 +20,25 @@ def folder_name(name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = resolve(spark, path)
     return filesystem.exists(resolved)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = resolve(spark, path)
     return filesystem.isFile(resolved)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = resolve(spark, path)
     filesystem.mkdirs(resolved)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    filesystem, resolved = _resolve(spark, path)
+    filesystem, resolved = resolve(spark, path)
     if not filesystem.exists(resolved):
         return []
     # One string for the whole listing; asking the JVM entry by entry is slow for long ones.
@@ -50,8 +50,8 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that must still be free."""
-    filesystem, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    filesystem, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     filesystem.mkdirs(new.getParent())
     if filesystem.exists(new) or not filesystem.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
@@ -78,6 +78,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path in its terms."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -2,10 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicsieve.sources import filesystem
+
+# The folders that `materialize` has made in the innermost open `scratch` block.
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -32,8 +40,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and read them from there.
 
     The result survives the loss of executors, and Spark knows its true size when it plans the
-    joins that follow.
+    joins that follow. Inside a `scratch` block it lasts until the block ends.
+    """
+    return _store(rows, _stages.get())
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of the block, the stages that `materialize` has made in it.
+
+    The block gets a function that materializes a result which must outlast it.
     """
+    outer, made = _stages.get(), []
+    token = _stages.set(made)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _stages.reset(token)
+        for path in made:
+            files, folder = filesystem.resolve(spark, path)
+            files.delete(folder, True)
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
+    if made is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
