@@ -88,6 +88,17 @@ def test_upserts_merge_and_absorb_older_folders(spark, run, monkeypatch):
     assert (len(in_use), len(superseded), len(in_use | superseded)) == (3, 4, 7)
 
 
+def test_a_folded_table_keeps_every_batch_in_few_folders(spark, run, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    table = tables.FoldedTable(spark, run.path("table"), "id bigint", sort_by="id")
+    for no in [*range(19), 18]:
+        table.append(spark.range(2 * no, 2 * no + 2, 1, 1), f"batch {no}")
+
+    assert bag(table.read()) == bag(spark.range(38))
+    assert bag(table.read("batch 4")) == bag(spark.range(8, 10))
+    assert len({dirname(file) for file in table.read().inputFiles()}) == 3
+
+
 def test_a_table_works_without_its_superseded_folders_but_not_without_others(spark, run):
     table = run.upsert_table("table", COUNTS, add_counts)
     one = frame(spark, COUNTS, [("a", 1)])

@@ -67,7 +67,10 @@ def start_versioned_lookup(
 def backfill_verdicts(
     records: DataFrame, store: Store, verdicts: DailyTable, dates: Collection[date] | None = None
 ) -> None:
-    """Judge retained records in batch into `DAILY_VERDICTS`: all of them, or only some dates."""
+    """Judge retained records in batch into `DAILY_VERDICTS`: all of them, or only some dates.
+
+    A date that is asked for and has no records any more loses its old verdicts.
+    """
     dated = records.withColumn("append_date", utc_date("appended_at"))
     if dates is not None:
         if not dates:
@@ -75,7 +78,7 @@ def backfill_verdicts(
         first, last = (datetime.combine(day, time(), UTC) for day in (min(dates), max(dates)))
         in_range = F.col("appended_at").between(first, last + DAY)
         dated = dated.where(in_range & F.col("append_date").isin(*dates))
-    verdicts.replace_dates(store.judge(decode_messages(dated)))
+    verdicts.replace_dates(store.judge(decode_messages(dated)), dates or ())
 
 
 def merge_latest_verdicts(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import hashlib
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from posixpath import basename, dirname, join
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
+# By default Spark passes over a file that is a week older than the newest, without a word.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 def folder_name(name: str) -> str:
     """A folder name that is unique to `name`, visible to Spark and cannot leave its parent."""
@@ -57,25 +61,44 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_once(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    finish: Callable[[SparkSession, str], None] | None = None,
+) -> None:
     """Write a Parquet folder unless it is already there.
 
     The files are written under a hidden name and then renamed, so readers see all of them or
-    none, and a repeated call finds either nothing or the finished work.
+    none, and a repeated call finds either nothing or the finished work. `finish` gets the folder
+    while it is still hidden.
     """
     spark = rows.sparkSession
     if exists(spark, path):
         return
     staging = join(dirname(path), f"_staging-{uuid.uuid4().hex}")
     rows.write.partitionBy(*partition_by).parquet(staging)
+    if finish is not None:
+        finish(spark, staging)
     move(spark, staging, path)
 
 
+def date_in_order(spark: SparkSession, path: str) -> None:
+    """Give the files of one write rising times, by task. A stream takes files by their times."""
+    names, now = children(spark, path), time.time_ns() // 1_000_000
+    for name in names:
+        if not name.startswith("part-"):
+            date_in_order(spark, join(path, name))
+        elif len(names) > 1:
+            filesystem, file = resolve(spark, join(path, name))
+            filesystem.setTimes(file, now + int(name.split("-")[1]), -1)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet folder, or a single file, which Spark accepts only as a pattern."""
     if is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS | options).parquet(path)
 
 
 def resolve(spark: SparkSession, path: str):

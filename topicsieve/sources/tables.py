@@ -7,7 +7,8 @@ locks. An `AppendTable` can have many writers at a time, the versioned tables on
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 from posixpath import basename, join
 
@@ -90,12 +91,13 @@ class VersionedTable:
         batch: str | None,
         after: dict[int, str],
         partition_by: Sequence[str] = (),
+        finish: Callable[[SparkSession, str], None] | None = None,
     ) -> None:
         """Write the version that follows the folders in `after`, unless one of them is `batch`."""
         batch = batch or new_batch()
         if _folder_of(batch, after) is None:
             name = f"{_next_version(after):010d}-{filesystem.folder_name(batch)}"
-            filesystem.write_once(rows, join(self.path, name), partition_by)
+            filesystem.write_once(rows, join(self.path, name), partition_by, finish)
 
 
 class SnapshotTable(VersionedTable):
@@ -124,9 +126,17 @@ class DailyTable(VersionedTable):
 
     date_column: str
 
-    def replace_dates(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace the dates that occur in `rows`, all at once, and leave the others."""
-        self._add_version(_conform(rows, self.schema), batch, self._folders(), [self.date_column])
+    def replace_dates(
+        self, rows: DataFrame, dates: Iterable[date] = (), batch: str | None = None
+    ) -> None:
+        """Replace `dates`, even by nothing, and those that occur in `rows`, all at once."""
+
+        def claim(spark: SparkSession, folder: str) -> None:
+            for day in dates:
+                filesystem.make_folder(spark, join(folder, f"{self.date_column}={day}"))
+
+        rows = _conform(rows, self.schema)
+        self._add_version(rows, batch, self._folders(), [self.date_column], claim)
 
     def read(self) -> DataFrame:
         """Each date from the newest version that holds it."""
@@ -199,6 +209,33 @@ class UpsertTable(VersionedTable):
         return _conform(self.merge(reduce(DataFrame.unionByName, parts)), self.schema)
 
 
+class FoldedTable:
+    """A table that only grows and that a job reads again for every batch.
+
+    Its folders are folded as those of an `UpsertTable` are, so a read opens few of them. Folded
+    rows are sorted by `sort_by`, which lets a filter on that column skip most of the files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: str):
+        self._writer = UpsertTable(
+            spark, path, f"{schema}, batch string", merge=lambda rows: rows.orderBy(sort_by)
+        )
+        self._reader = replace(self._writer, merge=lambda rows: rows)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add `rows`, unless a batch of this name was added before."""
+        self._writer.upsert(rows.withColumn("batch", F.lit(batch)), batch, distinct_keys=True)
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        """All rows, or those of one batch. It is empty before the first append."""
+        rows = self._reader.read()
+        return (rows if batch is None else rows.where(F.col("batch") == batch)).drop("batch")
+
+    def read_existing(self) -> DataFrame:
+        """All rows, for lookups, which must not take a missing table for an empty one."""
+        return self._reader.read_existing().drop("batch")
+
+
 def _next_version(folders: dict[int, str]) -> int:
     return max(folders, default=-1) + 1
 

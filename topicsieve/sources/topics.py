@@ -6,7 +6,7 @@ from posixpath import join
 from typing import Protocol
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.sources import filesystem, schemas
@@ -34,6 +34,9 @@ class TopicSink(Protocol):
     def publish(self, records: DataFrame, topic: str, batch: str) -> None:
         """Send all records to one topic."""
 
+    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
+        """Like `publish`, with each source partition's records in the order of their offsets."""
+
     def route(self, records: DataFrame, batch: str) -> None:
         """Send each record to the topic named in its `out_topic` column."""
 
@@ -66,6 +69,10 @@ class RecordTable:
         )
         return _records_of(rows, topic)
 
+    def files(self, topic: str | None = ALL_TOPICS) -> DataFrame:
+        """Each `file` that may hold records of the topic now. None is opened."""
+        return _listing(self.spark, self.path)
+
 
 @dataclass
 class FolderTopics:
@@ -97,10 +104,24 @@ class FolderTopics:
             self.spark, folder, schema, recursiveFileLookup="true", **self.options
         )
 
+    def files(self, topic: str | None = ALL_TOPICS) -> DataFrame:
+        """Each `file` that the topic has now. None is opened."""
+        filesystem.make_folder(self.spark, self._folder(topic))
+        return _listing(self.spark, self._folder(topic))
+
     def publish(self, records: DataFrame, topic: str, batch: str) -> None:
         """Add records to one topic, unless it already has this batch."""
         filesystem.write_once(records, join(self._folder(topic), filesystem.folder_name(batch)))
 
+    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
+        """Like `publish`, so that `written_order` is the order of the records' positions.
+
+        Each file takes one unbroken range of them, so even a single partition has many writers.
+        """
+        path = join(self._folder(topic), filesystem.folder_name(batch))
+        ordered = records.orderBy(*schemas.POSITION)
+        filesystem.write_once(ordered, path, (), filesystem.date_in_order)
+
     def route(
         self,
         records: DataFrame,
@@ -112,14 +133,19 @@ class FolderTopics:
 
         The split is stored before any topic gets its share. A replay only finishes handing the
         shares out, so no record can end up in two topics even if it would now go elsewhere.
-        Within a share, the columns in `subfolders` become folders and files are sorted by `order`.
+        Within a share, the columns in `subfolders` become folders, whose files hold consecutive
+        ranges of `order`.
         """
         name = filesystem.folder_name(batch)
         outbox = join(self.root, "_outbox", name)
         address = F.concat(F.lit("to-"), F.url_encode("out_topic"))
         folders = ["address", *subfolders]
-        addressed = records.withColumn("address", address).sortWithinPartitions(*folders, *order)
-        filesystem.write_once(addressed, outbox, folders)
+        addressed = records.withColumn("address", address)
+        if order:
+            ordered = addressed.orderBy(*folders, *order)
+            filesystem.write_once(ordered, outbox, folders, filesystem.date_in_order)
+        else:
+            filesystem.write_once(addressed, outbox, folders)
         for share in filesystem.children(self.spark, outbox):
             topic = unquote_plus(unquote(share.removeprefix("address=to-")))
             filesystem.move(self.spark, join(outbox, share), join(self._folder(topic), name))
@@ -128,11 +154,29 @@ class FolderTopics:
         return self.root if topic is ALL_TOPICS else join(self.root, filesystem.folder_name(topic))
 
 
+def file_path() -> Column:
+    """The `file` that a record is read from."""
+    return F.col("_metadata.file_path").alias("file")
+
+
+def written_order() -> dict[str, Column]:
+    """What sorts the records that one job has published to a folder topic as they were written."""
+    return {
+        "batch": F.regexp_extract(file_path(), "(.*)/", 1),
+        "task": F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"),
+        "row": F.col("_metadata.row_index"),
+    }
+
+
 def with_exact_topic(archived: DataFrame) -> DataFrame:
     """Rows of `schemas.ARCHIVED_RECORDS` with one column for the topic, which is never null."""
     return archived.withColumn("topic", F.coalesce("topic", "topic_name")).drop("topic_name")
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file_path())
+
+
 def _records_of(rows: DataFrame, topic: str | None) -> DataFrame:
     if topic is not ALL_TOPICS:
         by_name = F.isnull("topic") & (F.col("topic_name") == topic)
