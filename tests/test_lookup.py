@@ -1,6 +1,7 @@
 """The existence lookups: exact, and one verdict for every message."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from topicsieve.plans.dataset import Dataset
 from topicsieve.sources import schemas
 from topicsieve.sources.stores import ROW_COLUMNS
 from topicsieve.streaming.writers import at_least_once
+from topicsieve.upkeep.cell_table import CellTable, visible_cells
 from topicsieve.workspace import materialize
 
 EXPECTED = [
@@ -110,15 +112,52 @@ def test_a_few_keys_are_pushed_into_the_scan_of_a_large_table(spark, many_keys,
     assert bag(found) == Counter([("k7", True), ("k7 ", False), (None, False)])
 
 
-def test_a_long_key_is_looked_up_without_being_collected(spark, many_keys, large_tables):
-    long_key = "x" * (lookup.POINT_LOOKUP_KEY_BYTES + 1)
+def test_a_long_key_is_pushed_along_with_the_others(spark, many_keys, large_tables):
+    long_key = "x" * 120_000
     table = many_keys.union(keys_of(spark, long_key))
     found = lookup.lookup_by_key(keys_of(spark, long_key, "k7"), table)
 
-    assert "In(message" not in physical_plan(found)
+    assert "In(message, [k7,xxx" in physical_plan(found)
     assert bag(found, "found") == {(True,): 2}
 
 
+def test_keys_with_too_many_bytes_are_not_collected(spark, many_keys, large_tables, monkeypatch):
+    monkeypatch.setattr(lookup, "POINT_LOOKUP_BYTES", 1_000)
+    found = lookup.lookup_by_key(keys_of(spark, "x" * 1_001, "k7"), many_keys)
+
+    assert "In(message" not in physical_plan(found)
+    assert bag(found, "found") == {(True,): 1, (False,): 1}
+
+
+def test_many_records_with_few_keys_are_pushed_and_not_shuffled(spark, many_keys, large_tables):
+    batch = spark.range(100_000).selectExpr("concat('k', 49975 + id % 50) AS message")
+    found = lookup.lookup_by_key(batch, many_keys)
+
+    assert "In(message, [k49975," in physical_plan(found)
+    assert "SortMergeJoin" not in physical_plan(found)
+    assert bag(found, "found") == {(True,): 50_000, (False,): 50_000}
+
+
+def test_a_store_without_files_gets_the_keys_in_bounded_requests(spark, large_tables):
+    table = spark.range(500_000).selectExpr("string(id) AS message")
+    narrowed = lookup.narrow_to(table, table.where("id % 200 = 0"), "message")
+
+    assert physical_plan(narrowed).count("INSET") == 3
+    assert narrowed.count() == 2_500
+
+
+def test_only_the_rows_asked_for_are_merged(spark, run, large_tables):
+    table, merged = CellTable(spark, run.path("lookup")), []
+    table.load(cells_of(spark, "kept", "deleted", "not asked for"))
+    delete = (b"deleted", None, None, NOON, None, True, NOON)
+    table.apply(frame(spark, schemas.CELL_CHANGES, [delete]))
+    store = replace(table.store(), resolve=lambda rows: merged.append(rows) or visible_cells(rows))
+
+    judged = store.judge(keys_of(spark, "kept", "deleted"))
+    assert bag(judged) == Counter([("kept", "MATCH"), ("deleted", "MISMATCH")])
+    assert physical_plan(*merged).count("PushedFilters: [In(row_key") == 2
+
+
 def test_a_medium_batch_filters_a_large_table_before_its_shuffle(spark, many_keys):
     batch = materialize(keys_of(spark, *(f"k{no}" for no in range(48_000, 52_000))).coalesce(1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

@@ -60,3 +60,8 @@ def test_rankings_are_cut_in_each_task_before_the_shuffle(spark, awkward_dir):
     ]
     for ranking in rankings:
         assert re.search("WindowGroupLimit .* Partial", physical_plan(ranking))
+
+
+@each("plan", [upkeep.key_lookup_as_of, upkeep.row_lookup_as_of])
+def test_lookups_in_the_past_work_on_a_stored_timeline(spark, awkward_dir, plan):
+    assert "payload" not in physical_plan(plan(spark, awkward_dir))

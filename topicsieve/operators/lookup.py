@@ -6,6 +6,7 @@ and a null message is found nowhere.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,20 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.text import encode_utf8, strict_utf8
 from topicsieve.functions.verdicts import verdict_of
-from topicsieve.operators.skew import is_small, lookup_join
+from topicsieve.operators.skew import among, estimated_bytes, is_small, lookup_join
 from topicsieve.sources.defaults import KEY_COLUMN
 from topicsieve.sources.stores import keyed_table_scan, wide_column_scan
 
-# A batch is sent to the store as a list of keys if it has at most this many rows, and no key is
-# longer than this many bytes.
-POINT_LOOKUP_ROWS = 2_000
-POINT_LOOKUP_KEY_BYTES = 4_096
+# A batch is sent to the store as a list of its distinct keys if there are at most this many, with
+# this many bytes in all. A database gets them in requests of `KEYS_PER_REQUEST`.
+POINT_LOOKUP_KEYS = 100_000
+POINT_LOOKUP_BYTES = 32 * 1024 * 1024
+KEYS_PER_REQUEST = 1_000
+
+# A point read is taken to cost as much as scanning this many bytes of the table.
+POINT_READ_BYTES = 1_024
+
+_SHORT_KEY_BYTES = 128
 
 
 def lookup_by_key(messages: DataFrame, table: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
@@ -60,22 +67,14 @@ def only_misses(messages: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def narrow_to(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """Spare a small batch the shuffle of a large table, by leaving out keys it does not ask for.
+    """Spare a batch the scan or the shuffle of a large table, by leaving out unasked keys.
 
-    A few keys become a filter, which a store answers with point reads. More keys, while they are
-    small, filter the table as it is scanned. A large batch gets the whole table. The join that
-    follows decides what is equal, so a store with looser rules cannot cause a false match.
+    Keys that are a small share of the table become filters, which a store answers with point
+    reads, however many rows ask for them. More keys, while they are small, filter the table as it
+    is scanned. A large batch gets the whole table. The join that follows decides what is equal, so
+    a store with looser rules cannot cause a false match.
     """
-    if asked.isStreaming or is_small(table):
-        return table
-    wanted = asked.select(key).where(F.isnotnull(key))
-    if_short = F.when(F.octet_length(key) <= POINT_LOOKUP_KEY_BYTES, F.col(key))
-    head = [row[0] for row in wanted.select(if_short).take(POINT_LOOKUP_ROWS + 1)]
-    if len(head) <= POINT_LOOKUP_ROWS and None not in head:
-        return table.where(F.col(key).isin(head))
-    if is_small(wanted):
-        return table.join(wanted.distinct(), key, "left_semi")
-    return table
+    return _narrowed(table, asked, key)[0]
 
 
 class Store(Protocol):
@@ -103,23 +102,33 @@ class KeyedStore:
 
 @dataclass
 class WideColumnStore:
-    """A table of cells under byte row keys. `load` opens it; see `wide_column_scan`."""
+    """A table of cells under byte row keys. `load` opens it; see `wide_column_scan`.
+
+    A table whose cells must first be worked out from what it stores gives that step as `resolve`.
+    It is then done only for the rows that a lookup asks for.
+    """
 
     load: Callable[[], DataFrame]
     columns: Mapping[str, str] | None = None
+    resolve: Callable[[DataFrame], DataFrame] | None = None
 
-    def cells(self) -> DataFrame:
-        """The cells that the table holds now."""
-        return wide_column_scan(self.load(), self.columns)
+    def cells(self, messages: DataFrame | None = None) -> DataFrame:
+        """The cells that the table holds now: all, or at least those that `messages` ask for."""
+        stored = self.load()
+        if self.resolve is not None:
+            if messages is not None:
+                stored = narrow_to(stored, _with_row_key(messages), "row_key")
+            stored = self.resolve(stored)
+        return wide_column_scan(stored, self.columns)
 
     def judge(self, messages: DataFrame) -> DataFrame:
         """Add `verdict`: whether the message is the key of a row with any cell."""
-        return label_verdict(lookup_by_row_key(messages, self.cells()))
+        return label_verdict(lookup_by_row_key(messages, self.cells(messages)))
 
     def fetch(self, messages: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add `verdict` and what `summarize` makes of the cells: one row for every `row_key`."""
         asked = _with_row_key(messages)
-        rows = summarize(narrow_to(self.cells(), asked, "row_key"))
+        rows = summarize(narrow_to(self.cells(messages), asked, "row_key"))
         fetched = lookup_join(asked, rows.withColumn("found", F.lit(True)), ["row_key"])
         return label_verdict(fetched.drop("row_key"))
 
@@ -128,8 +137,45 @@ def _with_row_key(messages: DataFrame) -> DataFrame:
     return messages.withColumn("row_key", encode_utf8("message"))
 
 
+def _narrowed(table: DataFrame, asked: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """`narrow_to`, and whether the keys were few enough to be listed."""
+    if asked.isStreaming or is_small(table):
+        return table, False
+    wanted = asked.select(key).where(F.isnotnull(key))
+    if _are_few(wanted, table):
+        # Files would be scanned once for each filter, and can take one of any length.
+        at_once = None if table.inputFiles() else KEYS_PER_REQUEST
+        filters = among(F.col(key), wanted.distinct(), at_once)
+        return reduce(DataFrame.union, map(table.where, filters)), True
+    return table.join(wanted.distinct(), key, "left_semi") if is_small(wanted) else table, False
+
+
+def _are_few(wanted: DataFrame, table: DataFrame) -> bool:
+    """Whether the distinct keys fit a list and are cheaper to fetch than the whole table.
+
+    One pass without a shuffle estimates that. Long keys are weighed apart from the others.
+    """
+    key = wanted[0]
+    size = F.octet_length(key)
+    is_long = size > _SHORT_KEY_BYTES
+    long_bytes = F.least(
+        F.sum(F.when(is_long, size)), F.approx_count_distinct(F.when(is_long, key)) * F.max(size)
+    )
+    count, long_bytes = wanted.agg(F.approx_count_distinct(key), F.zeroifnull(long_bytes)).first()
+    worthwhile = max(KEYS_PER_REQUEST, estimated_bytes(table) // POINT_READ_BYTES)
+    fits = count * _SHORT_KEY_BYTES + long_bytes <= POINT_LOOKUP_BYTES
+    return fits and count <= min(worthwhile, POINT_LOOKUP_KEYS)
+
+
 def _mark_found(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """A left join to the distinct keys. Spark's existence join could not split a hot key."""
-    known = narrow_to(keys, rows, key).distinct().withColumn("found", F.lit(True))
-    marked = lookup_join(rows, known, [key])
+    """A left join to the distinct keys. Spark's existence join could not split a hot key.
+
+    The keys that a list has fetched are no more than the list, and so are broadcast.
+    """
+    keys, is_listed = _narrowed(keys, rows, key)
+    known = keys.distinct().withColumn("found", F.lit(True))
+    if is_listed:
+        marked = rows.join(F.broadcast(known), key, "left")
+    else:
+        marked = lookup_join(rows, known, [key])
     return marked.select(*rows.columns, F.isnotnull("found").alias("found"))

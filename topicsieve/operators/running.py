@@ -11,6 +11,9 @@ from topicsieve.operators import skew
 # Sampled sort keys travel as JSON, which by default would cut times to milliseconds.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A longer sort key is not collected, and no range starts at it.
+MAX_CUT_BYTES = 1024
+
 
 def running(
     rows: DataFrame,
@@ -75,13 +78,14 @@ def _cut_hot_groups(
     group_hash = F.xxhash64(_group_key(groups)).alias("_group_hash")
     sort_keys = rows.select(group_hash, *order)
     as_json = F.to_json(F.struct(*sort_keys.columns), _EXACT_JSON)
-    sample = skew.sorted_sample(sort_keys, "_group_hash", as_json)
+    if_short = F.when(F.octet_length(as_json) <= MAX_CUT_BYTES, as_json)
+    sample = skew.sorted_sample(sort_keys, "_group_hash", if_short)
 
     slices = skew.slice_count(rows)
     hot = skew.overfull((group for group, _ in sample), slices)
     if not hot:
         return None
-    cuts = [key for group, key in sample if group in hot][:: max(1, len(sample) // slices)]
+    cuts = [key for group, key in sample if key and group in hot][:: max(1, len(sample) // slices)]
     key_type = sort_keys.schema.toNullable()
     sort_key = F.when(group_hash.isin(*hot), F.struct(group_hash, *order).cast(key_type))
 

@@ -43,6 +43,19 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def among(column: Column, values: DataFrame, at_once: int | None = None) -> list[Column]:
+    """Filters that Spark can push into a scan: that `column` is among `at_once` of the `values`.
+
+    `values` has one column and is collected, so the caller must know that it is small. They go
+    from the result into the plan within the JVM; from Python, each would take a call of its own.
+    """
+    listed = values.agg(F.sort_array(F.collect_set(values.columns[0])))._jdf.first().getList(0)
+    count = listed.size()
+    step = at_once or max(1, count)
+    chunks = (listed.subList(at, min(at + step, count)) for at in range(0, max(1, count), step))
+    return [Column(column._jc.isInCollection(chunk)) for chunk in chunks]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session spreads a shuffle of `rows` over."""
     settings = rows.sparkSession.conf

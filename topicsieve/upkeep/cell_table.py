@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.operators.lookup import WideColumnStore
-from topicsieve.operators.skew import lookup_join
+from topicsieve.operators.skew import lookup_join, materialize_if_large
 from topicsieve.sources.schemas import CELL, CELLS
 from topicsieve.sources.tables import SnapshotTable, UpsertTable
 from topicsieve.streaming.consumer import Consumer
@@ -52,15 +52,17 @@ def visible_cells(merged: DataFrame) -> DataFrame:
     """The newest version of each cell in merged `CELL_STATES`, unless a delete hides it.
 
     Deletes are joined once per scope, on equal keys, so a row with many cells and many deletes
-    never has them all compared with each other.
+    never has them all compared with each other. A large input is computed only once.
     """
+    merged = materialize_if_large(merged)
+    wide_deletes = materialize_if_large(merged.where(~_names_a_cell()))
     versions = merged.where(_outlives_delete()).drop("deleted_at")
     cells = versions
     for scope in WIDE_SCOPES:
         on = ["row_key", *scope]
         in_scope = F.isnotnull("col_family") == ("col_family" in scope)
         in_scope &= F.isnotnull("qualifier") == ("qualifier" in scope)
-        deletes = merged.where(in_scope).select(*on, "deleted_at")
+        deletes = wide_deletes.where(in_scope).select(*on, "deleted_at")
         cells = lookup_join(cells, deletes, on, traffic=versions)
         cells = cells.where(_outlives_delete()).drop("deleted_at")
     return cells.select(*versions.columns)
@@ -99,7 +101,7 @@ class CellTable(UpsertTable):
 
     def store(self, version: int | None = None) -> WideColumnStore:
         """The visible cells for lookups: at `version`, or whatever is newest at each lookup."""
-        return WideColumnStore(lambda: visible_cells(self.read_existing(version)))
+        return WideColumnStore(lambda: self.read_existing(version), resolve=visible_cells)
 
 
 def start_cell_upserts(

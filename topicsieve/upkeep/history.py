@@ -53,7 +53,7 @@ def key_verdicts_as_of(messages: DataFrame, keys: DataFrame, changes: DataFrame)
     timeline = asked.unionByName(_key_timeline(keys, changes), allowMissingColumns=True)
     state = F.when(F.isnotnull("is_present"), F.struct("at", "is_present"))
     return (
-        running(timeline, ["message"], _TIMELINE, maxima={"state": state})
+        running(materialize_if_large(timeline), ["message"], _TIMELINE, maxima={"state": state})
         .where(F.isnull("is_present"))
         .select(
             *POSITION,
@@ -79,7 +79,7 @@ def row_verdicts_as_of(messages: DataFrame, cells: DataFrame, changes: DataFrame
     asked = messages.select(
         *POSITION, encode_utf8("message").alias("row_key"), F.col("appended_at").alias("at")
     )
-    timeline = asked.unionByName(materialize_if_large(steps), allowMissingColumns=True)
+    timeline = materialize_if_large(asked.unionByName(steps, allowMissingColumns=True))
     return (
         running(timeline, ["row_key"], _TIMELINE, sums={"visible": F.col("step")})
         .where(F.isnull("step"))
