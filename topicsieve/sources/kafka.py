@@ -1,5 +1,7 @@
 """Kafka topics, through Spark's Kafka connector, which must be on the class path."""
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -7,10 +9,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsieve.sources.schemas import PARTITION, POSITION
 from topicsieve.sources.topics import ALL_TOPICS
 
-# A write is done once the partition's leader has it. Idempotent producers would need acks=all.
-PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.enable.idempotence": "false"}
+# A write is done once the partition's leader has it. Idempotent producers would need acks=all, so
+# it is the single request under way that keeps a retry from overtaking.
+PRODUCER_OPTIONS = {
+    "kafka.acks": "1",
+    "kafka.enable.idempotence": "false",
+    "kafka.max.in.flight.requests.per.connection": "1",
+}
+
+# A backlog is worked off in batches of this many records.
+STREAM_OPTIONS = {"maxOffsetsPerTrigger": "10000000"}
+
+_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 
 @dataclass
@@ -18,12 +31,14 @@ class KafkaTopics:
     """The topics of a Kafka cluster, usable as both source and sink.
 
     Writes are at least once: a replayed batch is sent again. Stable keys let readers drop the
-    copies. `options` go to the connector and win over the defaults.
+    copies. `options` go to the connector and win over the defaults. With `keep_partitions`, a
+    record goes to the partition with the number of the one it came from, not to that of its key.
     """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    keep_partitions: bool = False
 
     def read(self, topic: str | None = ALL_TOPICS) -> DataFrame:
         """What the topic holds now."""
@@ -44,22 +59,58 @@ class KafkaTopics:
             startingOffsetsByTimestampStrategy="latest",
         )
 
+    def stream_from(self, topic: str | None, offsets: Mapping[tuple[str, int], int]) -> DataFrame:
+        """The topic as a stream, from the nearest offsets that it has, or else the first.
+
+        The connector wants an existing offset for every partition, so the broker is asked first.
+        """
+        starts = defaultdict(dict)
+        for (name, partition), (first, end) in self.offset_ranges(topic).items():
+            starts[name][partition] = min(max(first, offsets.get((name, partition), first)), end)
+        return self._stream(topic, startingOffsets=json.dumps(starts))
+
+    def offset_ranges(self, topic: str | None) -> dict[tuple[str, int], tuple[int, int]]:
+        """The first offset and the end of each partition, by topic and number."""
+        kafka, properties = self.spark._jvm.org.apache.kafka, self.spark._jvm.java.util.Properties()
+        settings = {"kafka.key.deserializer": _BYTES, "kafka.value.deserializer": _BYTES}
+        for name, value in (self._subscription(topic) | settings).items():
+            if name.startswith("kafka."):
+                properties.put(name.removeprefix("kafka."), value)
+        client = kafka.clients.consumer.KafkaConsumer(properties)
+        try:
+            partitions = [
+                kafka.common.TopicPartition(name, partition.partition())
+                for name, own in client.listTopics().items()
+                if name == topic or topic is ALL_TOPICS and not name.startswith("__")
+                for partition in own
+            ]
+            firsts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+            return {(one.topic(), one.partition()): (firsts[one], ends[one]) for one in partitions}
+        finally:
+            client.close()
+
     def publish(self, records: DataFrame, topic: str, batch: str) -> None:
         """Send the key and payload of all records to one topic."""
         self.route(records.withColumn("out_topic", F.lit(topic)), batch)
 
+    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
+        """Like `publish`, with each source partition's records in the order of their offsets.
+
+        Only a single producer can keep an order, so one task sends each partition's share of the
+        batch. Kafka sources bound their batches; give a file source `maxBytesPerTrigger`.
+        """
+        self.publish(records.repartition(*PARTITION).sortWithinPartitions(*POSITION), topic, batch)
+
     def route(self, records: DataFrame, batch: str) -> None:
         """Send the key and payload of each record to the topic in its `out_topic` column."""
         options = {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
-        outgoing = records.select(
-            F.col("out_topic").alias("topic"),
-            F.col("record_key").alias("key"),
-            F.col("payload").alias("value"),
-        )
-        outgoing.write.format("kafka").options(**options).mode("append").save()
+        columns = ["out_topic AS topic", "record_key AS key", "payload AS value"]
+        if self.keep_partitions:
+            columns.append("int(partition_id) AS partition")
+        records.selectExpr(*columns).write.format("kafka").options(**options).mode("append").save()
 
     def _stream(self, topic: str | None, **start: str) -> DataFrame:
-        options = {**start, **self._subscription(topic)}
+        options = {**STREAM_OPTIONS, **start, **self._subscription(topic)}
         return _as_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def _subscription(self, topic: str | None) -> dict[str, str]:

@@ -4,14 +4,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from posixpath import join
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.operators.skew import broadcast_if_small
+from topicsieve.operators.skew import BOOKKEEPING_BYTES, among, broadcast_if_small, estimated_bytes
 from topicsieve.sources import filesystem
 from topicsieve.sources.kafka import KafkaTopics
 from topicsieve.sources.schemas import PARTITION
-from topicsieve.sources.topics import FolderTopics, TopicSource, topic_scan
+from topicsieve.sources.topics import FolderTopics, RecordTable, TopicSource, file_path, topic_scan
 
 START_OFFSETS = "topic string, partition_id bigint, next_offset bigint"
 
@@ -59,53 +59,70 @@ def start_at_latest(
 def stream_from(start: Start, source: TopicSource, topic: str | None, checkpoint: str) -> DataFrame:
     """Stream a topic from `start`, which counts only the first time that `checkpoint` is used.
 
-    File streams cannot seek, so what they are to skip is stored in the checkpoint. Working it out
-    again on a restart would lose whatever arrived in between. Kafka finds and stores its latest
-    offsets itself.
+    What is to be skipped is stored in the checkpoint. Working it out again on a restart would lose
+    whatever arrived in between. Kafka seeks to its start, and finds and stores its latest offsets
+    itself. A file stream cannot seek, but does not open files that hold only backlog.
     """
     if isinstance(source, KafkaTopics) and isinstance(start, Latest):
         return _without_backlog(source.stream_latest(topic, start.at), checkpoint)
-    records = topic_scan(source, topic)
     if not filesystem.children(source.spark, checkpoint):
         _store_backlog(start, source, topic, checkpoint)
+    if isinstance(source, KafkaTopics) and isinstance(start, FromOffsets):
+        listed = start.offsets.select(*PARTITION, "next_offset").collect()
+        records = source.stream_from(topic, {row[:2]: row.next_offset for row in listed})
+    else:
+        records = topic_scan(source, topic)
     return _without_backlog(records, checkpoint)
 
 
 def _store_backlog(start: Start, source: TopicSource, topic: str | None, checkpoint: str) -> None:
-    """Store what lies before `start`, as offsets or as files.
+    """Store what lies before `start`, as offsets, as files or as both.
 
     A folder topic's records keep the positions that they came with. A slow job can therefore
     still add low offsets to a topic that it shares, and only the files tell what is new.
     """
     match start:
-        case Latest(None) if isinstance(source, FolderTopics):
-            files = source.read(topic).select(_file_path()).distinct()
-            filesystem.write_once(files, join(checkpoint, _OLD_FILES))
+        case Latest(None) if isinstance(source, FolderTopics | RecordTable):
+            filesystem.write_once(source.files(topic), join(checkpoint, _OLD_FILES))
         case Latest(at):
-            filesystem.write_once(end_offsets(source.read(topic), at), join(checkpoint, _OFFSETS))
+            _store_offsets(end_offsets(source.read(topic), at), source, topic, checkpoint)
         case FromOffsets(offsets):
-            first_offsets = offsets.select(*PARTITION, "next_offset")
-            filesystem.write_once(first_offsets, join(checkpoint, _OFFSETS))
+            _store_offsets(offsets.select(*PARTITION, "next_offset"), source, topic, checkpoint)
 
 
-def _without_backlog(records: DataFrame, checkpoint: str) -> DataFrame:
-    spark = records.sparkSession
+def _store_offsets(
+    offsets: DataFrame, source: TopicSource, topic: str | None, checkpoint: str
+) -> None:
+    """Store the first offsets and, by reading positions alone, the files that lie below them."""
+    filesystem.write_once(offsets, join(checkpoint, _OFFSETS))
+    if isinstance(source, KafkaTopics) or len((records := source.read(topic)).inputFiles()) < 2:
+        return
+    highest = F.max("record_offset").alias("record_offset")
+    last = records.select("*", file_path()).groupBy("file", *PARTITION).agg(highest)
+    placed = last.join(_stored(source.spark, checkpoint, _OFFSETS), PARTITION, "left")
+    files = placed.groupBy("file").agg(F.bool_and(~_is_due()).alias("is_old"))
+    filesystem.write_once(files.where("is_old").select("file"), join(checkpoint, _OLD_FILES))
 
-    def stored(name: str, schema: str) -> DataFrame:
-        return broadcast_if_small(spark.read.schema(schema).parquet(join(checkpoint, name)))
 
+def _without_backlog(records: DataFrame, checkpoint: str) -> DataFrame:
+    spark, columns = records.sparkSession, records.columns
     present = filesystem.children(spark, checkpoint)
     if _OLD_FILES in present:
-        located = records.select("*", _file_path())
-        return located.join(stored(_OLD_FILES, "file string"), "file", "left_anti").drop("file")
+        located, old = records.select("*", file_path()), _stored(spark, checkpoint, _OLD_FILES)
+        if estimated_bytes(old) <= BOOKKEEPING_BYTES:
+            records = located.where(~among(F.col("file"), old)[0])
+        else:
+            records = located.join(old, "file", "left_anti")
     if _OFFSETS in present:
-        return (
-            records.join(stored(_OFFSETS, START_OFFSETS), PARTITION, "left")
-            .where(F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset")))
-            .select(*records.columns)
-        )
-    return records
+        offsets = broadcast_if_small(_stored(spark, checkpoint, _OFFSETS))
+        records = records.join(offsets, PARTITION, "left").where(_is_due())
+    return records.select(*columns)
+
+
+def _stored(spark: SparkSession, checkpoint: str, name: str) -> DataFrame:
+    schema = START_OFFSETS if name == _OFFSETS else "file string"
+    return spark.read.schema(schema).parquet(join(checkpoint, name))
 
 
-def _file_path() -> Column:
-    return F.col("_metadata.file_path").alias("file")
+def _is_due() -> Column:
+    return F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset"))
