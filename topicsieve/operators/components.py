@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.skew import lookup_join
-from topicsieve.workspace import materialize
+from topicsieve.workspace import materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("peer")).select(
         F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer")
     )
-    downward = materialize(downward.distinct())
-    while not _only_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)).distinct())
-    leaves = downward.select("node", F.col("peer").alias("component"))
-    centres = leaves.select(F.col("component").alias("node"), "component").distinct()
-    return leaves.unionByName(centres)
+    with scratch(edges.sparkSession) as keep:
+        downward = materialize(downward.distinct())
+        while not _only_stars(downward):
+            downward = materialize(_small_star(_large_star(downward)).distinct())
+        leaves = downward.select("node", F.col("peer").alias("component"))
+        centres = leaves.select(F.col("component").alias("node"), "component").distinct()
+        return keep(leaves.unionByName(centres))
 
 
 def _lowest_peers(downward: DataFrame) -> DataFrame:

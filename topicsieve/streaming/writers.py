@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicsieve.operators.lookup import Store
 from topicsieve.sources.tables import AppendTable
 from topicsieve.sources.topics import TopicSink
+from topicsieve.workspace import scratch
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -21,14 +22,16 @@ def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Call `handle(rows, batch)` for every micro-batch.
 
     The name joins the batch's number to the stream's ID, which lives in the checkpoint. It
-    therefore differs between jobs, and also for a job that starts over from batch 0.
+    therefore differs between jobs, and also for a job that starts over from batch 0. What the
+    handler materializes is removed when it returns.
     """
 
     def named(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("cannot tell the stream's ID; PYSPARK_PIN_THREAD must stay on")
-        handle(rows, f"{number:010d}-{stream_id}")
+        with scratch(rows.sparkSession):
+            handle(rows, f"{number:010d}-{stream_id}")
 
     return stream.writeStream.foreachBatch(named)
 
