@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import FaultyDisk, large_table_plans
+from tests.support import FaultyDisk, large_table_plans, settings
+from topicsieve.operators import lookup
 from topicsieve.plans.dataset import Run
 from topicsieve.session import build_session
 from topicsieve.sources import filesystem
@@ -16,14 +17,14 @@ from topicsieve.sources import filesystem
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """The session's time zone is far from UTC, by an odd amount, to expose reliance on it."""
-    settings = {
+    values = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("topicsieve-tests", settings)
+    session = build_session("topicsieve-tests", values)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -32,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def traffic_dir() -> str:
     """Two weeks of ordinary traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -76,6 +79,17 @@ def either_size(request) -> None:
         request.getfixturevalue("large_tables")
 
 
+@pytest.fixture(params=["broadcast", "point reads", "shuffle"])
+def every_join(request, spark, monkeypatch) -> Iterator[None]:
+    """Runs a test with each way of looking up, and with small shuffles left in many tasks."""
+    if request.param != "broadcast":
+        request.getfixturevalue("large_tables")
+    if request.param == "shuffle":
+        monkeypatch.setattr(lookup, "POINT_LOOKUP_KEYS", 0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def run(spark) -> Iterator[Run]:
     """A new working space. Streams that the test leaves running are stopped."""

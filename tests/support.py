@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicsieve import KeyedStore, WideColumnStore, start_key_lookup, start_row_lookup
 from topicsieve.operators import skew
 from topicsieve.plans.dataset import Run, published_text
 from topicsieve.sources import schemas
@@ -23,6 +24,8 @@ from topicsieve.sources.topics import FolderTopics
 NOON = datetime(2025, 9, 1, 12, tzinfo=UTC)
 UUID_V4 = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
 
+LOOKUPS = [start_key_lookup, start_row_lookup]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -114,6 +117,20 @@ class Producer:
         self.run.topics.publish(records, topic, new_batch())
 
 
+def send_hits_and_misses(
+    run: Run, start: Callable
+) -> tuple[list[bytes], KeyedStore | WideColumnStore]:
+    """Send 200 messages to each of two partitions. Gives their verdicts and the lookup's store."""
+    messages, producer = [f"message {no}" for no in range(200)], Producer(run)
+    for part, partition in itertools.product([messages[:50], messages[50:]], [0, 1]):
+        producer.send(*part, partition=partition)
+    if start is start_key_lookup:
+        store = KeyedStore(lambda: keys_of(run.spark, *messages[::2]))
+    else:
+        store = WideColumnStore(lambda: cells_of(run.spark, *messages[::2]))
+    return [b"MATCH", b"MISMATCH"] * 100, store
+
+
 def received(topics: FolderTopics, topic: str = "output") -> list[tuple[str | None, str | None]]:
     """The keys and values in a topic, in the order of the messages that caused them."""
     records = topics.read(topic).orderBy("record_offset").select(*published_text())

@@ -1,26 +1,47 @@
 """The relay and the two lookups as running streams: start, stop, restart and outage."""
 
+import os
 import re
+import time
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import UUID_V4, Producer, cells_of, frame, keys_of, received, values_in
+from tests.support import (
+    LOOKUPS,
+    UUID_V4,
+    Producer,
+    cells_of,
+    each,
+    frame,
+    keys_of,
+    received,
+    send_hits_and_misses,
+    values_in,
+)
 from topicsieve import (
     Consumer,
     Earliest,
     FromOffsets,
     KeyedStore,
+    Latest,
+    RecordTable,
     WideColumnStore,
     parquet_table,
     start_key_lookup,
     start_relay,
     start_row_lookup,
 )
+from topicsieve.jobs.ordered import start_ordered_key_lookup
 from topicsieve.sources import filesystem
 from topicsieve.streaming.start import START_OFFSETS
 from topicsieve.streaming.together import run_together
+from topicsieve.streaming.writers import each_batch
+from topicsieve.workspace import materialize
 
 # Five messages, of which the lookup tables hold all but the third.
 MESSAGES = ["test data 1", "test data 2", "test data 3", "test data 4", "test data 5"]
@@ -52,6 +73,10 @@ def keyed_store(run, *keys):
     return KeyedStore(parquet_table(run.spark, run.folder).read)
 
 
+def files_of(run, topic):
+    return sorted(Path(urlparse(run.topics.root).path, topic).rglob("*.parquet"))
+
+
 def test_relay_copies_only_what_comes_after_its_start(run, producer, follower):
     producer.send("test-message-ignore")
     job = start_relay(run.topics, run.topics, replace(follower, job_name="nightly relay"))
@@ -86,6 +111,72 @@ def test_row_lookup_publishes_verdicts_under_their_messages(spark, run, producer
     assert received(run.topics) == list(zip(MESSAGES, VERDICTS, strict=True))
 
 
+@each("start", LOOKUPS)
+def test_verdicts_are_written_in_the_order_of_their_messages(run, start, every_join):
+    expected, store = send_hits_and_misses(run, start)
+    start(run.topics, run.topics, store, run.consumer("job", "input"), "output").awaitTermination()
+
+    files = files_of(run, "output")
+    assert len(files) > 2 and files == sorted(files[::-1], key=os.path.getmtime)
+    written = [value for file in files for value in pq.read_table(file)["payload"].to_pylist()]
+    assert written == expected * 2
+
+
+def test_each_file_of_a_numbered_partition_holds_one_unbroken_range(run, every_join):
+    _, store = send_hits_and_misses(run, start_key_lookup)
+    consumer = run.consumer("job", "input")
+    start_ordered_key_lookup(run.topics, run.topics, store, consumer).awaitTermination()
+
+    tables = [pq.ParquetFile(file).read() for file in files_of(run, "input_verdicts")]
+    offsets = [offset for table in tables for offset in table["record_offset"].to_pylist()]
+    assert len(tables) > 2 and offsets == [*range(200)] * 2
+
+
+def test_a_file_that_is_dated_far_back_is_relayed(run, producer, consumer):
+    consumer = replace(consumer, start=Earliest())
+    for message in ("first", "late", "third"):
+        before = files_of(run, "input")
+        producer.send(message)
+        if message == "late":
+            [file] = set(files_of(run, "input")) - set(before)
+            os.utime(file, (0, time.time() - 8 * 24 * 3600))
+        relay_once(run, consumer)
+
+    assert values_in(run.topics) == ["first", "late", "third"]
+
+
+@pytest.mark.parametrize("by_offsets", [False, True])
+def test_files_of_backlog_are_not_read(spark, run, producer, consumer, by_offsets):
+    producer.send("old")
+    producer.send("older")
+    offsets = frame(spark, START_OFFSETS, [("input", 0, 2)])
+    consumer = replace(consumer, start=FromOffsets(offsets) if by_offsets else Latest())
+    consumer.records(run.topics)
+    for file in files_of(run, "input"):
+        file.write_text("corrupted for the test, so that reading it would fail")
+    producer.send("new")
+    producer.send("new partition", partition=1)
+    relay_once(run, consumer)
+
+    assert values_in(run.topics) == ["new", "new partition"]
+
+
+def test_a_first_start_on_a_table_reads_no_record(spark, run, consumer, awkward_dir):
+    source = RecordTable(spark, f"{awkward_dir}/topic_records.parquet")
+    job = start_relay(source, run.topics, consumer)
+    job.awaitTermination()
+    assert sum(batch.numInputRows for batch in job.recentProgress) == 0
+
+
+def test_the_stages_of_a_batch_are_released(run, producer):
+    producer.send("a")
+    consumer, files = run.consumer("job"), []
+    stream = consumer.records(run.topics)
+    writer = each_batch(stream, lambda rows, _: files.extend(materialize(rows).inputFiles()))
+    consumer.launch(writer).awaitTermination()
+    assert files and not any(filesystem.exists(run.spark, file) for file in files)
+
+
 def test_equal_messages_get_different_keys_in_every_batch(run, producer, follower):
     job = start_relay(run.topics, run.topics, follower)
     for _ in range(3):

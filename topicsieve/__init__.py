@@ -8,6 +8,7 @@ from topicsieve.sources.stores import cassandra_table, hbase_table, jdbc_table,
 from topicsieve.sources.topics import ALL_TOPICS, FolderTopics, RecordTable
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.start import Earliest, FromOffsets, Latest
+from topicsieve.streaming.trace import Trace
 
 __all__ = [
     "ALL_TOPICS",
@@ -19,6 +20,7 @@ __all__ = [
     "KeyedStore",
     "Latest",
     "RecordTable",
+    "Trace",
     "WideColumnStore",
     "cassandra_table",
     "hbase_table",

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from functools import partial
+from posixpath import join
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from topicsieve.jobs.lookups import start_key_lookup, start_row_lookup
 from topicsieve.jobs.relay import start_relay
 from topicsieve.operators.lookup import KeyedStore, WideColumnStore
 from topicsieve.sources.defaults import TOPIC_IN, TOPIC_OUT
+from topicsieve.sources.filesystem import folder_name
 from topicsieve.sources.topics import ALL_TOPICS, FolderTopics, TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.start import Latest
 from topicsieve.streaming.together import run_together
+from topicsieve.streaming.trace import Trace
 
 RELAY = "relay"
 KEY_LOOKUP = "key_lookup"
@@ -53,11 +56,13 @@ def run_jobs(
     wide: WideColumnStore,
     positions: str,
     interval: str | None = None,
+    traces: str | None = None,
 ) -> None:
     """Run every valid job of `configs` side by side, each with its own read position.
 
     A job first starts at its `started_at`. Invalid jobs are logged and left out. With an
-    `interval` the jobs keep running; without one they catch up and stop.
+    `interval` the jobs keep running; without one they catch up and stop. With the folder `traces`,
+    each job that is configured as `traced` keeps a trace in it, under its consumer ID.
     """
     run_id = uuid.uuid4().hex[:8]
 
@@ -65,11 +70,14 @@ def run_jobs(
         first_start = Latest(instant_at(job.started_micros))
         name = f"{job.consumer_id} ({run_id})"
         consumer = Consumer(job.consumer_id, positions, job.topic_in, first_start, name, interval)
+        trace = None
+        if traces and job.traced:
+            trace = Trace(source.spark, join(traces, folder_name(job.consumer_id)))
         if job.job_kind == KEY_LOOKUP:
-            return start_key_lookup(source, sink, keyed, consumer, job.topic_out)
+            return start_key_lookup(source, sink, keyed, consumer, job.topic_out, trace=trace)
         if job.job_kind == ROW_LOOKUP:
-            return start_row_lookup(source, sink, wide, consumer, job.topic_out)
-        return start_relay(source, sink, consumer, job.topic_out)
+            return start_row_lookup(source, sink, wide, consumer, job.topic_out, trace=trace)
+        return start_relay(source, sink, consumer, job.topic_out, trace=trace)
 
     accepted = {}
     checked = check_jobs(configs).withColumn("started_micros", F.unix_micros("started_at"))

@@ -17,6 +17,7 @@ from topicsieve.operators.records import (
 from topicsieve.sources.defaults import ID_FAMILY, ID_QUALIFIER
 from topicsieve.sources.topics import TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
+from topicsieve.streaming.trace import Trace, traced
 from topicsieve.streaming.writers import each_batch, live_lookup
 
 
@@ -31,12 +32,22 @@ def row_verdict_records(judged: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 
 def start_key_lookup(
-    source: TopicSource, sink: TopicSink, store: KeyedStore, consumer: Consumer, topic_out: str
+    source: TopicSource,
+    sink: TopicSink,
+    store: KeyedStore,
+    consumer: Consumer,
+    topic_out: str,
+    trace: Trace | None = None,
 ) -> StreamingQuery:
-    """Publish for each message whether the keyed table holds it when it is processed."""
+    """Publish for each message whether the keyed table holds it when it is processed.
+
+    The verdicts of a partition come in the order of its messages, whatever the size of the table.
+    That order is all by which a reader can pair them.
+    """
 
     def publish(judged: DataFrame, batch: str) -> None:
-        sink.publish(consumer.sign(key_verdict_records(judged)), topic_out, batch)
+        records = to_topic_records(traced(assign_uuid_key(judged), batch, trace), value="verdict")
+        sink.publish_in_order(consumer.sign(records), topic_out, batch)
 
     return consumer.launch(live_lookup(consumer.messages(source), store, publish))
 
@@ -48,17 +59,21 @@ def start_row_lookup(
     consumer: Consumer,
     topic_out: str,
     keep_input_key: bool = False,
+    trace: Trace | None = None,
 ) -> StreamingQuery:
     """Publish for each message whether the wide-column table has its row when it is processed.
 
-    With `keep_input_key`, a folder topic also gets the key that each message came under, as
-    `input_key`, which ties a verdict to the output of the job before.
+    The verdicts of a partition come in the order of its messages. With `keep_input_key`, a folder
+    topic also gets the key that each message came under, as `input_key`, which ties a verdict to
+    the output of the job before.
     """
     keep = {"input_key": F.col("record_key")} if keep_input_key else {}
     messages = decode_messages(consumer.records(source).withColumns(keep))
 
     def publish(judged: DataFrame, batch: str) -> None:
-        sink.publish(consumer.sign(row_verdict_records(judged, list(keep))), topic_out, batch)
+        keyed = traced(key_by_message(judged), batch, trace)
+        records = to_topic_records(keyed, value="verdict", keep=list(keep))
+        sink.publish_in_order(consumer.sign(records), topic_out, batch)
 
     return consumer.launch(live_lookup(messages, store, publish))
 
@@ -101,7 +116,7 @@ def start_routing(
     def route(messages: DataFrame, batch: str) -> None:
         found_in = F.when(F.col("in_keys"), "keys").when(F.col("in_cells"), "cells")
         out_topic = F.when(F.isnull(found_in), topic_unmatched).otherwise(topic_matched)
-        addressed = lookup_in_both(messages, keyed.keys(), wide.cells()).withColumns(
+        addressed = lookup_in_both(messages, keyed.keys(), wide.cells(messages)).withColumns(
             {"found_in": found_in, "out_topic": out_topic}
         )
         records = to_topic_records(assign_uuid_key(addressed), keep=["found_in", "out_topic"])

@@ -1,5 +1,6 @@
 """Jobs that pass messages on without looking them up."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.operators.records import assign_uuid_key, rebalance, to_topic_records
@@ -8,7 +9,8 @@ from topicsieve.sources.schemas import POSITION, POSITION_FIELDS
 from topicsieve.sources.tables import AppendTable
 from topicsieve.sources.topics import TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
-from topicsieve.streaming.writers import at_least_once, topic_sink
+from topicsieve.streaming.trace import Trace, traced
+from topicsieve.streaming.writers import at_least_once, each_batch
 
 TASK_SHARES = f"{POSITION_FIELDS}, message string, task_no int"
 
@@ -19,14 +21,19 @@ def start_relay(
     consumer: Consumer,
     topic_out: str = TOPIC_OUT,
     stable_keys: bool = False,
+    trace: Trace | None = None,
 ) -> StreamingQuery:
     """Copy each message of the consumer's topic to `topic_out` under a key of its own.
 
     Keys are random UUIDs. With `stable_keys` they follow from the record's position, so readers
     can drop the copies that a replay sends to a broker. The job needs no shuffle.
     """
-    records = to_topic_records(assign_uuid_key(consumer.messages(source), stable_keys))
-    return consumer.launch(topic_sink(consumer.sign(records), sink, topic_out))
+
+    def publish(keyed: DataFrame, batch: str) -> None:
+        sink.publish(consumer.sign(to_topic_records(traced(keyed, batch, trace))), topic_out, batch)
+
+    keyed = assign_uuid_key(consumer.messages(source), stable_keys)
+    return consumer.launch(each_batch(keyed, publish))
 
 
 def start_rebalance(
