@@ -11,18 +11,20 @@ from topicsieve.operators.skew import lookup_join
 from topicsieve.workspace import materialize
 
 FEATURE_SLOTS = 1 << 10
-ITERATIONS_PER_SPLIT = 3
 
 
-def cluster_by_format(misses: DataFrame, clusters: int = 16, seed: int = 1) -> DataFrame:
+def cluster_by_format(
+    misses: DataFrame, clusters: int = 16, seed: int = 1, iterations: int = 20
+) -> DataFrame:
     """Add each message's `format`, its `cluster_no`, and that cluster's size and usual format.
 
     Messages of one format always share a cluster, so only the distinct formats are clustered,
     weighted by their messages. A cluster gathers a producer's format and its damaged variants.
+    Each split of a cluster is refined `iterations` times.
     """
     formatted = materialize(misses.withColumn("format", text_format("message")))
     formats = materialize(formatted.groupBy("format").agg(F.count("*").alias("messages")))
-    assigned = _assign_clusters(formats, clusters, seed)
+    assigned = _assign_clusters(formats, clusters, seed, iterations)
     one_per_cluster = assigned.groupBy("cluster_no").agg(
         F.sum("messages").alias("cluster_size"),
         F.max(F.struct("messages", "format"))["format"].alias("cluster_format"),
@@ -33,7 +35,7 @@ def cluster_by_format(misses: DataFrame, clusters: int = 16, seed: int = 1) -> D
     )
 
 
-def _assign_clusters(formats: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign_clusters(formats: DataFrame, clusters: int, seed: int, iterations: int) -> DataFrame:
     """Add `cluster_no`. Padding and case say nothing about the producer and are ignored.
 
     Plain k-means picks its first centres without the weights and spends clusters on rare
@@ -48,7 +50,7 @@ def _assign_clusters(formats: DataFrame, clusters: int, seed: int) -> DataFrame:
     splitting = BisectingKMeans(
         k=clusters,
         seed=seed,
-        maxIter=ITERATIONS_PER_SPLIT,
+        maxIter=iterations,
         weightCol="messages",
         predictionCol="cluster_no",
     )

@@ -21,19 +21,22 @@ SHARED_WEEKDAY_WEIGHT = 2
 # topics are smoothed more, busier ones less.
 SMOOTHING_RECORDS = 2_000
 
-# Weekly growth is measured as if this many more records had come in both weeks, and is taken to
-# be at most this factor, up or down.
+# Weekly growth is measured as if this many more records had come in both weeks.
 STEADY_RECORDS = 1_000
-MAX_WEEKLY_GROWTH = 1.5
 
 
 def forecast_traffic(
-    records: DataFrame, learn_from: datetime, learn_days: int, forecast_days: int
+    records: DataFrame,
+    learn_from: datetime,
+    learn_days: int,
+    forecast_days: int,
+    max_weekly_growth: float = 1.5,
 ) -> DataFrame:
     """`predicted_count` and `actual_count` per topic for the hours after the learning days.
 
     `learn_from` is a full hour. Only records of the learning days affect the prediction, and
-    only topics that have any are forecast.
+    only topics that have any are forecast. Traffic is taken to grow or shrink by at most the
+    factor `max_weekly_growth`, so that one odd week is not carried forward.
     """
     first_hour = period_no(F.lit(learn_from), HOUR)
     end = learn_from + (learn_days + forecast_days) * DAY
@@ -53,7 +56,8 @@ def forecast_traffic(
         .withColumn("hour_no", 24 * F.col("day_no") + F.col("hour_of_day"))
     )
     weeks_ahead = (F.col("day_no") - F.col("middle_day")) / 7
-    volume = F.col("volume") * F.pow(_weekly_growth(history, learn_days), weeks_ahead)
+    growth = _weekly_growth(history, learn_days, max_weekly_growth)
+    volume = F.col("volume") * F.pow(growth, weeks_ahead)
     return predicted.join(counts, ["topic", "hour_no"], "left").select(
         "topic",
         period_start(first_hour + F.col("hour_no"), HOUR).alias("hour_start"),
@@ -66,7 +70,7 @@ def _weekday() -> Column:
     return F.pmod("day_no", F.lit(7))
 
 
-def _weekly_growth(history: DataFrame, learn_days: int) -> Column:
+def _weekly_growth(history: DataFrame, learn_days: int, limit: float) -> Column:
     """How all topics together grew, from the days that they also have a week later."""
     day_no = F.floor(F.col("hour_no") / 24)
     aged = history.withColumn("age", day_no - F.min(day_no).over(Window.partitionBy("topic")))
@@ -74,8 +78,8 @@ def _weekly_growth(history: DataFrame, learn_days: int) -> Column:
         F.sum(F.when(is_counted, F.col("records")).otherwise(0)) + STEADY_RECORDS
         for is_counted in (F.col("age") >= 7, day_no < learn_days - 7)
     )
-    growth = F.least(later / earlier, F.lit(MAX_WEEKLY_GROWTH))
-    return aged.agg(F.greatest(growth, F.lit(1 / MAX_WEEKLY_GROWTH))).scalar()
+    growth = F.least(later / earlier, F.lit(limit))
+    return aged.agg(F.greatest(growth, F.lit(1 / limit))).scalar()
 
 
 def _weekday_volumes(history: DataFrame, learn_days: int) -> DataFrame:
