@@ -5,32 +5,39 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same, bag, dicts, sql_result
 from tests.support import (
+    NOON,
+    UUID_V4,
     Producer,
     cells_of,
     each,
+    frame,
     keys_of,
     large_table_plans,
     physical_plan,
     pieces,
+    received,
     selected_cases,
     side_by_side,
     values_in,
 )
-from topicsieve import ALL_TOPICS, FolderTopics, KeyedStore, RecordTable, WideColumnStore
+from topicsieve import ALL_TOPICS, FolderTopics, KeyedStore, RecordTable, Trace, WideColumnStore
 from topicsieve.functions.text import decode_utf8
 from topicsieve.functions.verdicts import verdict_counts
 from topicsieve.jobs import archive, ordered, quarantine, registration, retries, tracing
 from topicsieve.jobs import verdict_tables as verdicts
-from topicsieve.jobs.lookups import start_routing
+from topicsieve.jobs.lookups import start_key_lookup, start_routing
+from topicsieve.jobs.redelivery import redeliver
 from topicsieve.jobs.relay import start_relay
 from topicsieve.misses import bursts, overtaking
 from topicsieve.monitoring import deliveries, traffic, verdict_rates
 from topicsieve.operators.records import decode_messages
 from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
-from topicsieve.plans.dataset import Dataset, Run, published_text
+from topicsieve.plans.dataset import Dataset, Run, as_hex, published_text
 from topicsieve.sources import filesystem, schemas
 from topicsieve.sources.schemas import POSITION
 from topicsieve.sources.tables import drop_repeats, new_batch
@@ -129,7 +136,9 @@ def rehearse_cell_upserts(run, job):
     ends = (job.log("cell_changes"), table, broken, job.consumer)
     job.play(lambda: cell_table.start_cell_upserts(*ends), writes=2, tables=["cell_changes"])
 
-    assert_same(bag(table.store().cells()), bag(cell_table.apply_cell_changes(cells, changes)))
+    row_key, value = as_hex("row_key", "row_key_hex"), as_hex("cell_value", "value_hex")
+    shown = table.store().cells().select(row_key, "col_family", "qualifier", "written_at", value)
+    job.expect(shown, upkeep.MERGED_CELLS_SQL)
     assert_same(bag(broken.read()), bag(cell_table.broken_puts(changes).distinct()))
 
 
@@ -141,18 +150,20 @@ def rehearse_delivery_collapse(run, job):
 
 
 def rehearse_retry_filter(run, job):
-    seen = run.append_table("seen", retries.SEEN_SENDS)
+    state = retries.RetryFilter(run.spark, run.path("retries"), run.topics)
+    ties_backwards = ["appended_at", F.desc("partition_id"), F.desc("record_offset")]
     job.play(
-        lambda: retries.start_retry_filter(job.source, run.topics, seen, job.consumer),
-        APPEND_ORDER,
-        writes=2,
+        lambda: retries.start_retry_filter(job.source, state, job.consumer),
+        ties_backwards,
+        writes=3,
     )
+    state.flush()
     kept = decode_messages(run.topics.read("output"))
     job.expect(kept.select(*POSITION, "created_at", "message"), relays.FIRST_SENDS_SQL)
 
 
 def rehearse_registration(run, job):
-    registry = run.append_table("lookup", registration.REGISTRY)
+    registry = registration.open_registry(run.spark, run.path("lookup"))
     registration.seed_registry(registry, job.data.table("lookup_keys"))
     ends = (job.source, run.topics, registry, job.consumer)
     job.play(lambda: registration.start_registration(*ends, "v"), APPEND_ORDER, writes=2)
@@ -211,6 +222,18 @@ def rehearse_tracing(run, job):
     assert bag(counts.read().groupBy().sum()) == bag(trail.read().agg(*verdict_counts()))
 
 
+def rehearse_traced_key_lookup(run, job):
+    trace = Trace(run.spark, run.path("trace"))
+    ends = (job.source, run.topics, job.data.keyed_store, job.consumer)
+    job.play(lambda: start_key_lookup(*ends, "v", trace), writes=3)
+
+    trail, published = trace.trail.read(), run.topics.read("v").select(*published_text())
+    job.expect(trail.select(*POSITION, "message", "verdict"), steps.LABELLED_VERDICTS_SQL)
+    assert_same(bag(published), bag(trail, "key", "verdict"))
+    totals = trace.counts.read().groupBy().sum("seen", "matches", "mismatches")
+    assert bag(totals) == bag(trail.agg(*verdict_counts()))
+
+
 def rehearse_quarantine(run, job):
     table = run.append_table("quarantine", quarantine.QUARANTINE)
     job.play(
@@ -263,6 +286,7 @@ REHEARSALS = [
     rehearse_ordered_verdicts,
     rehearse_verdicts_partitioned_by_message,
     rehearse_tracing,
+    rehearse_traced_key_lookup,
     rehearse_quarantine,
     rehearse_hot_message_counts,
     rehearse_archive,
@@ -315,3 +339,47 @@ def test_routing_keeps_its_split_if_the_table_changes_before_the_replay(spark, r
 
     assert values_in(run.topics, "matched") == ["a"]
     assert values_in(run.topics, "unmatched") == ["b"]
+
+
+def test_a_cut_between_tied_copies_keeps_the_lower_position(spark, run):
+    state = retries.RetryFilter(spark, run.path("retries"), run.topics)
+    for partition, offset in ((1, 5), (0, 9)):
+        copy = ("input", partition, offset, None, b"sent twice", NOON, NOON)
+        state.relay(frame(spark, schemas.RECORDS, [copy]), new_batch())
+    assert values_in(run.topics) == []
+
+    for _ in range(2):
+        state.flush()
+    assert bag(run.topics.read("output"), "partition_id", "record_offset") == {(0, 9): 1}
+
+
+def test_a_missing_registry_fails_the_batch(spark, run):
+    Producer(run).send("a")
+    ends = (run.topics, run.topics, registration.open_registry(spark, run.path("missing")))
+    with pytest.raises(StreamingQueryException, match="has no version"):
+        registration.start_registration(*ends, run.consumer("job"), "output").awaitTermination()
+    assert values_in(run.topics) == []
+
+
+def test_redelivery_publishes_once_and_nothing_during_an_outage(spark, run):
+    Producer(run).send("done", "failed", "lost")
+    kinds = ["relay", "key_lookup", "row_lookup", "misspelt"]
+    jobs = [(kind, kind, "input", kind, NOON, True) for kind in kinds]
+    log = [(kind, "input", 0, no, NOON, at) for kind in kinds for no, at in enumerate([NOON, None])]
+    configs, log = frame(spark, schemas.JOB_CONFIGS, jobs), frame(spark, schemas.DELIVERIES, log)
+    repairs = run.append_table("repairs", schemas.DELIVERIES)
+    keyed = KeyedStore(lambda: spark.read.parquet(run.path("keys")))
+    wide = WideColumnStore(lambda: cells_of(spark, "lost"))
+    arguments = (configs, run.topics.read("input"), log, run.topics, keyed, wide, repairs)
+    with pytest.raises(AnalysisException):
+        redeliver(*arguments)
+    assert filesystem.children(spark, run.topics.root) == ["input"]
+
+    keys_of(spark, "failed").write.parquet(run.path("keys"))
+    for _ in range(2):
+        redeliver(*arguments)
+    relayed, by_key, by_row, invalid = (received(run.topics, kind) for kind in kinds)
+    keys, values = zip(*relayed, *by_key, strict=True)
+    assert values == ("failed", "lost", "MATCH", "MISMATCH")
+    assert len({key for key in keys if re.fullmatch(UUID_V4, key)}) == 4
+    assert (by_row, invalid) == ([("failed", "MISMATCH"), ("lost", "MATCH")], [])

@@ -34,6 +34,7 @@ DEFINITIONS = {
     lookups.key_lookup_new_messages: lookups.NEW_KEY_VERDICTS_SQL,
     lookups.row_lookup_new_messages: lookups.NEW_ROW_VERDICTS_SQL,
     lookups.run_configured_jobs: lookups.JOB_TOTALS_SQL,
+    lookups.redeliver_unfinished_records: lookups.REDELIVERED_SQL,
     lookups.relay_then_lookup: lookups.ROW_VERDICTS_SQL,
     lookups.publish_verdicts_in_order: lookups.ORDERED_VERDICTS_SQL,
     lookups.trace_row_lookups: lookups.LOOKUP_TRAIL_SQL,
@@ -77,6 +78,9 @@ RANDOM_KEYS = {
     lookups.relay_then_lookup: "relay_key",
 }
 
+# Only some of these keys are random. They are checked with the job that makes them.
+PARTLY_RANDOM_KEYS = {lookups.redeliver_unfinished_records: ["out_key"]}
+
 # These take another way when their tables are large: salted joins or windows cut into ranges.
 SIZE_DEPENDENT = [
     lookups.publish_verdicts_in_order,
@@ -99,7 +103,8 @@ SIZE_DEPENDENT = [
 def check(spark, plan, data_dir):
     result = plan(spark, data_dir)
     random_columns = [RANDOM_KEYS[plan]] if plan in RANDOM_KEYS else []
-    assert_matches_sql(result, DEFINITIONS[plan], data_dir, random_columns)
+    open_columns = PARTLY_RANDOM_KEYS.get(plan, random_columns)
+    assert_matches_sql(result, DEFINITIONS[plan], data_dir, open_columns)
     for column in random_columns:
         keys = result.toArrow()[column].to_pylist()
         assert len(set(keys)) == len(keys)

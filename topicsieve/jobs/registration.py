@@ -1,13 +1,13 @@
 """A key lookup that adds each unknown message to its table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.jobs.lookups import key_verdict_records
 from topicsieve.operators.lookup import label_verdict, narrow_to
 from topicsieve.sources.schemas import POSITION, POSITION_FIELDS
-from topicsieve.sources.tables import AppendTable
+from topicsieve.sources.tables import FoldedTable
 from topicsieve.sources.topics import TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.writers import each_batch
@@ -16,7 +16,12 @@ from topicsieve.streaming.writers import each_batch
 REGISTRY = f"message string, {POSITION_FIELDS}"
 
 
-def seed_registry(registry: AppendTable, keys: DataFrame) -> None:
+def open_registry(spark: SparkSession, path: str) -> FoldedTable:
+    """The `REGISTRY` at `path`. A new one needs `seed_registry`, if only with no keys."""
+    return FoldedTable(spark, path, REGISTRY, sort_by="message")
+
+
+def seed_registry(registry: FoldedTable, keys: DataFrame) -> None:
     """Fill a `REGISTRY` with its initial keys. Only the first call has any effect."""
     registry.append(keys.withColumns(dict.fromkeys(POSITION, F.lit(None))), "initial-keys")
 
@@ -24,7 +29,7 @@ def seed_registry(registry: AppendTable, keys: DataFrame) -> None:
 def start_registration(
     source: TopicSource,
     sink: TopicSink,
-    registry: AppendTable,
+    registry: FoldedTable,
     consumer: Consumer,
     topic_out: str,
 ) -> StreamingQuery:
@@ -32,11 +37,12 @@ def start_registration(
 
     Batches must come in order of appending. A batch's new keys are stored first, and its
     verdicts follow from the stored keys, so a replay publishes what the first attempt would
-    have. Folder topics also get `registered`, which marks the record that added its message.
+    have. Folder topics also get `registered`, which marks the record that added its message. A
+    missing registry fails the batch.
     """
 
     def register(messages: DataFrame, batch: str) -> None:
-        known = narrow_to(registry.read().select("message"), messages, "message")
+        known = narrow_to(registry.read_existing().select("message"), messages, "message")
         first_records = (
             messages.where(F.isnotnull("message"))
             .groupBy("message")

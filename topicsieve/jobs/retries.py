@@ -1,17 +1,20 @@
 """Relaying each send once, although producers send again when an acknowledgement is lost."""
 
-from pyspark.sql import Column, DataFrame
+from posixpath import join
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.functions.times import HOUR, period_no
 from topicsieve.operators.lookup import narrow_to
 from topicsieve.sources.defaults import TOPIC_OUT
-from topicsieve.sources.schemas import RECORD_COLUMNS
-from topicsieve.sources.tables import AppendTable
+from topicsieve.sources.schemas import RECORD_COLUMNS, RECORDS
+from topicsieve.sources.tables import FoldedTable, SnapshotTable, no_rows
 from topicsieve.sources.topics import TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.writers import each_batch
+from topicsieve.workspace import materialize, scratch
 
 SEEN_SENDS = "send_id binary, sent_hour bigint"
 
@@ -31,33 +34,53 @@ def first_copies(records: DataFrame) -> DataFrame:
     return sends.select(*_SEND, "first.*").select(*RECORD_COLUMNS)
 
 
-def start_retry_filter(
-    source: TopicSource,
-    sink: TopicSink,
-    seen: AppendTable,
-    consumer: Consumer,
-    topic_out: str = TOPIC_OUT,
-) -> StreamingQuery:
-    """Publish the first record of each send, unchanged. Batches must come in order of appending.
+class RetryFilter:
+    """Publishes the first record of each send, unchanged. Batches must come in order of appending.
 
-    Copies may be any time apart, so no watermark could let go of a send. `seen`, a table of
-    `SEEN_SENDS`, keeps a digest of each, and a batch reads only the hours of sending that it has.
-    It is written after the output: if the job fails in between, the replay still takes the
-    batch's sends as new.
+    Copies may be any time apart, so no watermark could let go of a send. `seen` keeps a digest of
+    each, and a batch reads only the hours of sending that it has.
+
+    The next batch may bring an earlier copy with the same `appended_at`, and a published record
+    cannot be taken back. The records of the latest instant therefore wait in `pending` until a
+    later one is seen or `flush` is called.
     """
-    sent_hour = period_no("created_at", HOUR).alias("sent_hour")
 
-    def publish(records: DataFrame, batch: str) -> None:
-        earlier = narrow_to(seen.read(), records.select(sent_hour).distinct(), "sent_hour")
+    def __init__(self, spark: SparkSession, path: str, sink: TopicSink, topic_out: str = TOPIC_OUT):
+        self.spark, self.sink, self.topic_out = spark, sink, topic_out
+        self.seen = FoldedTable(spark, join(path, "seen"), SEEN_SENDS, sort_by="sent_hour")
+        self.pending = SnapshotTable(spark, join(path, "pending"), RECORDS)
+
+    def relay(self, records: DataFrame, batch: str, is_last: bool = False) -> None:
+        """Take in a batch. The state is written after the output, so a failure loses nothing."""
+        if self.pending.version() is not None:
+            records = records.unionByName(self.pending.read())
+        sent_hour = period_no("created_at", HOUR).alias("sent_hour")
+        earlier = narrow_to(self.seen.read(), records.select(sent_hour), "sent_hour")
         firsts = first_copies(records).select("*", _send_id(), sent_hour)
-        kept = firsts.join(earlier, "send_id", "left_anti").persist()
-        try:
-            sink.publish(kept.select(*RECORD_COLUMNS), topic_out, batch)
-            seen.append(kept.where(F.isnotnull("created_at")), batch)
-        finally:
-            kept.unpersist()
-
-    return consumer.launch(each_batch(consumer.records(source), publish))
+        is_latest = F.col("appended_at") == records.agg(F.max("appended_at")).scalar()
+        waits = F.isnotnull("created_at") & is_latest & F.lit(not is_last)
+        new = materialize(firsts.join(earlier, "send_id", "left_anti").withColumn("waits", waits))
+
+        ready = new.where(~F.col("waits"))
+        self.sink.publish(ready.select(*RECORD_COLUMNS), self.topic_out, batch)
+        self.seen.append(ready.where(F.isnotnull("created_at")), batch)
+        self.pending.replace(new.where("waits"), batch)
+
+    def flush(self) -> None:
+        """Publish the waiting records, once the input is complete and the job has stopped.
+
+        If this fails, call it again before the job is restarted.
+        """
+        if (version := self.pending.version()) is not None:
+            with scratch(self.spark):
+                self.relay(no_rows(self.spark, RECORDS), f"{self.pending.path} {version}", True)
+
+
+def start_retry_filter(
+    source: TopicSource, retries: RetryFilter, consumer: Consumer
+) -> StreamingQuery:
+    """Pass the consumer's records through a `RetryFilter`."""
+    return consumer.launch(each_batch(consumer.records(source), retries.relay))
 
 
 def _own_position() -> Column:

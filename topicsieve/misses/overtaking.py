@@ -11,10 +11,11 @@ from topicsieve.functions.times import HOUR, micros, micros_between
 from topicsieve.operators.lookup import KeyedStore, narrow_to, only_misses
 from topicsieve.operators.skew import is_small, lookup_join
 from topicsieve.sources.schemas import POSITION, POSITION_FIELDS
-from topicsieve.sources.tables import AppendTable, UpsertTable
+from topicsieve.sources.tables import FoldedTable, UpsertTable
 from topicsieve.sources.topics import TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.writers import each_batch
+from topicsieve.workspace import materialize
 
 _MISS = [*POSITION, "message", "appended_at"]
 _MISS_FIELDS = f"{POSITION_FIELDS}, message string, appended_at timestamp"
@@ -30,7 +31,7 @@ class OvertakingMisses:
 
     def __init__(self, spark: SparkSession, path: str, max_wait: timedelta = HOUR):
         self.max_wait = max_wait
-        self.waiting = AppendTable(spark, join(path, "waiting"), _MISS_FIELDS)
+        self.waiting = FoldedTable(spark, join(path, "waiting"), _MISS_FIELDS, "appended_at")
         self.first_inserts = UpsertTable(
             spark,
             join(path, "first_inserts"),
@@ -47,19 +48,19 @@ class OvertakingMisses:
     def add(self, misses: DataFrame, inserts: DataFrame, batch: str) -> None:
         """Take in a batch: its misses meet all inserts, and its inserts all earlier misses."""
         earlier_misses = self._waiting_for(inserts)
-        self.waiting.append(misses, batch)
         self.first_inserts.upsert(inserts, batch)
-
         first_inserts = self.first_inserts.read()
+
+        # A key's first insert can only move earlier, so a miss that came after it need not wait.
+        met = lookup_join(misses, narrow_to(first_inserts, misses, "message"), ["message"])
+        found = materialize(met.where(F.isnull("inserted_at") | (_wait() > 0)))
+        self.waiting.append(found, batch)
+
         new_firsts = first_inserts.join(inserts.distinct(), first_inserts.columns, "left_semi")
-        new_misses = self.waiting.read(batch)
-        found = lookup_join(
-            new_misses, narrow_to(first_inserts, new_misses, "message"), ["message"], "inner"
-        )
         revised = lookup_join(earlier_misses, new_firsts, ["message"], "inner")
 
         # A revision with no wait left is stored too, as that is what takes a result back.
-        updates = found.where(_wait() > 0).unionByName(revised)
+        updates = found.unionByName(revised)
         self.resolved.upsert(updates.where(_wait() <= micros(self.max_wait)), batch)
 
     def read(self) -> DataFrame:
@@ -93,7 +94,7 @@ def start_overtaking_search(
     def add(rows: DataFrame, batch: str) -> None:
         messages = rows.where(F.isnull("inserted_at")).select(*_MISS)
         new_inserts = rows.where(F.isnotnull("inserted_at")).select(*inserts.columns)
-        state.add(only_misses(messages, store.keys()), new_inserts, batch)
+        state.add(materialize(only_misses(messages, store.keys())), new_inserts, batch)
 
     return consumer.launch(each_batch(both, add))
 

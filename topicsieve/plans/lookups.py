@@ -1,16 +1,19 @@
 """Plans that look messages up and publish or store the verdicts."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.functions.text import decode_utf8
 from topicsieve.jobs import configured, lookups, ordered, registration, tracing, verdict_tables
 from topicsieve.jobs.fixture import write_fixture
+from topicsieve.jobs.redelivery import redeliver
 from topicsieve.jobs.relay import start_relay
 from topicsieve.plans import sql_terms as sql
 from topicsieve.plans.dataset import FIRST_START, Dataset, Run, published_text
 from topicsieve.sources.defaults import TOPIC_IN, TOPIC_OUT
-from topicsieve.sources.schemas import POSITION
+from topicsieve.sources.schemas import DELIVERIES, POSITION
 from topicsieve.sources.tables import DailyTable
 from topicsieve.sources.topics import ALL_TOPICS
 from topicsieve.streaming.start import Latest
@@ -22,10 +25,12 @@ SELECT partition_id, record_offset, key_verdict AS out_value FROM messages m
 WHERE topic = 'input' AND {sql.above_end(sql.instant(FIRST_START))}"""
 
 
-def key_lookup_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge what reaches the input topic after `FIRST_START` by the keyed table."""
+def key_lookup_new_messages(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = FIRST_START
+) -> DataFrame:
+    """Judge what reaches the input topic after `first_start` by the keyed table."""
     data, run = Dataset(spark, data_dir), Run(spark, "key-lookup")
-    consumer = run.consumer("key-lookup", TOPIC_IN, Latest(FIRST_START))
+    consumer = run.consumer("key-lookup", TOPIC_IN, Latest(first_start))
     lookups.start_key_lookup(
         data.topics, run.topics, data.keyed_store, consumer, TOPIC_OUT
     ).awaitTermination()
@@ -38,10 +43,12 @@ SELECT partition_id, record_offset, message AS out_key, row_verdict AS out_value
 WHERE topic = 'input' AND {sql.above_end(sql.instant(FIRST_START))}"""
 
 
-def row_lookup_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge what reaches the input topic after `FIRST_START` by the wide-column table."""
+def row_lookup_new_messages(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = FIRST_START
+) -> DataFrame:
+    """Judge what reaches the input topic after `first_start` by the wide-column table."""
     data, run = Dataset(spark, data_dir), Run(spark, "row-lookup")
-    consumer = run.consumer("row-lookup", TOPIC_IN, Latest(FIRST_START))
+    consumer = run.consumer("row-lookup", TOPIC_IN, Latest(first_start))
     lookups.start_row_lookup(
         data.topics, run.topics, data.wide_store, consumer, TOPIC_OUT
     ).awaitTermination()
@@ -75,6 +82,30 @@ def run_configured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured.job_report(configs, run.topics)
 
 
+# `out_key`, which is random except for the row lookup, is left out.
+REDELIVERED_SQL = f"""
+WITH {sql.DUE_MESSAGES}
+SELECT consumer_id, topic, partition_id, record_offset, coalesce(topic_out, 'output') AS topic_out,
+    CASE job_kind WHEN 'relay' THEN message WHEN 'key_lookup' THEN key_verdict ELSE row_verdict END
+        AS out_value
+FROM due JOIN job_configs j USING (consumer_id)
+    ANTI JOIN (SELECT * FROM delivery_log WHERE acked_at IS NOT NULL)
+    USING (consumer_id, topic, partition_id, record_offset)
+WHERE job_kind = 'relay' OR job_kind IN ('key_lookup', 'row_lookup')
+    AND j.topic_in IS NOT NULL AND j.topic_out IS NOT NULL"""
+
+
+def redeliver_unfinished_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what the traced jobs never acknowledged, and return it from their output topics."""
+    data, run = Dataset(spark, data_dir), Run(spark, "redeliver")
+    tables = map(data.table, ["job_configs", "topic_records", "delivery_log"])
+    repairs = run.append_table("repairs", DELIVERIES)
+    redeliver(*tables, run.topics, data.keyed_store, data.wide_store, repairs)
+    return run.topics.read(ALL_TOPICS, extra="consumer_id string, out_topic string").select(
+        "consumer_id", *POSITION, F.col("out_topic").alias("topic_out"), *published_text()
+    )
+
+
 # The random `relay_key` is left out.
 ROW_VERDICTS_SQL = f"""
 WITH {sql.MESSAGES}
@@ -206,7 +237,7 @@ FROM marked"""
 def register_unknown_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all topics by a copy of the keyed table that learns every message it is asked for."""
     data, run = Dataset(spark, data_dir), Run(spark, "register")
-    registry = run.append_table("lookup", registration.REGISTRY)
+    registry = registration.open_registry(spark, run.path("lookup"))
     registration.seed_registry(registry, data.table("lookup_keys"))
     registration.start_registration(
         data.topics, run.topics, registry, run.consumer("register"), TOPIC_OUT

@@ -1,5 +1,7 @@
 """Plans that report on traffic, verdict rates, read positions and deliveries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions.times import HOUR
@@ -132,11 +134,17 @@ SELECT consumer_id, topic, partition_id, checked_at, next_offset, committed_at,
 FROM stored LEFT JOIN ends USING (topic, partition_id, checked_at)"""
 
 
-def consumer_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag_by_hour(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period_start: datetime = PERIOD_START,
+    period_end: datetime = PERIOD_END,
+) -> DataFrame:
     """How far each stored position trails its partition at the end of every hour of the period."""
     data = Dataset(spark, data_dir)
     commits, records = data.table("offset_commits"), data.table("topic_records")
-    return offsets.hourly_lag(commits, records, PERIOD_START + HOUR, PERIOD_END)
+    return offsets.hourly_lag(commits, records, period_start + HOUR, period_end)
 
 
 REWINDS_SQL = """
@@ -206,7 +214,14 @@ def approx_hot_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.hot_messages(sketches, share=0.0045)
 
 
-def forecast_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each topic's rhythm from the period's first 11 days and forecast its last three."""
+def forecast_topic_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period_start: datetime = PERIOD_START,
+    period_end: datetime = PERIOD_END,
+) -> DataFrame:
+    """Learn each topic's rhythm from the period without its last three days, and forecast those."""
     records = Dataset(spark, data_dir).table("topic_records")
-    return forecast_traffic(records, PERIOD_START, learn_days=11, forecast_days=3)
+    learn_days = (period_end - period_start).days - 3
+    return forecast_traffic(records, period_start, learn_days, forecast_days=3)

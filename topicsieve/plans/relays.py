@@ -10,7 +10,7 @@ from topicsieve.jobs.archive import read_archive, start_archive
 from topicsieve.jobs.ordered import publish_texts
 from topicsieve.jobs.quarantine import QUARANTINE, start_quarantine
 from topicsieve.jobs.relay import TASK_SHARES, start_rebalance, start_relay
-from topicsieve.jobs.retries import SEEN_SENDS, start_retry_filter
+from topicsieve.jobs.retries import RetryFilter, start_retry_filter
 from topicsieve.jobs.takeover import IMPORTED_OFFSETS, take_over
 from topicsieve.operators.records import decode_messages
 from topicsieve.operators.skew import broadcast_if_small
@@ -29,10 +29,12 @@ SELECT partition_id, record_offset, message AS out_value FROM messages m
 WHERE topic = 'input' AND {sql.above_end(sql.instant(FIRST_START))}"""
 
 
-def relay_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay what reaches the input topic after `FIRST_START`, each message under a random key."""
+def relay_new_messages(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = FIRST_START
+) -> DataFrame:
+    """Relay what reaches the input topic after `first_start`, each message under a random key."""
     run = Run(spark, "relay")
-    consumer = run.consumer("relay", TOPIC_IN, Latest(FIRST_START))
+    consumer = run.consumer("relay", TOPIC_IN, Latest(first_start))
     start_relay(Dataset(spark, data_dir).topics, run.topics, consumer).awaitTermination()
     return run.topics.read(TOPIC_OUT).select("partition_id", "record_offset", *published_text())
 
@@ -86,15 +88,17 @@ LEFT JOIN stored USING (consumer_id, topic, partition_id)
 WHERE coalesce(record_offset >= next_offset, is_new)"""
 
 
-def resume_from_stored_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over all consumers at `TAKEOVER`, and list what each then reads.
+def resume_from_stored_offsets(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = TAKEOVER
+) -> DataFrame:
+    """Take over all consumers at `first_start`, and list what each then reads.
 
     `from_commit` says whether the partition had a stored offset or began at its end.
     """
     data, run = Dataset(spark, data_dir), Run(spark, "takeover")
     imported = run.snapshot_table("imported", IMPORTED_OFFSETS)
     commits = data.table("offset_commits")
-    take_over(commits, data.topics, run.topics, imported, run.positions, TAKEOVER)
+    take_over(commits, data.topics, run.topics, imported, run.positions, first_start)
     return (
         run.topics.read(TOPIC_OUT, extra="consumer_id string")
         .join(broadcast_if_small(imported.read()), ["consumer_id", *PARTITION], "left")
@@ -153,6 +157,7 @@ QUALIFY created_at IS NULL OR row_number() OVER (
 def drop_producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay all topics without the copies that producers sent again."""
     source, run = Dataset(spark, data_dir).topics, Run(spark, "retries")
-    seen = run.append_table("seen", SEEN_SENDS)
-    start_retry_filter(source, run.topics, seen, run.consumer("retries")).awaitTermination()
+    retries = RetryFilter(spark, run.path("retries"), run.topics)
+    start_retry_filter(source, retries, run.consumer("retries")).awaitTermination()
+    retries.flush()
     return decode_messages(run.topics.read(TOPIC_OUT)).select(*POSITION, "created_at", "message")

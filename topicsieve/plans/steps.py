@@ -1,10 +1,11 @@
 """The single steps of the jobs, each run alone, to see what it does to the data."""
 
-from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from topicsieve.jobs.tracing import BATCH_COUNTS
 from topicsieve.jobs.verdict_tables import VERDICTS
 from topicsieve.operators.lookup import (
     WideColumnStore,
@@ -50,12 +51,14 @@ SELECT topic, partition_id, record_offset FROM topic_records m
 WHERE {sql.above_end(sql.instant(FIRST_START))}"""
 
 
-def records_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions, in all topics, that a stream gets if it skips the backlog at `FIRST_START`."""
+def records_after_start(
+    spark: SparkSession, data_dir: str, *, first_start: datetime = FIRST_START
+) -> DataFrame:
+    """The positions, in all topics, that a stream gets if it skips the backlog at `first_start`."""
     run = Run(spark, "start")
     consumer, received = run.consumer("start"), run.append_table("received", POSITION_FIELDS)
     source = Dataset(spark, data_dir).topics
-    records = start_at_latest(source, ALL_TOPICS, consumer.checkpoint, FIRST_START)
+    records = start_at_latest(source, ALL_TOPICS, consumer.checkpoint, first_start)
     consumer.launch(at_least_once(records.select(*POSITION), received)).awaitTermination()
     return received.read()
 
@@ -238,18 +241,20 @@ FROM messages"""
 
 
 def observed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the key lookup: the counts observed in its batches, with nothing published."""
-    data, consumer = Dataset(spark, data_dir), Run(spark, "dry-run").consumer("dry-run")
-    totals = Counter(seen=0, matches=0, mismatches=0)
+    """A dry run of the key lookup: the counts stored for its batches, with nothing published."""
+    data, run = Dataset(spark, data_dir), Run(spark, "dry-run")
+    consumer, stored = run.consumer("dry-run"), run.append_table("counts", BATCH_COUNTS)
 
     def observe(judged: DataFrame, batch: str) -> None:
         counts = Observation()
         trace_messages(judged, counts).write.format("noop").mode("append").save()
-        totals.update(counts.get)
+        row = {name: F.lit(value) for name, value in {"batch": batch, **counts.get}.items()}
+        stored.append(spark.range(1, numPartitions=1).withColumns(row), batch)
 
     writer = live_lookup(consumer.messages(data.topics), data.keyed_store, observe)
     consumer.launch(writer).awaitTermination()
-    return spark.range(1).select(*(F.lit(n).cast("bigint").alias(k) for k, n in totals.items()))
+    counts = stored.read().drop("batch")
+    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
 
 
 def _with_hex_bytes(records: DataFrame) -> DataFrame:
