@@ -3,7 +3,8 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.support import NOON, Producer, cells_of, frame, keys_of, values_in
+from tests.support import NOON, Producer, cells_of, frame, keys_of, received, values_in
+from topicsieve import Trace
 from topicsieve.cli import main
 from topicsieve.plans.monitoring import MISSING_OFFSETS_SQL
 from topicsieve.sources import filesystem, schemas
@@ -40,6 +41,34 @@ def test_a_job_skips_the_backlog_and_resumes(run, places, command, expected):
     assert values_in(run.topics) == expected
 
 
+@pytest.mark.parametrize("command", ["relay", "key-lookup", "row-lookup"])
+def test_every_job_can_keep_a_trace(spark, run, places, command):
+    Producer(run).send("a", "b", "b", None)
+    options = ["--consumer-id", "job", "--from-beginning", "--trace", run.path("traces")]
+    main([command, *options, *places["topics"], *places[command]])
+
+    trace = Trace(spark, run.path("traces/job"))
+    trail = trace.trail.read().orderBy("record_offset").collect()
+    assert [row.message for row in trail] == ["a", "b", "b", None]
+    assert [(row.key, row.verdict or row.message) for row in trail] == received(run.topics)
+    assert trace.counts.read().select("seen", "keys").collect() == [(4, 2)]
+
+
+def test_a_job_does_not_start_without_a_lasting_folder(spark, run, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
+    root = run.topics.root
+    with pytest.raises(SystemExit, match="--positions"):
+        main(["relay", "--consumer-id", "job", "--source", root, "--sink", root, "--once"])
+
+
+def test_a_plan_takes_its_dates(spark, run, awkward_dir):
+    late = ["--first-start", "2030-01-01"]
+    main(["plan", "relay_new_messages", awkward_dir, *late, "--output", run.path("relayed")])
+    assert spark.read.parquet(run.path("relayed")).isEmpty()
+    with pytest.raises(SystemExit, match="does not depend on first_start"):
+        main(["plan", "offset_gaps", awkward_dir, *late])
+
+
 def test_a_backlog_can_be_worked_off_in_steps(spark, run, places):
     producer = Producer(run)
     for message in "abc":

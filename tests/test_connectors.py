@@ -4,18 +4,22 @@ The connectors are not part of Spark and need running services, so they are not
 Kafka, Parquet folders in the connector's schemas take its place. All addresses are made up.
 """
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import bag, dicts
-from tests.support import NOON, cells_of
+from tests.support import LOOKUPS, NOON, cells_of, each, frame, send_hits_and_misses
 from topicsieve import Consumer, Earliest, KafkaTopics, Latest, WideColumnStore, start_row_lookup
 from topicsieve.cli import open_source, open_table
 from topicsieve.sources import stores
+from topicsieve.streaming.start import START_OFFSETS, FromOffsets
 
 KAFKA_ROWS = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -59,9 +63,11 @@ def test_a_lookup_between_kafka_topics(spark, run, kafka_options):
     start_row_lookup(kafka, kafka, store, Consumer("job", run.positions), "out").awaitTermination()
 
     servers = {"kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092"}
+    bounded = {"maxOffsetsPerTrigger": "10000000"}
+    in_order = {"kafka.max.in.flight.requests.per.connection": "1"}
     assert kafka_options == [
-        {**servers, "subscribe": "input", "startingOffsets": "latest"},
-        {**servers, "kafka.acks": "1", "kafka.enable.idempotence": "false"},
+        {**servers, **bounded, "subscribe": "input", "startingOffsets": "latest"},
+        {**servers, **in_order, "kafka.acks": "1", "kafka.enable.idempotence": "false"},
     ]
     sent = spark.read.parquet(run.path("outgoing"))
     assert sent.columns == ["topic", "key", "value"]
@@ -78,6 +84,34 @@ def test_start_positions_become_kafka_options(spark, run, kafka_options):
     assert timed["startingOffsetsByTimestampStrategy"] == "latest"
 
 
+def test_given_offsets_reach_kafka_for_every_partition(spark, run, kafka_options, monkeypatch):
+    ranges = {("input", partition): (5, 20) for partition in range(4)}
+    monkeypatch.setattr(KafkaTopics, "offset_ranges", lambda self, topic: ranges)
+    offsets = frame(spark, START_OFFSETS, [("input", 0, 2), ("input", 1, 99), ("input", 3, 8)])
+    consumer = Consumer("job", run.positions, start=FromOffsets(offsets))
+    consumer.records(KafkaTopics(spark, "a.invalid:9092"))
+
+    starts = json.loads(kafka_options[0]["startingOffsets"])
+    assert starts == {"input": {"0": 5, "1": 20, "2": 5, "3": 8}}
+
+
+@each("start", LOOKUPS)
+def test_verdicts_reach_kafka_in_order(spark, run, kafka_options, start, every_join):
+    expected, store = send_hits_and_misses(run, start)
+    kafka = KafkaTopics(spark, "a.invalid:9092", keep_partitions=True)
+    start(run.topics, kafka, store, run.consumer("job", "input"), "out").awaitTermination()
+
+    sent = pq.read_table(urlparse(run.path("outgoing")).path).to_pylist()
+    for partition in (0, 1):
+        assert [row["value"] for row in sent if row["partition"] == partition] == expected
+
+
+def test_store_options_reach_the_connector(spark):
+    split = {"partitionColumn": "no", "lowerBound": "0", "upperBound": "99", "numPartitions": "8"}
+    table = open_table(spark, "jdbc:none://a.invalid", "lookup", **split)
+    assert table.options == {"url": "jdbc:none://a.invalid", "dbtable": "lookup", **split}
+
+
 def test_kafka_rows_become_records(spark, kafka_options):
     records = dicts(KafkaTopics(spark, "a.invalid:9092").read("input").orderBy("record_offset"))
     assert [tuple(record.values()) for record in records] == [

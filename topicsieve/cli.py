@@ -12,6 +12,8 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,12 @@ from topicsieve.operators.lookup import KeyedStore, WideColumnStore
 from topicsieve.plans import lookups, misses, monitoring, relays, steps, upkeep
 from topicsieve.session import build_session
 from topicsieve.sources import defaults, schemas, stores
+from topicsieve.sources.filesystem import folder_name
 from topicsieve.sources.kafka import KafkaTopics
 from topicsieve.sources.topics import FolderTopics, RecordTable, TopicSink, TopicSource
 from topicsieve.streaming.consumer import Consumer
 from topicsieve.streaming.start import Earliest, Latest
-from topicsieve.workspace import shared_folder
+from topicsieve.streaming.trace import Trace
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
@@ -36,6 +39,11 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+PLAN_DATES = ("first_start", "period_start", "period_end")
+
+# One task sends a partition's share of a batch to Kafka, so batches from files are kept this small.
+FILE_BATCH_FOR_KAFKA = {"maxBytesPerTrigger": str(2**30)}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, and return when its jobs have ended."""
@@ -64,8 +72,15 @@ def open_topics(spark: SparkSession, address: str, **options: str) -> KafkaTopic
     return FolderTopics(spark, address, options)
 
 
-def open_table(spark: SparkSession, address: str, table: str) -> stores.ExternalTable:
-    """The lookup table named `table` in the store at `address`."""
+def open_table(
+    spark: SparkSession, address: str, table: str, /, **options: str
+) -> stores.ExternalTable:
+    """The lookup table named `table` in the store at `address`. `options` go to its connector."""
+    opened = _table_at(spark, address, table)
+    return replace(opened, options={**opened.options, **options})
+
+
+def _table_at(spark: SparkSession, address: str, table: str) -> stores.ExternalTable:
     if address.startswith("cassandra://"):
         parts = re.fullmatch(r"cassandra://([^/]+):(\d+)/(\w+)", address)
         if not parts:
@@ -81,22 +96,22 @@ def open_table(spark: SparkSession, address: str, table: str) -> stores.External
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy new messages to another topic, each under a key of its own."""
     source, sink = _source_and_sink(spark, args)
-    consumer = _consumer(spark, args)
-    start_relay(source, sink, consumer, args.topic_out, args.stable_keys).awaitTermination()
+    consumer, trace = _consumer(spark, args), _trace(spark, args)
+    start_relay(source, sink, consumer, args.topic_out, args.stable_keys, trace).awaitTermination()
 
 
 def _key_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish for each new message whether a keyed table holds it."""
     source, sink = _source_and_sink(spark, args)
-    store, consumer = _keyed_store(spark, args), _consumer(spark, args)
-    start_key_lookup(source, sink, store, consumer, args.topic_out).awaitTermination()
+    store, consumer, trace = _keyed_store(spark, args), _consumer(spark, args), _trace(spark, args)
+    start_key_lookup(source, sink, store, consumer, args.topic_out, trace=trace).awaitTermination()
 
 
 def _row_lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish for each new message whether a wide-column table has its row."""
     source, sink = _source_and_sink(spark, args)
-    store, consumer = _wide_store(spark, args), _consumer(spark, args)
-    start_row_lookup(source, sink, store, consumer, args.topic_out).awaitTermination()
+    store, consumer, trace = _wide_store(spark, args), _consumer(spark, args), _trace(spark, args)
+    start_row_lookup(source, sink, store, consumer, args.topic_out, trace=trace).awaitTermination()
 
 
 def _configured(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,12 +123,17 @@ def _configured(spark: SparkSession, args: argparse.Namespace) -> None:
         _wide_store(spark, args),
         _positions(spark, args),
         args.interval,
+        args.trace,
     )
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan over a dataset folder."""
-    result = PLANS[args.name](spark, args.data_dir)
+    plan = PLANS[args.name]
+    dates = {name: value for name in PLAN_DATES if (value := getattr(args, name))}
+    if unknown := dates.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.name} does not depend on {', '.join(sorted(unknown))}")
+    result = plan(spark, args.data_dir, **dates)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -124,11 +144,24 @@ def _source_and_sink(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[TopicSource, TopicSink]:
     options = dict(args.option)
-    return open_source(spark, args.source, **options), open_topics(spark, args.sink, **options)
+    sink = open_topics(spark, args.sink, **options)
+    if isinstance(sink, KafkaTopics):
+        sink = replace(sink, keep_partitions=args.keep_partitions)
+        if not args.source.startswith("kafka://") and "maxFilesPerTrigger" not in options:
+            options = FILE_BATCH_FOR_KAFKA | options
+    return open_source(spark, args.source, **options), sink
 
 
 def _positions(spark: SparkSession, args: argparse.Namespace) -> str:
-    return args.positions or join(shared_folder(spark), "topicsieve", "positions")
+    """A folder that the next start finds again. Otherwise it would skip what came meanwhile."""
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not args.positions and not shared:
+        raise SystemExit("read positions must last: give --positions or set spark.checkpoint.dir")
+    return args.positions or join(shared, "topicsieve", "positions")
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> Trace | None:
+    return Trace(spark, join(args.trace, folder_name(args.consumer_id))) if args.trace else None
 
 
 def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
@@ -138,11 +171,18 @@ def _consumer(spark: SparkSession, args: argparse.Namespace) -> Consumer:
 
 
 def _keyed_store(spark: SparkSession, args: argparse.Namespace) -> KeyedStore:
-    return KeyedStore(open_table(spark, args.key_store, args.key_table).read, args.key_column)
+    table = open_table(spark, args.key_store, args.key_table, **dict(args.key_option))
+    return KeyedStore(table.read, args.key_column)
 
 
 def _wide_store(spark: SparkSession, args: argparse.Namespace) -> WideColumnStore:
-    return WideColumnStore(open_table(spark, args.row_store, args.row_table).read)
+    table = open_table(spark, args.row_store, args.row_table, **dict(args.row_option))
+    return WideColumnStore(table.read)
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,22 +210,34 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=PLANS, metavar="NAME", help="one of: %(choices)s")
     plan.add_argument("data_dir", help="folder with the dataset's Parquet tables")
     plan.add_argument("--output", help="new folder for the result (default: show its first rows)")
+    for name in PLAN_DATES:
+        plan.add_argument(f"--{name.replace('_', '-')}", type=_instant, help="UTC date or time")
     return parser
 
 
+def _pairs(options: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    options.add_argument(
+        flag,
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help=f"{purpose}; may be repeated",
+    )
+
+
 def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--source", required=True, help="where the input topics are")
     options.add_argument("--sink", required=True, help="where the output topics are")
     options.add_argument(
         "--positions", help="folder for read positions (default: under spark.checkpoint.dir)"
     )
+    _pairs(options, "--option", "for the topics' connector, such as maxFilesPerTrigger 100")
+    options.add_argument("--trace", help="folder for each job's trail and counts, by consumer ID")
     options.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="for the topics' connector, such as maxBytesPerTrigger 10g; may be repeated",
+        "--keep-partitions",
+        action="store_true",
+        help="send each record to the Kafka partition with the number of the one it came from",
     )
     schedule = options.add_mutually_exclusive_group()
     schedule.add_argument(
@@ -209,11 +261,13 @@ def _job_options(options: argparse.ArgumentParser) -> None:
 def _key_store_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--key-store", required=True, help="where the keyed table is")
     options.add_argument("--key-table", default=defaults.LOOKUP_TABLE, help="default: %(default)s")
+    _pairs(options, "--key-option", "for its connector, such as JDBC's numPartitions 32")
     options.add_argument("--key-column", default=defaults.KEY_COLUMN, help="default: %(default)s")
 
 
 def _row_store_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--row-store", required=True, help="where the wide-column table is")
     options.add_argument("--row-table", default=defaults.LOOKUP_TABLE, help="default: %(default)s")
+    _pairs(options, "--row-option", "for its connector")
     options.add_argument("--hbase-root", help="HBase's root folder")
     options.add_argument("--hbase-znode", default=stores.HBASE_ZNODE, help="default: %(default)s")
