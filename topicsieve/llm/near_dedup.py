@@ -15,6 +15,7 @@ compared exhaustively, tile by tile, so the classes are those that all candidate
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -115,18 +116,30 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     are always in one; a null text is empty, and a text without words is like only its copies.
     Rows without an id take part, and `class_id` is null if no row of the class has one.
     """
-    return frames.attach(docs, _classes(docs, method).drop("component"), {"node": _node()})
+    with frames.working_space(docs.sparkSession) as keep:
+        nodes = _linked_nodes(docs, method)
+        classes = nodes.groupBy("component").agg(
+            F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
+        )
+        classes = keep(nodes.join(classes, "component").select("node", "class_id", "class_size"))
+    return frames.attach(docs, classes, {"node": _node()})
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Keep exactly one row of each class of `near_duplicate_classes`: that of the smallest id."""
-    component, place = (frames.unused_name(docs, name) for name in ("component", "place"))
-    classes = _classes(docs, method).select("node", F.col("component").alias(component))
-    # Spark applies the limit of one before the shuffle too, so a huge class overloads no task.
-    order = Window.partitionBy(component).orderBy(F.asc_nulls_last("doc_id"), "text")
-    ranked = frames.attach(docs, classes, {"node": _node()})
-    ranked = ranked.withColumn(place, F.row_number().over(order))
-    return ranked.where(F.col(place) == 1).drop(component, place)
+    """Keep exactly one row of each class of `near_duplicate_classes`: that of the smallest id.
+
+    Between different texts under that id a hash decides, and of repeated rows any one stays.
+    """
+    with frames.working_space(docs.sparkSession) as keep:
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node")).alias("first")
+        firsts = _linked_nodes(docs, method).groupBy("component").agg(first)
+        firsts = keep(firsts.select("first.doc_id", "first.node"))
+
+    # Inside a struct, null ids are equal. The join and the removal of repeats share one shuffle.
+    key = frames.unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct("doc_id", _node().alias("node")))
+    staying = keyed.join(firsts.select(F.struct("*").alias(key)), key, "semi")
+    return staying.dropDuplicates([key]).drop(key)
 
 
 def _node() -> Column:
@@ -134,37 +147,25 @@ def _node() -> Column:
     return F.xxhash64(frames.readable("text"))
 
 
-def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The `component`, `class_id` and `class_size` of each `node`."""
+def _linked_nodes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each `node` with its `component`, its smallest `doc_id` and its number of `copies`."""
     texts = docs.select("doc_id", _node().alias("node"), frames.readable("text").alias("text"))
-    keys = tasks.per_row(method.sketches, "array<long>", F.col("text"))
-    with frames.working_space(docs.sparkSession) as keep:
-        nodes = materialize(
-            texts.withColumn("keys", keys)
-            .groupBy("node")
-            .agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                F.first("keys").alias("keys"),
-            )
-        )
-        members = materialize(_shared_buckets(nodes))
-        sequences = materialize(_sequences(texts, members, method))
-        joined = _components(_links_to_leaders(members, sequences, method))
-        unsettled = _unsettled(_with_component(members, joined), sequences, method)
-        if not unsettled.isEmpty():
-            links = _links_in_tiles(unsettled, sequences, method)
-            joined = _components(links.union(joined))
-
-        nodes = _with_component(nodes.drop("keys"), joined)
-        totals = nodes.groupBy("component").agg(
-            F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
+    nodes = materialize(
+        texts.withColumn("keys", tasks.per_row(method.sketches, "array<long>", F.col("text")))
+        .groupBy("node")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("keys").alias("keys"),
         )
-        return keep(nodes.select("node", "component").join(totals, "component"))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links))
+    )
+    members = materialize(_shared_buckets(nodes))
+    sequences = materialize(_sequences(texts, members, method))
+    joined = connected_components(_links_to_leaders(members, sequences, method))
+    unsettled = _unsettled(_with_component(members, joined), sequences, method)
+    if not unsettled.isEmpty():
+        joined = connected_components(_links_in_tiles(unsettled, sequences, method).union(joined))
+    return _with_component(nodes.drop("keys"), joined)
 
 
 def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
@@ -258,12 +259,13 @@ def _links_in_tiles(members: DataFrame, sequences: DataFrame, method: OrderMinHa
     found = placed(members, F.pmod("node", "slices"), every("asking_slices"), asks=False)
     asking = placed(outsiders, every("slices"), F.pmod("node", "asking_slices"), asks=True)
     tiles = found.union(asking).join(sequences, "node")
-    return tasks.map_groups(
-        tiles, "tile", lambda _, batches: _link_tile(batches, method), "node long, peer long"
-    )
+    link = partial(_link_tile, method)
+    return tasks.map_groups(tiles, "tile", link, "node long, peer long", order=["node", "asks"])
 
 
-def _link_tile(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[tasks.Columns]:
+def _link_tile(
+    method: OrderMinHash, _tile: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
     """Align each asking member with those of other components that have enough of its shingles."""
     tile = pa.concat_batches(list(batches))
     asks, components = np.array(tile["asks"]), np.array(tile["component"])
