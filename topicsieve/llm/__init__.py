@@ -3,7 +3,7 @@
 Each module holds one operator, or a part of one, and states its method and what it does with odd
 input. These rules hold for all of them:
 
-- A null text is read as an empty one.
+- A null text is read as an empty one, and every text is read whole, however long.
 - An empty table gives an empty result with the usual columns.
 - A column that an operator adds replaces an input column of the same name. Other input columns
   are never read, whatever their names.

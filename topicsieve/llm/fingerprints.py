@@ -44,6 +44,7 @@ def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The rank of each entropy class, from 0 for the rarest, among all windows of all texts.
 
     Fingerprints are comparable if they were made with the same ranks, so store these with them.
+    Equally common classes, and so all classes of an empty table, are ranked by their entropy.
     """
 
     def count(counts, batch):

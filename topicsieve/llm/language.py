@@ -88,7 +88,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, from 0 to 1, for each whole `text`.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model had
-    nothing to learn from. A tie goes to the language that sorts first. Every row is kept.
+    nothing to learn from. A tie goes to the language that sorts first. Every row is kept, also a
+    repeated one, and an empty table stays empty. The added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

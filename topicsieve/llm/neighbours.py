@@ -44,7 +44,8 @@ def nearest_neighbours(
 
     Rows without an id take no part, nor do vectors that are null, zero, or have a null or
     non-finite component. Only vectors of equal length are compared. An id that occurs several
-    times stands for the smallest of its vectors.
+    times stands for the smallest of its vectors. Other columns are ignored, and the result is
+    empty if either table is.
 
     Every row is indexed, in one shard of about `shard_values` numbers. A task builds the forest of
     a shard and streams the queries through it, so the work is queries times shards.

@@ -61,7 +61,8 @@ def pack_documents(
     `offset` in the sequence `sequence_id`. Sequence ids are unique but not consecutive.
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is the end
-    token alone. Equal lengths are taken in the order of `doc_id`. See `assign` for the cuts.
+    token alone. Equal lengths are taken in the order of `doc_id`, and a long text is cut as
+    `assign` says. Other columns are ignored, and an empty table has no pieces.
     """
     if capacity < 1 or min_piece < 1:
         raise ValueError("capacity and min_piece must be positive")

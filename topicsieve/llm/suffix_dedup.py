@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, threshold: int = 50, waves: int = 2) -> Data
 
     Earlier means a smaller `doc_id`. Different texts under one id are ordered by a hash, and
     repeated rows are one document and get the same result. A row without an id takes no part and
-    keeps its text. A null text is empty.
+    keeps its text. A null text is empty, a long one is read whole, and an empty table stays empty.
+    The added columns replace any of the same name.
 
     The buckets are worked off in `waves`. Each reads the texts again, and more of them need less
     shuffle space at a time.

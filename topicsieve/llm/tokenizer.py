@@ -178,7 +178,10 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 
 
 def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
-    """The ids of a whole text, without special tokens around them. A null text has none."""
+    """The ids of a whole text, however long, without special tokens around them.
+
+    A null or empty text has none. Each row is encoded by itself, whatever else the table holds.
+    """
     shared = SparkSession.active().sparkContext.broadcast(tokenizer)
     return tasks.per_row(
         lambda texts: shared.value.encode_batch(texts),

@@ -8,8 +8,8 @@ nearly all of them at zero, so the model is small enough to broadcast.
 A few words make a long text toxic. So that they are not drowned out, a feature's value is its
 log-count ratio between the classes (Wang and Manning, "Baselines and Bigrams", 2012).
 
-Training runs on the executors. In each round every shard of the examples starts from the shared
-state and learns on its own, and the shards' states are then averaged.
+Training runs on the executors. Every shard of the examples starts from the shared state and learns
+on its own for some epochs. The shards' states are then averaged, and the cycle starts again.
 """
 
 from collections.abc import Iterator
@@ -51,7 +51,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.0
-    rounds: int = 3
+    cycles: int = 3
     epochs: int = 3
     shard_examples: int = 2500
 
@@ -112,7 +112,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`: 1 from 0.5 on.
 
-    A null or empty text gets the score of the bias alone. Every row is kept.
+    A null or empty text gets the score of the bias alone. Every row is kept, also a repeated one,
+    and an empty table stays empty. The added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = tasks.per_row(
@@ -176,7 +177,7 @@ def _fit(examples: DataFrame, features: Broadcast, values: np.ndarray, ftrl: Ftr
     examples = examples.withColumn("draw", F.xxhash64("text"))
     examples = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
     state, changes = np.zeros((2, len(values))), tasks.Fold(2 * len(values))
-    for _ in range(ftrl.rounds):
+    for _ in range(ftrl.cycles):
         shared = examples.sparkSession.sparkContext.broadcast((values, state))
         learn = partial(_learn, ftrl, features, shared, changes)
         shares = tasks.map_groups(examples, "shard", learn, tasks.PARCELS, order=["draw"])

@@ -28,7 +28,8 @@ def filter_urls(
     and path in one, and fits its host and all subdomains if the URL's path starts with its own.
     The longest rule wins, and block wins a tie. Where none fits, the verdict is `default`. A rule
     without a host or a valid verdict is ignored, as is one whose path does not start with a slash;
-    a null or empty path fits every path. Repeated pages each keep their row.
+    a null or empty path fits every path. Repeated pages each keep their row, and an empty table
+    stays empty. The added columns replace any of the same name.
 
     If the cascade would be larger than `max_bytes`, the rules are joined instead.
     """
