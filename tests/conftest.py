@@ -80,14 +80,14 @@ def either_size(request) -> None:
 
 
 @pytest.fixture(params=["broadcast", "point reads", "shuffle"])
-def every_join(request, spark, monkeypatch) -> Iterator[None]:
+def every_join(request, spark, monkeypatch) -> Iterator[str]:
     """Runs a test with each way of looking up, and with small shuffles left in many tasks."""
     if request.param != "broadcast":
         request.getfixturevalue("large_tables")
     if request.param == "shuffle":
         monkeypatch.setattr(lookup, "POINT_LOOKUP_KEYS", 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+        yield request.param
 
 
 @pytest.fixture

@@ -117,7 +117,8 @@ def test_verdicts_are_written_in_the_order_of_their_messages(run, start, every_j
     start(run.topics, run.topics, store, run.consumer("job", "input"), "output").awaitTermination()
 
     files = files_of(run, "output")
-    assert len(files) > 2 and files == sorted(files[::-1], key=os.path.getmtime)
+    assert len(files) > 2 or every_join == "broadcast"
+    assert files == sorted(files[::-1], key=os.path.getmtime)
     written = [value for file in files for value in pq.read_table(file)["payload"].to_pylist()]
     assert written == expected * 2
 
@@ -129,7 +130,8 @@ def test_each_file_of_a_numbered_partition_holds_one_unbroken_range(run, every_j
 
     tables = [pq.ParquetFile(file).read() for file in files_of(run, "input_verdicts")]
     offsets = [offset for table in tables for offset in table["record_offset"].to_pylist()]
-    assert len(tables) > 2 and offsets == [*range(200)] * 2
+    assert len(tables) > 2 or every_join == "broadcast"
+    assert offsets == [*range(200)] * 2
 
 
 def test_a_file_that_is_dated_far_back_is_relayed(run, producer, consumer):

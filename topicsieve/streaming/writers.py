@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicsieve.operators.lookup import Store
+from topicsieve.operators.skew import is_small
 from topicsieve.sources.tables import AppendTable
 from topicsieve.sources.topics import TopicSink
 from topicsieve.workspace import scratch
@@ -52,4 +53,10 @@ def live_lookup(messages: DataFrame, store: Store, write: BatchHandler) -> DataS
     A table joined to the stream itself would be listed once and go stale. If the table cannot
     be read the batch fails, so an outage never shows up as MISMATCH.
     """
-    return each_batch(messages, lambda rows, batch: write(store.judge(rows), batch))
+
+    def judge(rows: DataFrame, batch: str) -> None:
+        # In one task, a small batch needs no shuffle to be sorted or summed up.
+        judged = store.judge(rows)
+        write(judged.coalesce(1) if is_small(rows) else judged, batch)
+
+    return each_batch(messages, judge)
