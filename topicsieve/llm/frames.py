@@ -9,7 +9,8 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicsieve.workspace import scratch
+from topicsieve.operators.skew import broadcast_if_small
+from topicsieve.workspace import materialize, scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,12 +70,13 @@ def total(rows: DataFrame, value: Column) -> int:
 def sample_per_class(rows: DataFrame, label: str, draw: Column, size: int) -> DataFrame:
     """Of each class, the rows with the lowest `draw`, a 64-bit hash: `size` of them at most.
 
-    Rows with equal draws count once. A filter on the draw comes first, so that only about twice
-    `size` rows of a class are ever shuffled.
+    Rows with equal draws count once. A filter on the draw comes first, with a wide margin for
+    chance, so that only about twice `size` rows of a class are ever shuffled.
     """
-    counts = rows.groupBy(label).agg(F.count_distinct(draw).alias("_count"))
-    drawn = rows.withColumn("_draw", F.shiftrightunsigned(draw, 1)).join(counts, label)
-    likely = drawn.where(F.col("_draw") / 2.0**63 * F.col("_count") <= 2 * size)
+    counts = materialize(rows.groupBy(label).agg(F.count_distinct(draw).alias("_count")))
+    drawn = rows.withColumn("_draw", F.shiftrightunsigned(draw, 1))
+    drawn = drawn.join(broadcast_if_small(counts), label)
+    likely = drawn.where(F.col("_draw") / 2.0**63 * F.col("_count") <= 2 * size + 32)
     place = F.row_number().over(Window.partitionBy(label).orderBy("_draw"))
     ranked = likely.dropDuplicates([label, "_draw"]).withColumn("_place", place)
     return ranked.where(F.col("_place") <= size).select(*rows.columns)

@@ -60,7 +60,7 @@ def train_language_model(
 
     `landmarks` are shared out evenly among the languages, and n-grams have up to `longest`
     characters. Rows without a language or without a letter in their `text` are not used, and
-    repeated rows count once.
+    repeated rows count once. There must be fewer than `MAX_LANGUAGES` languages.
     """
     text = frames.readable("text").alias("text")
     usable = examples.select("lang", text).where(F.isnotnull("lang") & _has_letter("text"))

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.llm import arrays, tasks
+from topicsieve.operators.skew import broadcast_if_small
+from topicsieve.workspace import materialize
 
 # The length of a hash string. The bits above it number the tree.
 DEPTH = 48
@@ -54,9 +56,10 @@ def nearest_neighbours(
         raise ValueError("k and trees must be positive, and recall between 0 and 1")
     rows, queries = _usable(rows), _usable(queries)
     shards = rows.groupBy("size").agg(F.ceil(F.sum("size") / shard_values).alias("shards"))
+    shards = broadcast_if_small(materialize(shards))
 
     def placed(vectors, number, is_query):
-        vectors = vectors.join(shards, "size").select("*", number.alias("number"))
+        vectors = _one_per_id(vectors).join(shards, "size").select("*", number.alias("number"))
         shard = F.xxhash64("size", "number").alias("shard")
         return vectors.select(shard, F.lit(is_query).alias("is_query"), "vec_id", "embedding")
 
@@ -141,8 +144,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_zero = F.forall("embedding", lambda value: value == 0)
     usable = vectors.where(F.isnotnull("vec_id") & is_finite & ~is_zero)
-    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding")).withColumn("size", F.size("embedding"))
+    size = F.size("embedding").alias("size")
+    return usable.select(F.col("vec_id").cast("long"), "embedding", size)
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    smallest = F.min(F.struct("embedding", "size")).alias("smallest")
+    return vectors.groupBy("vec_id").agg(smallest).select("vec_id", "smallest.*")
 
 
 def _search_shard(
