@@ -1,6 +1,7 @@
 """Pairing published verdicts with their messages by order alone, as a broker's reader must."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicsieve.operators.running import number_rows
 from topicsieve.sources.schemas import PARTITION
@@ -19,7 +20,8 @@ def read_as_written(topics: FolderTopics, topic: str) -> DataFrame:
 
     Places follow the order of writing. The offsets that the records carry are not looked at.
     """
-    order = written_order()
-    columns = (column.alias(name) for name, column in order.items())
-    written = topics.read(topic).select(*PARTITION, "record_key", "payload", *columns)
+    records, order = topics.read(topic), written_order()
+    if not records.inputFiles():
+        order = dict.fromkeys(order, F.lit(0))
+    written = records.withColumns(order).select(*PARTITION, "record_key", "payload", *order)
     return number_rows(written, PARTITION, list(order), "place").drop(*order)
