@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 GRAM_BITS = 20
 MAX_LANGUAGES = 256
 
+# A training task sends a whole landmark matrix however few examples it has, so it gets this many.
+EXAMPLES_PER_TASK = 250
+
 _TEXTS_AT_ONCE = 32
 
 
@@ -162,7 +165,8 @@ def _normal_equations(
         labels = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages))]
         sums += (kernel.T @ np.hstack([kernel, labels])).ravel()
 
-    sums = tasks.Fold(basis.count * width, np.float64).over(sample.repartition("text"), add)
+    dealt = sample.repartition(1 + sample.count() // EXAMPLES_PER_TASK)
+    sums = tasks.Fold(basis.count * width, np.float64).over(dealt, add)
     return np.hsplit(sums.reshape(basis.count, width), [basis.count])
 
 
