@@ -1,6 +1,5 @@
 """Line deduplication against comparing every line with every earlier one."""
 
-import math
 from fractions import Fraction
 
 import pytest
@@ -46,10 +45,12 @@ def test_exactly_the_later_matches_are_removed(spark, threshold):
     assert deduplicated(spark, texts, threshold=threshold) == list(brute_force(texts, threshold))
 
 
-def test_slices_and_further_rounds_lose_no_match(spark, monkeypatch):
+def test_slices_and_further_searches_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(set_join, "SLICE_ENTRIES", 4)
     monkeypatch.setattr(set_join, "BUCKET_ENTRIES", 500)
-    monkeypatch.setattr(line_dedup, "ROUND_LIMITS", (1, 1, math.inf))
+    monkeypatch.setattr(line_dedup, "FIRST_EFFORT", 1)
+    monkeypatch.setattr(line_dedup, "EFFORT_GROWTH", 5)
+    monkeypatch.setattr(line_dedup, "SHARED_EFFORT", 0)
     texts = borderline_texts(2)
     assert deduplicated(spark, texts) == list(brute_force(texts))
 

@@ -4,12 +4,11 @@ A line is the set of its words. Lines with equal sets are collapsed first. The o
 word by word from rare to common, searched with the filters of `set_join`, and verified on their
 texts.
 
-One verified earlier match is enough to remove a line, so the search goes in rounds: each line
-first tries a few candidates, and only those that found no match but have more go on to the rest.
-A group of near copies thus costs a few pairs per line, and no match is missed.
+One verified earlier match is enough to remove a line. Each line therefore first tries its closest
+candidates, and only those that found no match but have more go on, with growing effort, until none
+is left. A group of near copies thus costs a few pairs per line, and no match is missed.
 """
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
@@ -25,8 +24,11 @@ from topicsieve.llm import arrays, frames, set_join, tasks
 from topicsieve.llm.words import hashed_words
 from topicsieve.workspace import materialize
 
-# How many candidates a line tries under each word of its prefix, round by round.
-ROUND_LIMITS = (2, 64, math.inf)
+# Each search makes this many times the effort of the last. Once few lines are left, they share
+# `SHARED_EFFORT` among them if that is more, which saves further searches.
+FIRST_EFFORT = 2
+EFFORT_GROWTH = 32
+SHARED_EFFORT = 2**22
 
 _LINE = ["doc_id", "place"]
 _OTHER = ["other_id", "other_place"]
@@ -42,7 +44,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Different texts under one id are ordered by a hash, and repeated rows are one document and get
     the same result. A row without an id takes no part and keeps its text. A null text is one empty
-    line.
+    line, long lines are compared whole, and an empty table stays empty. The added columns replace
+    any of the same name.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -121,20 +124,21 @@ def _later_matches(sets: DataFrame, texts: DataFrame, filters: set_join.Filters)
     """The lines that match an earlier one."""
     counts, matched = set_join.prefix_counts(sets), []
     searched = sets.withColumn("role", F.lit(set_join.ASKS | set_join.ANSWERS))
-    for limit in ROUND_LIMITS:
-        found = set_join.candidates(searched, counts, filters, limit, all_slices=bool(matched))
-        found = materialize(found.distinct())
+    effort = FIRST_EFFORT
+    while True:
+        found = materialize(set_join.candidates(searched, counts, filters, effort).distinct())
         matched.append(materialize(_verified(found.dropna(), texts, filters)))
         unfinished = found.where(F.isnull("other_id")).join(matched[-1], _LINE, "anti")
         unfinished = materialize(unfinished.select(*_LINE))
-        if unfinished.isEmpty():
-            break
+        if not (left := unfinished.count()):
+            return reduce(DataFrame.union, matched)
+
+        effort = max(effort * EFFORT_GROWTH, SHARED_EFFORT // left)
         asking = materialize(sets.join(unfinished, _LINE, "semi"))
         counts[set_join.prefix_counts(asking) == 0] = 0
         searched = asking.withColumn("role", F.lit(set_join.ASKS)).unionByName(
             sets.withColumn("role", F.lit(set_join.ANSWERS))
         )
-    return reduce(DataFrame.union, matched)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, filters: set_join.Filters) -> DataFrame:

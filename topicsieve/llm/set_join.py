@@ -99,23 +99,21 @@ def prefix_counts(sets: DataFrame) -> np.ndarray:
     return tasks.Fold(COUNTERS).over(sets.select("prefix"), count, tasks.TRANSFER_BYTES)
 
 
-def candidates(
-    sets: DataFrame, counts: np.ndarray, filters: Filters, limit: float, all_slices: bool
-) -> DataFrame:
-    """Rows of `CANDIDATES`: earlier sets that pass all filters, `limit` per prefix token.
-
-    `sets` are `SIGNATURES` with a `role`. Tokens whose `counts` are below two are skipped. The
-    sets under a frequent token are cut into slices, and a set looks only in its own unless
-    `all_slices` is given.
+def candidates(sets: DataFrame, counts: np.ndarray, filters: Filters, effort: int) -> DataFrame:
+    """Rows of `CANDIDATES`: earlier sets that pass all filters.
+
+    `sets` are `SIGNATURES` with a `role`. Tokens whose `counts` are below two are skipped, and the
+    sets under a frequent token are cut into slices. Under each of its prefix tokens, a set looks
+    in `effort` slices and lists up to `effort` candidates from each.
     """
     buckets = 1 + int(counts.sum()) // BUCKET_ENTRIES
     slices = np.where(counts > 1, -(-counts // SLICE_ENTRIES), 0)
     slices = sets.sparkSession.sparkContext.broadcast(
         slices.astype(np.min_scalar_type(slices.max()))
     )
-    deal = partial(_deal, filters, slices, buckets, all_slices)
+    deal = partial(_deal, filters, slices, buckets, effort)
     dealt = tasks.map_batches(sets, deal, tasks.PARCELS, tasks.TRANSFER_BYTES // 2)
-    return tasks.map_groups(dealt, "bucket", partial(_join_bucket, filters, limit), CANDIDATES)
+    return tasks.map_groups(dealt, "bucket", partial(_join_bucket, filters, effort), CANDIDATES)
 
 
 def _entry(grade: int) -> np.dtype:
@@ -126,7 +124,7 @@ def _entry(grade: int) -> np.dtype:
 
 
 def _deal(
-    filters: Filters, slices: Broadcast, buckets: int, all_slices: bool, batch: pa.RecordBatch
+    filters: Filters, slices: Broadcast, buckets: int, effort: int, batch: pa.RecordBatch
 ) -> Iterator[tasks.Columns]:
     """Send off the entries of a batch. Two sets meet at the bitmap width of the smaller one."""
     sizes = batch["size"].to_numpy().astype(np.int64)
@@ -135,10 +133,11 @@ def _deal(
     ids, places, roles = (batch[name].to_numpy() for name in ("doc_id", "place", "role"))
 
     cuts = slices.value[counter_of(tokens)].astype(np.int64)
-    copies = np.where(all_slices & (roles[row] == ASKS), cuts, cuts > 0)
+    copies = np.minimum(cuts, np.where(roles[row] & ASKS, effort, 1))
     row, position, tokens, cuts = (np.repeat(one, copies) for one in (row, position, tokens, cuts))
-    home = (arrays.mix(arrays.mix(ids) + places.astype(np.uint64)) >> 2).view(np.int64)
-    tokens = arrays.mix(tokens + arrays.mix((home[row] + arrays.ranges(0, copies)) % cuts))
+    home = arrays.mix((arrays.mix(ids) + places.astype(np.uint64))[row] + tokens) >> 2
+    slice_no = (home.view(np.int64) + arrays.ranges(0, copies)) % cuts
+    tokens = arrays.mix(tokens + arrays.mix(slice_no))
 
     lowest, highest = filters.grade(filters.smallest_match(sizes)), filters.grade(sizes)
     for grade in range(lowest.min(), highest.max() + 1):
@@ -149,7 +148,7 @@ def _deal(
         entries["token"], entries["role"] = tokens[chosen] >> 33, roles[owner]
         entries["size"], entries["rest"] = sizes[owner], sizes[owner] - position[chosen]
         entries["doc_id"], entries["place"] = ids[owner], places[owner]
-        entries["sees_all"] = all_slices | (cuts[chosen] == 1)
+        entries["sees_all"] = cuts[chosen] <= effort
         bitmaps = _folded(batch["bitmap"].filter(takes_part), WIDTHS[grade])
         entries["bitmap"] = bitmaps[(np.cumsum(takes_part) - 1)[owner]]
         yield tasks.parcels(entries, tokens[chosen] % buckets * len(WIDTHS) + grade)
@@ -163,7 +162,7 @@ def _folded(bitmaps: pa.Array, width: int) -> np.ndarray:
 
 
 def _join_bucket(
-    filters: Filters, limit: float, bucket: int, batches: Iterator[pa.RecordBatch]
+    filters: Filters, limit: int, bucket: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
     grade = bucket % len(WIDTHS)
     index = _Index(tasks.unpacked(pa.Table.from_batches(batches), _entry(grade)), filters, grade)
