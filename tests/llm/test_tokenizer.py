@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
 from topicsieve.llm import arrays
 from topicsieve.llm.bpe import Merges
-from topicsieve.llm.tokenizer import Tokenizer, decode, encode, id_bytes, load_tokenizer
+from topicsieve.llm.tokenizer import Tokenizer, decode, encode, load_tokenizer, round_trip
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -91,12 +91,12 @@ def test_odd_rows_in_a_table(spark, both):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
     ids = F.col("ids")
     encoded = docs.withColumn("ids", encode("text", ours))
-    rows = encoded.select("text", ids, id_bytes(ids), decode(ids, ours)).collect()
+    rows = encoded.select("text", ids, decode(ids, ours), round_trip("text", ours)).collect()
     assert len(rows) == 2 * len(ODD_TEXTS)
-    for text, numbers, raw, decoded in rows:
+    for text, numbers, decoded, trip in rows:
         assert numbers == library.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(raw, "<u4").tolist() == numbers
-        assert decoded == library.decode(numbers, False)
+        assert np.frombuffer(trip.ids, "<u4").tolist() == numbers
+        assert decoded == trip.decoded == library.decode(numbers, False)
     assert documents(spark, []).select(encode("text", ours)).collect() == []
 
 

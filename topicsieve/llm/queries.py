@@ -15,7 +15,7 @@ from topicsieve.llm.near_dedup import near_duplicate_classes
 from topicsieve.llm.neighbours import nearest_neighbours
 from topicsieve.llm.packing import pack_documents
 from topicsieve.llm.suffix_dedup import remove_repeats
-from topicsieve.llm.tokenizer import decode, encode, id_bytes, load_tokenizer
+from topicsieve.llm.tokenizer import load_tokenizer, round_trip
 from topicsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from topicsieve.llm.url_filter import filter_urls
 
@@ -84,13 +84,13 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    tokenizer = load_tokenizer(TOKENIZER_FILE)
-    docs = read_table(spark, sf_dir, "documents")
-    return docs.select("doc_id", encode("text", tokenizer).alias("ids")).select(
+    trip = round_trip("text", load_tokenizer(TOKENIZER_FILE)).alias("trip")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", trip)
+    return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.floor(F.octet_length("trip.ids") / 4).alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

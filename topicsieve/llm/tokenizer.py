@@ -51,6 +51,9 @@ _ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE))
 # Added tokens pass for one-letter words, with code points from here on: past the byte alphabet.
 _FIRST_STAND_IN = 0x200
 
+# The bytes of text in a batch. A larger one repeats more of its words, but takes more memory.
+ENCODED_AT_ONCE = 4 * 2**20
+
 
 class Tokenizer:
     """The tokenizer that a JSON file defines. Its truncation and padding are not applied."""
@@ -187,7 +190,7 @@ def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
         lambda texts: shared.value.encode_batch(texts),
         "array<int>",
         readable(text),
-        size=tasks.TRANSFER_BYTES,
+        size=ENCODED_AT_ONCE,
     )
 
 
@@ -200,14 +203,20 @@ def decode(ids: Column, tokenizer: Tokenizer) -> Column:
     return tasks.per_row(lambda lists: shared.value.decode_batch(lists), "string", ids)
 
 
-def id_bytes(ids: Column) -> Column:
-    """An array of ids as training jobs read them: little-endian unsigned 32-bit integers."""
+def round_trip(text: Column | str, tokenizer: Tokenizer) -> Column:
+    """`encode` and `decode` in one Python worker, rather than in two for each task.
+
+    Gives a struct of the `ids`, as little-endian unsigned 32-bit integers, and the `decoded` text.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
 
-    def flatten(lists):
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return arrays.to_binary(lists.flatten().to_numpy().astype("<u4"), offsets)
+    def both_ways(texts):
+        ids = shared.value.encode_batch(texts)
+        raw = arrays.to_binary(np.array(ids.values, "<u4"), np.array(ids.offsets, np.int64))
+        return pa.StructArray.from_arrays([raw, shared.value.decode_batch(ids)], ["ids", "decoded"])
 
-    return tasks.per_row(flatten, "binary", ids)
+    result = "ids binary, decoded string"
+    return tasks.per_row(both_ways, result, readable(text), size=ENCODED_AT_ONCE)
 
 
 @cache
