@@ -19,13 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm import arrays, frames, tasks
 from topicsieve.llm.alignment import within_edits
 from topicsieve.llm.words import hashed_words
 from topicsieve.operators.components import connected_components
+from topicsieve.operators.skew import lookup_join
 from topicsieve.workspace import materialize
 
 # An unsettled bucket is cut into slices of about this many shingles. A tile compares two slices.
@@ -114,14 +115,16 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
     `docs` has `doc_id` and `text`. Classes go by text alone. Equal texts, and so repeated rows,
     are always in one; a null text is empty, and a text without words is like only its copies.
-    Rows without an id take part, and `class_id` is null if no row of the class has one.
+    Rows without an id take part, and `class_id` is null if no row of the class has one. Long texts
+    are aligned whole, and an empty table stays empty. The added columns replace any of their names.
     """
     with frames.working_space(docs.sparkSession) as keep:
         nodes = _linked_nodes(docs, method)
         classes = nodes.groupBy("component").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
         )
-        classes = keep(nodes.join(classes, "component").select("node", "class_id", "class_size"))
+        classes = lookup_join(nodes, classes, ["component"], "inner")
+        classes = keep(classes.select("node", "class_id", "class_size"))
     return frames.attach(docs, classes, {"node": _node()})
 
 
@@ -160,11 +163,12 @@ def _linked_nodes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         )
     )
     members = materialize(_shared_buckets(nodes))
-    sequences = materialize(_sequences(texts, members, method))
-    joined = connected_components(_links_to_leaders(members, sequences, method))
-    unsettled = _unsettled(_with_component(members, joined), sequences, method)
+    texts = texts.drop("doc_id").dropDuplicates(["node"])
+    texts = materialize(texts.join(members.select("node").distinct(), "node"))
+    joined = connected_components(_links_to_leaders(members, texts, method))
+    unsettled = _unsettled(_with_component(members.drop("leader"), joined), texts, method)
     if not unsettled.isEmpty():
-        joined = connected_components(_links_in_tiles(unsettled, sequences, method).union(joined))
+        joined = connected_components(_links_in_tiles(unsettled, texts, method).union(joined))
     return _with_component(nodes.drop("keys"), joined)
 
 
@@ -177,64 +181,61 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The `key`, `node` and `leader` of each member of a bucket that has several."""
     members = nodes.select(F.explode("keys").alias("key"), "node")
     buckets = members.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return members.join(buckets.where(F.col("size") > 1).drop("size"), "key")
+    return lookup_join(members, buckets.where(F.col("size") > 1).drop("size"), ["key"], "inner")
 
 
-def _sequences(texts: DataFrame, members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The `sequence` of each node in `members`, as bytes, and its `length`."""
+def _links_to_leaders(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The likeliest links. A pair that shares only one key is left to the steps that follow."""
 
-    def as_bytes(batch):
-        return pa.array([one.tobytes() for one in method.sequences(batch)], pa.binary())
-
-    wanted = texts.join(members.select("node").distinct(), "node", "semi").dropDuplicates(["node"])
-    sequence = tasks.per_row(as_bytes, "binary", F.col("text")).alias("sequence")
-    length = F.shiftright(F.octet_length("sequence"), 3)
-    return wanted.select("node", sequence).withColumn("length", length)
-
-
-def _as_sequences(column: pa.Array) -> list[np.ndarray]:
-    shingles, offsets = arrays.from_binary(column, "u8")
-    return np.split(shingles, offsets[1:-1])
-
-
-def _links_to_leaders(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
     def similar(firsts, seconds):
-        return pa.array(map(method.similar, _as_sequences(firsts), _as_sequences(seconds)))
+        return pa.array(map(method.similar, method.sequences(firsts), method.sequences(seconds)))
 
-    pairs = members.select("node", F.col("leader").alias("peer")).where("node != peer").distinct()
-    sequences = sequences.select("node", "sequence")
-    both = pairs.join(sequences.toDF("peer", "other"), "peer").join(sequences, "node")
-    is_link = tasks.per_row(similar, "boolean", F.col("sequence"), F.col("other"))
+    pairs = members.where("node != leader").groupBy("node", F.col("leader").alias("peer")).count()
+    pairs = pairs.where(F.col("count") > 1).drop("count")
+    both = lookup_join(pairs, texts.toDF("peer", "other"), ["peer"], "inner").join(texts, "node")
+    is_link = tasks.per_row(similar, "boolean", F.col("text"), F.col("other"))
     return both.where(is_link).select("node", "peer")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several components."""
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    return members.join(members.groupBy("key").agg(is_mixed).where("is_mixed"), "key", "semi")
+    mixed = members.groupBy("key").agg(is_mixed).where("is_mixed")
+    return materialize(lookup_join(members, mixed, ["key"], "left_semi"))
 
 
-def _unsettled(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members, with their `length`, that may yet match one from another component."""
+def _unsettled(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The members, with their `length`, that may yet match one from another component.
 
-    def as_lists(column):
-        return arrays.to_lists(*arrays.from_binary(column, "i8"))
+    For that, their component must share enough shingles with the others. This is counted without
+    joining on shingles, so a passage that most texts have overloads no task.
+    """
 
-    members = materialize(_in_mixed_buckets(members))
+    def shingles_of(batch):
+        own = [labelled(sequence).view(np.int64) for sequence in method.sequences(batch)]
+        return pa.array(own, pa.list_(pa.int64()))
+
+    members = _in_mixed_buckets(members)
     if members.isEmpty():
         return members
-    shingle = F.explode(tasks.per_row(as_lists, "array<long>", F.col("sequence"))).alias("shingle")
-    nodes = sequences.join(members.select("node", "component").distinct(), "node")
-    shingles = nodes.select("node", "component", "length", shingle)
-    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared")
-    counts = shingles.join(shared, "shingle", "semi").groupBy("node", "length").count()
-    able = counts.where(F.col("count") >= F.floor(F.col("length") * method.threshold))
-    able = materialize(able.drop("count"))
-    return materialize(_in_mixed_buckets(members.join(able, "node")))
-
-
-def _links_in_tiles(members: DataFrame, sequences: DataFrame, method: OrderMinHash) -> DataFrame:
+    shingles = tasks.per_row(shingles_of, "array<long>", F.col("text")).alias("shingles")
+    nodes = texts.join(members.select("node", "component").distinct(), "node")
+    nodes = materialize(nodes.select("node", "component", shingles))
+
+    # Each of a component's shingles counts 1 for it, and -1 again if no other component has it.
+    held = nodes.select("component", F.explode("shingles").alias("shingle")).distinct()
+    holders = held.groupBy("shingle").agg(F.min("component").alias("one"), F.count("*").alias("n"))
+    private = holders.where("n = 1").select("one", F.lit(-1))
+    counted = held.select("component", F.lit(1).alias("n")).union(private)
+    shared = materialize(counted.groupBy("component").agg(F.sum("n").alias("shared")))
+
+    lengths = nodes.select("node", "component", F.size("shingles").alias("length"))
+    is_able = F.col("shared") >= F.floor(F.col("length") * method.threshold)
+    able = lookup_join(lengths, shared, ["component"], "inner").where(is_able)
+    return _in_mixed_buckets(materialize(members.join(able.select("node", "length"), "node")))
+
+
+def _links_in_tiles(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Enough links to join all components that any two members of a bucket would join.
 
     The members of a bucket's largest component need not ask for matches, only be found.
@@ -245,7 +246,7 @@ def _links_in_tiles(members: DataFrame, sequences: DataFrame, method: OrderMinHa
         F.ceil(F.sum("shingles") / SLICE_SHINGLES).alias("slices"),
         F.ceil((F.sum("shingles") - F.max("shingles")) / SLICE_SHINGLES).alias("asking_slices"),
     )
-    members = members.join(buckets, "key")
+    members = lookup_join(members, buckets, ["key"], "inner")
 
     def every(slices):
         return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
@@ -258,7 +259,7 @@ def _links_in_tiles(members: DataFrame, sequences: DataFrame, method: OrderMinHa
     outsiders = members.where("component != largest")
     found = placed(members, F.pmod("node", "slices"), every("asking_slices"), asks=False)
     asking = placed(outsiders, every("slices"), F.pmod("node", "asking_slices"), asks=True)
-    tiles = found.union(asking).join(sequences, "node")
+    tiles = found.union(asking).join(texts, "node")
     link = partial(_link_tile, method)
     return tasks.map_groups(tiles, "tile", link, "node long, peer long", order=["node", "asks"])
 
@@ -269,7 +270,8 @@ def _link_tile(
     """Align each asking member with those of other components that have enough of its shingles."""
     tile = pa.concat_batches(list(batches))
     asks, components = np.array(tile["asks"]), np.array(tile["component"])
-    sequences, lengths = _as_sequences(tile["sequence"]), np.array(tile["length"], np.int64)
+    sequences = method.sequences(tile["text"])
+    lengths = np.array([len(sequence) for sequence in sequences])
     distinct, numbers = arrays.numbered(np.concatenate(sequences))
     offsets, links = arrays.offsets_of(lengths), []
     for one in np.flatnonzero(asks):
