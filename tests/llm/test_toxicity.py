@@ -60,6 +60,25 @@ def test_odd_texts_are_clean_and_a_long_one_is_read_to_its_end(spark, model):
     assert scored[0].score == scored[1].score and all(0 <= row.score <= 1 for row in scored)
 
 
+def test_an_insult_weighs_more_the_more_often_it_occurs(spark, model):
+    texts = ["plain " * 8, "plain " * 7 + "zorp", "plain zorp " * 4]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert scored[0].score < scored[1].score < scored[2].score
+
+
+def test_a_form_that_no_example_has_is_known_by_its_stem(spark):
+    writer = Writer(3)
+
+    def text(no):
+        stem = "grumb" if no % 4 == 0 else "blith"
+        return f"{writer.text(15)} {stem}{no} {writer.text(15)}"
+
+    docs = documents(spark, [(no, text(no)) for no in range(500)])
+    model = train_toxicity(docs, labels_of(spark, [(no, int(no % 4 == 0)) for no in range(400)]))
+    scored = score_toxicity(docs.where("doc_id >= 400"), model).collect()
+    assert {row.doc_id for row in scored if row.predicted} == set(range(400, 500, 4))
+
+
 def test_without_examples_every_score_is_a_half(spark):
     blank = train_toxicity(documents(spark, []), labels_of(spark, []))
     assert score_toxicity(documents(spark, [(1, "text")]), blank).first().score == 0.5

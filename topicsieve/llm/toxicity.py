@@ -1,12 +1,13 @@
 """Toxicity scores from logistic regression, trained by FTRL-proximal (McMahan et al., "Ad Click
 Prediction: a View from the Trenches", 2013).
 
-The features of a text are the hashes of its words, of its pairs of adjacent words and of its pairs
-with one or two words skipped. Every weight has its own learning rate, and an L1 penalty holds
-nearly all of them at zero, so the model is small enough to broadcast.
+The features of a text are the hashes of its words, whole and as stems, of its pairs of adjacent
+words and of its pairs with one or two words skipped. Every weight has its own learning rate, and an
+L1 penalty holds nearly all of them at zero, so the model is small enough to broadcast.
 
 A few words make a long text toxic. So that they are not drowned out, a feature's value is its
-log-count ratio between the classes (Wang and Manning, "Baselines and Bigrams", 2012).
+log-count ratio between the classes (Wang and Manning, "Baselines and Bigrams", 2012), times its
+strength in the text: 1 plus the logarithm of how often it occurs there.
 
 Training runs on the executors. Every shard of the examples starts from the shared state and learns
 on its own for some epochs. The shards' states are then averaged, and the cycle starts again.
@@ -24,13 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm import arrays, frames, tasks
-from topicsieve.llm.words import hashed_words
+from topicsieve.llm.words import word_spans
 from topicsieve.workspace import materialize
 
 # How far apart the words of a pair are: 1 for bigrams, and more for skip-grams.
 PAIR_DISTANCES = (1, 2, 3)
 
-# Words have even hashes and pairs odd ones. Pairs far outnumber words, and count this much less.
+# A word's stem is this many of its first bytes. It stands for forms that no example has.
+STEM_BYTES = 5
+
+# Only pairs have odd hashes. They far outnumber words and stems, and count this much less.
 PAIR_DISCOUNT = 0.25
 
 # The feature that every text has.
@@ -71,15 +75,15 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features whose weights are not zero, and what each adds to the log-odds."""
+    """The features whose weights are not zero, and what each adds to the log-odds per strength."""
 
     features: pd.Index
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        text, places = _present(texts, self.features)
-        return _sigmoid(np.bincount(text, self.weights[places], len(texts)))
+        text, places, strengths = _present(texts, self.features)
+        return _sigmoid(np.bincount(text, self.weights[places] * strengths, len(texts)))
 
 
 def train_toxicity(
@@ -125,9 +129,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the 40-bit hash of each occurrence of a feature."""
-    words, offsets = hashed_words(texts)
-    text = arrays.owners(np.diff(offsets))
-    owners, hashes = [np.arange(len(texts)), text], [np.full(len(texts), BIAS), words >> 25 << 1]
+    data, starts, lengths, offsets = word_spans(texts)
+    text, words = arrays.owners(np.diff(offsets)), arrays.span_hashes(data, starts, lengths)
+    long = np.flatnonzero(lengths >= STEM_BYTES)
+    stems = arrays.span_hashes(data, starts[long], np.full(len(long), STEM_BYTES), seed=1)
+    owners = [np.arange(len(texts)), text, text[long]]
+    hashes = [np.full(len(texts), BIAS), words >> 25 << 1, stems >> 25 << 1]
     for distance in PAIR_DISTANCES:
         inside = text[distance:] == text[:-distance]
         pairs = words[:-distance] * (arrays.GOLDEN + 2 * distance) + words[distance:]
@@ -140,12 +147,14 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Which text has which of the `features`, each pair once and in order."""
+def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text has which of the `features` at what strength, each pair once and in order."""
     text, hashes = hashed_features(texts)
     places = features.get_indexer(hashes)
-    pairs = arrays.sorted_distinct((text << 32 | places)[places >= 0])
-    return pairs >> 32, pairs.astype(np.int32)
+    pairs = np.sort((text << 32 | places)[places >= 0])
+    firsts, counts = arrays.runs(pairs)
+    pairs = pairs[firsts]
+    return pairs >> 32, pairs.astype(np.int32), 1 + np.log(counts, dtype=np.float32)
 
 
 def _admitted(examples: DataFrame, limit: int) -> pd.Index:
@@ -161,7 +170,7 @@ def _admitted(examples: DataFrame, limit: int) -> pd.Index:
 
 def _log_count_ratios(examples: DataFrame, features: Broadcast, size: int) -> np.ndarray:
     def count(counts, batch):
-        text, places = _present(batch["text"], features.value)
+        text, places, _ = _present(batch["text"], features.value)
         np.add.at(counts, size * batch["toxic"].to_numpy()[text] + places, 1)
 
     counts = tasks.Fold(2 * size).over(examples, count).reshape(2, size)
@@ -197,13 +206,15 @@ def _learn(
     """How some epochs over one shard change the shared state."""
     examples, labels = [], []
     for batch in tasks.rebatched(batches, tasks.CACHE_BYTES):
-        text, places = _present(batch["text"], features.value)
-        examples += np.split(places, arrays.runs(text)[0][1:])
+        text, places, strengths = _present(batch["text"], features.value)
+        cuts = arrays.runs(text)[0][1:]
+        examples += zip(np.split(places, cuts), np.split(strengths, cuts), strict=True)
         labels += batch["toxic"].to_pylist()
 
     values, start = shared.value
     z, n = state = start.copy()
     for _ in range(ftrl.epochs):
-        for places, label in zip(examples, labels, strict=True):
-            z[places], n[places] = ftrl.step(z[places], n[places], values[places], label)
+        for (places, strengths), label in zip(examples, labels, strict=True):
+            own = values[places] * strengths
+            z[places], n[places] = ftrl.step(z[places], n[places], own, label)
     yield changes.share(np.rint((state - start).ravel() / _RESOLUTION))

@@ -14,6 +14,12 @@ from topicsieve.llm import arrays
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts laid end to end, and the offset of each text's first word."""
+    data, starts, lengths, offsets = word_spans(texts)
+    return arrays.span_hashes(data, starts, lengths), offsets
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, each word's start and length in them, and each text's first word."""
     data, offsets = arrays.from_binary(pc.utf8_lower(texts))
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _in_word(data)
@@ -21,7 +27,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined[offsets] = False
     starts = np.flatnonzero(inside[1:] & ~joined)
     ends = np.flatnonzero(inside[:-1] & ~joined)
-    return arrays.span_hashes(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    return data, starts, ends - starts, np.searchsorted(starts, offsets)
 
 
 def code_points(data: np.ndarray) -> np.ndarray:
