@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, bag
 from tests.support import largest_task_share, physical_plan, settings, without_broadcasts
 from topicsieve.operators import skew
-from topicsieve.operators.running import number_rows, running
+from topicsieve.operators.running import first_rows, number_rows, running
 from topicsieve.workspace import materialize
 
 ROWS = 60_000
@@ -91,6 +91,18 @@ def test_running_aggregates_equal_a_plain_window_and_are_spread(rows):
     assert largest_task_share(ranged) < 0.1
 
 
+def test_a_long_ranking_equals_a_plain_window_and_is_spread(rows):
+    size = ROWS // 4
+    place = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
+    plain = rows.withColumn("place", place).where(F.col("place") <= size)
+    ranged = first_rows(rows, ["key"], ["at", "id"], size, "place")
+
+    assert ranged.dtypes == plain.dtypes
+    assert_same(bag(ranged), bag(plain))
+    assert largest_task_share(plain) > 0.25
+    assert largest_task_share(ranged) < 0.15
+
+
 def test_a_whole_table_is_numbered_by_many_tasks(rows):
     numbered = number_rows(rows.withColumn("raw", F.hex("id").cast("binary")), [], ["raw"], "no")
 

@@ -2,13 +2,14 @@
 
 from posixpath import join
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.keys import position_digest
 from topicsieve.functions.text import decode_utf8
 from topicsieve.functions.verdicts import MATCH
 from topicsieve.operators.lookup import KeyedStore
+from topicsieve.operators.running import first_rows
 from topicsieve.sources.defaults import LOOKUP_TABLE
 from topicsieve.sources.schemas import POSITION, RECORD_COLUMNS
 from topicsieve.workspace import materialize
@@ -19,17 +20,11 @@ EXPECTED_FOLDER = "expected"
 
 
 def draw_sample(records: DataFrame, store: KeyedStore, size: int) -> DataFrame:
-    """For each topic and verdict, the `size` records with the lowest position digests.
-
-    Up to a size of 1000, Spark keeps only that many per task before it shuffles, so a large
-    topic does not end up in one task.
-    """
+    """For each topic and verdict, the `size` records with the lowest position digests."""
     judged = store.judge(records.withColumn("message", decode_utf8("payload")))
-    by_draw = Window.partitionBy("topic", "verdict").orderBy(
-        position_digest(), "partition_id", "record_offset"
-    )
-    ranked = judged.withColumn("place", F.row_number().over(by_draw))
-    return ranked.where(F.col("place") <= size).drop("place")
+    drawn = judged.withColumn("draw", position_digest())
+    order = ["draw", "partition_id", "record_offset"]
+    return first_rows(drawn, ["topic", "verdict"], order, size, "place").drop("draw", "place")
 
 
 def write_fixture(records: DataFrame, store: KeyedStore, folder: str, size: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Which messages miss, and which key they probably meant."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.text import normalize_nfc, strip_padding
 from topicsieve.operators.edits import one_edit_pairs, with_text_ids
+from topicsieve.operators.running import first_rows
 from topicsieve.operators.skew import lookup_join, materialize_if_large
 from topicsieve.workspace import materialize
 
@@ -22,10 +23,7 @@ def missed_messages(messages: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def top_misses(messages: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """The `size` messages that miss most often in each topic; ties go by byte order.
-
-    Up to a size of 1000, Spark keeps only that many per task before it ranks a topic.
-    """
+    """The `size` messages that miss most often in each topic; ties go by byte order."""
     counted = (
         messages.where(F.isnotnull("message"))
         .groupBy("topic", "message")
@@ -35,12 +33,9 @@ def top_misses(messages: DataFrame, keys: DataFrame, size: int) -> DataFrame:
             F.max("appended_at").alias("last_seen_at"),
         )
     )
-    by_count = Window.partitionBy("topic").orderBy(F.desc("miss_count"), "message")
-    return (
-        counted.join(keys, "message", "left_anti")
-        .withColumn("miss_rank", F.row_number().over(by_count))
-        .where(F.col("miss_rank") <= size)
-        .select("topic", "miss_rank", "message", "miss_count", "first_seen_at", "last_seen_at")
+    missed = counted.join(keys, "message", "left_anti").withColumn("rarity", -F.col("miss_count"))
+    return first_rows(missed, ["topic"], ["rarity", "message"], size, "miss_rank").select(
+        "topic", "miss_rank", "message", "miss_count", "first_seen_at", "last_seen_at"
     )
 
 

@@ -53,6 +53,23 @@ def number_rows(
     return running(rows, groups, order, sums={name: F.lit(1)})
 
 
+def first_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], size: int, name: str
+) -> DataFrame:
+    """The first `size` rows of each group in ascending `order`, with their place from 1 as `name`.
+
+    Up to a size that the session sets, Spark keeps only that many per task before it ranks a
+    group. Beyond it Spark would sort a whole group in one task, so groups are numbered in ranges.
+    """
+    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    else:
+        rows = number_rows(skew.materialize_if_large(rows), groups, order, name)
+        place = F.col(name) + 1
+    first = rows.withColumn(name, place).where(F.col(name) <= size)
+    return first.withColumn(name, F.col(name).cast("int"))
+
+
 def _rows_before(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
