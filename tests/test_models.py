@@ -33,6 +33,20 @@ def test_forecast_finds_the_rhythms_and_the_growth(spark, weekly_growth):
     assert error < 0.02 * sum(row["actual_count"] for row in rows)
 
 
+def test_growth_is_carried_forward_only_up_to_its_limit(spark):
+    days = [("input", PERIOD_START + no * DAY, 1000 if no < 7 else 9000) for no in range(14)]
+    records = frame(spark, "topic string, appended_at timestamp, n bigint", days).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "n"))
+    )
+
+    def next_day(limit):
+        forecast = forecast_traffic(records, PERIOD_START, 14, 1, max_weekly_growth=limit)
+        return forecast.agg(F.sum("predicted_count")).first()[0]
+
+    # The day lies 7.5 days after the middle of those learned from.
+    assert next_day(3) == pytest.approx(next_day(1) * 3 ** (7.5 / 7))
+
+
 def test_forecast_does_not_look_ahead(spark, awkward_dir):
     def predictions(records):
         return bag(forecast_traffic(records, PERIOD_START, 11, 3).drop("actual_count"))
