@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import with_clashing
-from topicsieve.llm.neighbours import nearest_neighbours
+from topicsieve.llm.neighbours import Forest, nearest_neighbours
 
 RANDOM = np.random.default_rng(1)
 NOISE = RANDOM.standard_normal((6000, 32))
@@ -60,6 +60,15 @@ def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     assert found == {5: [(1, 0), (3, 0), (7, 0)]}
 
 
+def test_distances_too_fine_for_single_precision_are_told_apart():
+    vectors = NOISE[:20].repeat(30, axis=0) + 1e-9 * NOISE[:600]
+    ids, found = np.arange(len(vectors)), defaultdict(list)
+    for block in Forest(ids, vectors, trees=16).search(ids, vectors, k=10, recall=0.95):
+        for query, vec_id, score in zip(*block, strict=True):
+            found[query].append((vec_id, score))
+    assert len(found) == 600 and recall(found, vectors) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(1, [3, 0]), (2, [0, 4]), (2, [0, 4]), (2, [9, 9]), (3, [-3, 0]), (4, [1, 1, 1])]

@@ -10,7 +10,7 @@ probability (Aumüller et al., "PUFFINN", 2019). Recall thus needs no tuning to
 vectors are searched quickly, and evenly spread ones take as many candidates as they need.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -27,7 +27,11 @@ from topicsieve.workspace import materialize
 DEPTH = 48
 MAX_TREES = 2 ** (63 - DEPTH) - 1
 
-_HASHED_AT_ONCE = 256
+# What bounds a task's temporary arrays: vectors hashed or searched together, the pairs of such
+# queries and a shard's rows, and the numbers in one array operation.
+_VECTORS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 2**20
+_VALUES_AT_ONCE = 2**16
 
 
 def nearest_neighbours(
@@ -50,7 +54,7 @@ def nearest_neighbours(
     empty if either table is.
 
     Every row is indexed, in one shard of about `shard_values` numbers. A task builds the forest of
-    a shard and streams the queries through it, so the work is queries times shards.
+    a shard and streams the queries through it in blocks, so the work is queries times shards.
     """
     if k < 1 or not 0 < recall < 1 or not 0 < trees <= MAX_TREES:
         raise ValueError("k and trees must be positive, and recall between 0 and 1")
@@ -83,61 +87,151 @@ class Forest:
         self._ids, self._vectors, self._trees = ids, vectors, trees
         # The hyperplanes pass through the middle of the data, wherever that lies.
         self._centre = np.median(vectors, axis=0)
-        radii = np.linalg.norm(vectors - self._centre, axis=1)
-        self._radii = radii.min(), radii.max()
+        self._directions, self._radii = self._polar(vectors)
         random = np.random.default_rng(0)
         self._planes = random.standard_normal((vectors.shape[1], trees * DEPTH), np.float32)
 
-        strings = self.hash_strings(vectors).T
+        strings = self._hash_strings(self._directions)
         order = np.argsort(strings, axis=1)
-        self._rows, self._strings = order.ravel(), np.take_along_axis(strings, order, 1).ravel()
-
-    def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        """The string of each vector in each tree."""
-        packed = np.zeros((len(vectors), self._trees, 8), np.uint8)
-        for start in range(0, len(vectors), _HASHED_AT_ONCE):
-            block = vectors[start : start + _HASHED_AT_ONCE] - self._centre
-            block /= np.abs(block).max(1, keepdims=True, initial=np.finfo(float).tiny)
-            sides = (block.astype(np.float32) @ self._planes > 0).reshape(-1, self._trees, DEPTH)
-            packed[start : start + len(block), :, -DEPTH // 8 :] = np.packbits(sides, axis=2)
-        return packed.view(">i8")[..., 0] | np.arange(self._trees) << DEPTH
+        self._rows = order.ravel().astype(np.int32)
+        self._strings = np.take_along_axis(strings, order, 1)
 
     def search(
-        self, query: np.ndarray, own_id: int, k: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest vectors found, nearest first."""
-        strings = self.hash_strings(query[None])[0]
-        low = high = np.searchsorted(self._strings, strings)
-        beside = self._strings[np.clip([low - 1, low], 0, len(self._strings) - 1)]
-        deepest = DEPTH - int((beside ^ strings).min()).bit_length()
-
-        seen, ids, distances = self._ids == own_id, np.empty(0, np.int64), np.empty(0)
-        for depth in range(deepest, -1, -1):
-            prefixes = strings >> DEPTH - depth
-            lower, higher = np.searchsorted(self._strings, (prefixes + [[0], [1]]) << DEPTH - depth)
-            starts, ends = np.concatenate([lower, high]), np.concatenate([low, higher])
-            reached = self._rows[arrays.ranges(starts, ends - starts)]
-            fresh = arrays.sorted_distinct(reached[~seen[reached]])
-            seen[fresh], low, high = True, lower, higher
-
-            ids = np.concatenate([ids, self._ids[fresh]])
-            squares = np.square(self._vectors[fresh] - query).sum(1)
-            distances = np.concatenate([distances, np.sqrt(squares)])
-            nearest = np.lexsort((ids, distances))[:k]
-            ids, distances = ids[nearest], distances[nearest]
-            agreement = self._agreement(query, distances[-1]) if len(ids) == k else 0
-            if (1 - agreement**depth) ** self._trees <= 1 - recall or seen.all():
-                break
-        return ids, distances
-
-    def _agreement(self, query: np.ndarray, distance: float) -> float:
-        """The least probability that a vector within `distance` has a given bit of the query's."""
-        radius = np.linalg.norm(query - self._centre)
-        worst = np.clip(np.sqrt(max(radius**2 - distance**2, 0)), *self._radii)
-        if distance == 0 or radius * worst == 0:
-            return float(distance == 0)
-        cosine = (radius**2 + worst**2 - distance**2) / (2 * radius * worst)
-        return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+    ) -> Iterator[tasks.Columns]:
+        """Columns of a query's id and the id and distance of a vector found, nearest first."""
+        step = min(_VECTORS_AT_ONCE, 1 + _PAIRS_AT_ONCE // len(self._ids))
+        for block in _steps(len(queries), step):
+            yield self._search_block(query_ids[block], queries[block], k, recall)
+
+    def _search_block(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+    ) -> tasks.Columns:
+        directions, radii = self._polar(queries)
+        unseen = self._ids != query_ids[:, None]
+        searching, bounds = np.ones(len(queries), bool), np.full(len(queries), np.inf)
+        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        for depth, reached in self._ascent(directions, searching):
+            query, row = np.divmod(np.flatnonzero(reached & unseen), len(self._ids))
+            unseen &= ~reached
+
+            # Angles in single precision rule out most candidates. The others are measured exactly.
+            cosines = _pairwise(np.vecdot, directions, query, self._directions, row)
+            hopeless = self._least_squares(radii[query], row, cosines) > bounds[query] ** 2
+            query, row = query[~hopeless], row[~hopeless]
+            distances = _pairwise(_distance, queries, query, self._vectors, row)
+            fresh = [query, self._ids[row], distances]
+
+            query, ids, distances = map(np.concatenate, zip(best, fresh, strict=True))
+            order = np.lexsort((ids, distances, query))
+            place = arrays.ranges(1, arrays.runs(query[order])[1])
+            best = [column[order[place <= k]] for column in (query, ids, distances)]
+            bounds[query[order[place == k]]] = distances[order[place == k]]
+            missed = (1 - self._agreement(radii, bounds) ** depth) ** self._trees
+            searching[missed <= 1 - recall] = False
+        return [query_ids[best[0]], *best[1:]]
+
+    def _ascent(
+        self, directions: np.ndarray, searching: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth, and the rows that it adds for each query that is still `searching`.
+
+        A tree joins in at the depth of its longest prefix match with the query, and is searched
+        again only at the depths at which a string beside its range matches.
+        """
+        strings = self._hash_strings(directions)
+        low = self._find(strings.reshape(1, -1)).reshape(strings.shape)
+        high = low.copy()
+        differences = self._beside(strings, low, high)
+        for cut in range(int(differences.min()).bit_length(), DEPTH + 1):
+            if not searching.any():
+                return
+            _, query = joined = np.nonzero(searching & (differences >> cut == 0))
+            if not len(query):
+                continue
+            prefixes = strings[joined] >> cut
+            lower, higher = self._find((prefixes + [[0], [1]]) << cut)
+            reached = np.zeros((len(directions), len(self._ids)), bool)
+            self._mark(reached, query, lower, low[joined])
+            self._mark(reached, query, high[joined], higher)
+            low[joined], high[joined] = lower, higher
+            differences[joined] = self._beside(strings[joined], lower, higher)
+            yield DEPTH - cut, reached
+
+    def _beside(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The bits in which each string differs from its best match outside its range."""
+        return (self._strings.take([low - 1, high], mode="clip") ^ strings).min(0)
+
+    def _find(self, strings: np.ndarray) -> np.ndarray:
+        """Where strings belong in the trees laid end to end. A column's first names its tree.
+
+        The trees are searched one by one, because one fits the cache and the forest does not.
+        """
+        trees, places = strings[0] >> DEPTH, np.empty_like(strings)
+        for first, count in zip(*arrays.runs(trees), strict=True):
+            part = slice(first, first + count)
+            places[:, part] = self._strings[trees[first]].searchsorted(strings[:, part])
+        return places + trees * len(self._ids)
+
+    def _mark(
+        self, reached: np.ndarray, query: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Mark each query's range of a tree. Copies make long ranges, so few are taken at once."""
+        lengths, marks = ends - starts, reached.reshape(-1)
+        for first, count in zip(*arrays.runs(np.cumsum(lengths) // _VALUES_AT_ONCE), strict=True):
+            part = slice(first, first + count)
+            rows = self._rows[arrays.ranges(starts[part], lengths[part])]
+            marks[np.repeat(query[part] * len(self._ids), lengths[part]) + rows] = True
+
+    def _polar(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The direction and the distance of each vector from the centre."""
+        centred = vectors - self._centre
+        radii = np.linalg.norm(centred, axis=1)
+        return (centred / np.where(radii > 0, radii, 1)[:, None]).astype(np.float32), radii
+
+    def _hash_strings(self, directions: np.ndarray) -> np.ndarray:
+        """For each tree, the string of each vector."""
+        packed = np.zeros((len(directions), self._trees, 8), np.uint8)
+        for block in _steps(len(directions), _VECTORS_AT_ONCE):
+            sides = np.packbits(directions[block] @ self._planes > 0)
+            packed[block, :, -DEPTH // 8 :] = sides.reshape(-1, self._trees, DEPTH // 8)
+        return (packed.view(">i8")[..., 0] | np.arange(self._trees) << DEPTH).T.copy()
+
+    def _least_squares(self, radii: np.ndarray, row: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """A lower bound on each squared distance, whatever the rounding of its cosine."""
+        rounding = (self._vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        own = self._radii[row]
+        return (1 - rounding) * (radii**2 + own**2) - 2 * radii * own * cosines
+
+    def _agreement(self, radii: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """The least probability that a vector within the distance has a given bit of a query's."""
+        worst = np.sqrt(np.maximum(radii**2 - distances**2, 0))
+        worst = worst.clip(self._radii.min(), self._radii.max())
+        cosines, products = np.full(len(radii), -1.0), 2 * radii * worst
+        np.divide(radii**2 + worst**2 - distances**2, products, out=cosines, where=products > 0)
+        return np.where(distances == 0, 1, 1 - np.arccos(cosines.clip(-1, 1)) / np.pi)
+
+
+def _steps(count: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def _distance(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(firsts - seconds).sum(1))
+
+
+def _pairwise(
+    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    queries: np.ndarray,
+    query: np.ndarray,
+    vectors: np.ndarray,
+    row: np.ndarray,
+) -> np.ndarray:
+    """The `measure` of each pair of a `query` and a `row`, in steps that fit the cache."""
+    results = np.empty(len(row))
+    for part in _steps(len(row), 1 + _VALUES_AT_ONCE // vectors.shape[1]):
+        results[part] = measure(queries.take(query[part], 0), vectors.take(row[part], 0))
+    return results
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -164,10 +258,7 @@ def _search_shard(
             forest = Forest(np.concatenate(ids), np.concatenate(vectors), trees)
         elif forest is not None:
             for _, ids, vectors in blocks:
-                search = partial(forest.search, k=k, recall=recall)
-                found, distances = zip(*map(search, vectors, ids), strict=True)
-                askers = np.repeat(ids, [len(one) for one in found])
-                yield [askers, np.concatenate(found), np.concatenate(distances)]
+                yield from forest.search(ids, vectors, k, recall)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
