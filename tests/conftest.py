@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import awkward
 from tests.support import FaultyDisk, large_table_plans, settings
@@ -65,6 +65,19 @@ def disk() -> Iterator[FaultyDisk]:
         yield faulty
 
 
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, DataFrame]:
+    """What was last written to each table or topic, by the name of its folder."""
+    written, write_once = {}, filesystem.write_once
+
+    def noting(rows: DataFrame, path: str, *args) -> None:
+        written[path.split("/")[-2]] = rows
+        write_once(rows, path, *args)
+
+    monkeypatch.setattr(filesystem, "write_once", noting)
+    return written
+
+
 @pytest.fixture
 def large_tables(spark) -> Iterator[None]:
     """Runs a test with the plans for large tables."""

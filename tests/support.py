@@ -68,6 +68,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[dict[str, str]]:
+    """For each shuffle in the plan of `rows`, from the last, the names and types that it moves."""
+
+    def below(node) -> Iterator[dict[str, str]]:
+        if node.nodeName() == "Exchange":
+            yield {field.name(): field.dataType().typeName() for field in node.schema().fields()}
+        for no in range(node.children().size()):
+            yield from below(node.children().apply(no))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return list(below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of `rows` that its fullest task produces."""
     sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())

@@ -14,5 +14,18 @@ def position_digest() -> Column:
 
 def stable_uuid() -> Column:
     """`position_digest` written like a UUID. A replay gives a record the same key again."""
-    digest = position_digest()
-    return F.concat_ws("-", *(F.substring(digest, start, size) for start, size in UUID_GROUPS))
+    return _grouped(position_digest())
+
+
+def pack_uuid(column: str) -> Column:
+    """The 16 bytes of a UUID. Its text takes 36, which a shuffle cannot compress."""
+    return F.unhex(F.replace(column, F.lit("-")))
+
+
+def unpack_uuid(column: str) -> Column:
+    """The lower-case text of a UUID from `pack_uuid`."""
+    return _grouped(F.lower(F.hex(column)))
+
+
+def _grouped(digits: Column) -> Column:
+    return F.concat_ws("-", *(F.substring(digits, start, size) for start, size in UUID_GROUPS))

@@ -61,6 +61,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder, with Zstandard unless the session names a codec.
+
+    Spark's default only shortens repeats, and so stores random keys at their full length.
+    """
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
+
+
 def write_once(
     rows: DataFrame,
     path: str,
@@ -77,7 +86,7 @@ def write_once(
     if exists(spark, path):
         return
     staging = join(dirname(path), f"_staging-{uuid.uuid4().hex}")
-    rows.write.partitionBy(*partition_by).parquet(staging)
+    write_parquet(rows, staging, partition_by)
     if finish is not None:
         finish(spark, staging)
     move(spark, staging, path)

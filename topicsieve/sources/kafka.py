@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.sources.schemas import PARTITION, POSITION
-from topicsieve.sources.topics import ALL_TOPICS
+from topicsieve.sources.topics import ALL_TOPICS, Encoder
 
 # A write is done once the partition's leader has it. Idempotent producers would need acks=all, so
 # it is the single request under way that keeps a retry from overtaking.
@@ -93,13 +93,16 @@ class KafkaTopics:
         """Send the key and payload of all records to one topic."""
         self.route(records.withColumn("out_topic", F.lit(topic)), batch)
 
-    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
+    def publish_in_order(
+        self, records: DataFrame, topic: str, batch: str, encode: Encoder | None = None
+    ) -> None:
         """Like `publish`, with each source partition's records in the order of their offsets.
 
         Only a single producer can keep an order, so one task sends each partition's share of the
         batch. Kafka sources bound their batches; give a file source `maxBytesPerTrigger`.
         """
-        self.publish(records.repartition(*PARTITION).sortWithinPartitions(*POSITION), topic, batch)
+        ordered = records.repartition(*PARTITION).sortWithinPartitions(*POSITION)
+        self.publish(encode(ordered) if encode else ordered, topic, batch)
 
     def route(self, records: DataFrame, batch: str) -> None:
         """Send the key and payload of each record to the topic in its `out_topic` column."""

@@ -1,6 +1,6 @@
 """Topics: what a job needs from them, and the two kinds that live in Parquet folders."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from posixpath import join
 from typing import Protocol
@@ -15,6 +15,9 @@ from topicsieve.sources.tables import no_rows
 # Stands in for a topic's name to mean every topic of a source.
 ALL_TOPICS = None
 
+# Makes a record of each row, without moving any.
+Encoder = Callable[[DataFrame], DataFrame]
+
 
 class TopicSource(Protocol):
     """Gives the records of a topic in `schemas.RECORDS`."""
@@ -34,8 +37,13 @@ class TopicSink(Protocol):
     def publish(self, records: DataFrame, topic: str, batch: str) -> None:
         """Send all records to one topic."""
 
-    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
-        """Like `publish`, with each source partition's records in the order of their offsets."""
+    def publish_in_order(
+        self, records: DataFrame, topic: str, batch: str, encode: Encoder | None = None
+    ) -> None:
+        """Like `publish`, with each source partition's records in the order of their offsets.
+
+        `encode` is applied once the rows are in order, so what it adds is not shuffled.
+        """
 
     def route(self, records: DataFrame, batch: str) -> None:
         """Send each record to the topic named in its `out_topic` column."""
@@ -113,14 +121,17 @@ class FolderTopics:
         """Add records to one topic, unless it already has this batch."""
         filesystem.write_once(records, join(self._folder(topic), filesystem.folder_name(batch)))
 
-    def publish_in_order(self, records: DataFrame, topic: str, batch: str) -> None:
+    def publish_in_order(
+        self, records: DataFrame, topic: str, batch: str, encode: Encoder | None = None
+    ) -> None:
         """Like `publish`, so that `written_order` is the order of the records' positions.
 
         Each file takes one unbroken range of them, so even a single partition has many writers.
         """
         path = join(self._folder(topic), filesystem.folder_name(batch))
         ordered = records.orderBy(*schemas.POSITION)
-        filesystem.write_once(ordered, path, (), filesystem.date_in_order)
+        encoded = encode(ordered) if encode else ordered
+        filesystem.write_once(encoded, path, (), filesystem.date_in_order)
 
     def route(
         self,

@@ -2,11 +2,11 @@
 
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.functions.times import utc_date
-from topicsieve.functions.verdicts import MATCH, verdict_counts
+from topicsieve.functions.verdicts import verdict_counts
 from topicsieve.sources.schemas import POSITION_FIELDS
 from topicsieve.sources.tables import AppendTable
 
@@ -24,6 +24,9 @@ COUNTS = (
     "keys bigint, keys_found bigint"
 )
 
+# A trail and an output are compared in this many buckets of keys.
+KEY_BUCKETS = 4_096
+
 
 class Trace:
     """The tables `trail` and `counts` of one job, in a folder."""
@@ -41,16 +44,63 @@ class Trace:
         missing = {"verdict", "input_key"} - set(keyed.columns)
         self.trail.append(keyed.withColumns(dict.fromkeys(missing, F.lit(None))), batch)
         stored = self.trail.read(batch)
-        found = F.when(F.col("verdict") == MATCH, F.col("message"))
-        counts = stored.groupBy(utc_date("appended_at").alias("append_date")).agg(
-            *verdict_counts(),
-            F.count_distinct("message").alias("keys"),
-            F.count_distinct(found).alias("keys_found"),
-        )
-        self.counts.append(counts.withColumn("batch", F.lit(batch)), batch)
+        self.counts.append(_daily_counts(stored).withColumn("batch", F.lit(batch)), batch)
         return stored
 
+    def follow(self, published: DataFrame) -> DataFrame:
+        """The trail in a full join, by key, with the `out_key` and `out_value` of an output.
+
+        This is for jobs that give each record a key of its own. Both sides are read whole and
+        summed up by bucket of keys, as a count and a 128-bit checksum of keys and values. Where
+        those agree, the output holds just what the trail says and no row needs to move. Only the
+        buckets with a lost, added, repeated or altered record are shuffled and joined.
+        """
+        trail, published = self.trail.read(), published.select("out_key", "out_value")
+        expected = trail.withColumns(
+            {"out_key": F.col("key"), "out_value": F.coalesce("verdict", "message")}
+        )
+        differing = _differing_buckets(expected, published)
+        if not differing:
+            return expected
+        differs = _key_bucket().isin(differing)
+        unsure = expected.where(differs).select(*trail.columns)
+        joined = unsure.join(published.where(differs), F.col("key") == F.col("out_key"), "full")
+        return expected.where(~differs).unionByName(joined)
+
 
 def traced(keyed: DataFrame, batch: str, trace: Trace | None) -> DataFrame:
     """The batch to publish: as `trace` has recorded it, or as it is without one."""
     return keyed if trace is None else trace.record(keyed, batch)
+
+
+def _daily_counts(trail: DataFrame) -> DataFrame:
+    """Counted by message first: two distinct counts would shuffle each found message twice."""
+    by_message = trail.groupBy(utc_date("appended_at").alias("append_date"), "message")
+    return (
+        by_message.agg(*verdict_counts())
+        .groupBy("append_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("seen", "matches", "mismatches")),
+            F.count("message").alias("keys"),
+            F.count(F.when(F.col("matches") > 0, F.col("message"))).alias("keys_found"),
+        )
+    )
+
+
+def _key_bucket() -> Column:
+    return F.pmod(F.hash("out_key"), F.lit(KEY_BUCKETS))
+
+
+def _differing_buckets(expected: DataFrame, published: DataFrame) -> list[int]:
+    """The buckets, at most `KEY_BUCKETS`, whose records do not cancel out between the sides."""
+    both = expected.select(*published.columns, F.lit(1).alias("side")).unionByName(
+        published.withColumn("side", F.lit(-1))
+    )
+    record = ("out_key", F.isnull("out_value"), "out_value")
+    balances = both.groupBy(_key_bucket().alias("bucket")).agg(
+        F.sum("side").alias("surplus"),
+        F.bit_xor(F.xxhash64(F.lit(1), *record)).alias("high"),
+        F.bit_xor(F.xxhash64(F.lit(2), *record)).alias("low"),
+    )
+    uneven = balances.where("surplus != 0 OR high != 0 OR low != 0")
+    return [row.bucket for row in uneven.select("bucket").collect()]
