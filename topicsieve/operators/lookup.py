@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.text import encode_utf8, strict_utf8
 from topicsieve.functions.verdicts import verdict_of
+from topicsieve.operators.screen import screen
 from topicsieve.operators.skew import among, estimated_bytes, is_small, lookup_join
 from topicsieve.sources.defaults import KEY_COLUMN
 from topicsieve.sources.stores import keyed_table_scan, wide_column_scan
@@ -27,17 +28,22 @@ KEYS_PER_REQUEST = 1_000
 # A point read is taken to cost as much as scanning this many bytes of the table.
 POINT_READ_BYTES = 1_024
 
+# Screening pays for a table that has at least this many bytes for each key that is asked for.
+SCREEN_BYTES = 16
+
 _SHORT_KEY_BYTES = 128
 
 
 def lookup_by_key(messages: DataFrame, table: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
     """Add `found`: whether the message is among the values of the table's `key` column."""
-    return _mark_found(messages, keyed_table_scan(table, key), "message")
+    return _mark_found(messages, *_narrowed(keyed_table_scan(table, key), messages, "message"))
 
 
 def lookup_by_row_key(messages: DataFrame, cells: DataFrame) -> DataFrame:
     """Add `found`: whether the row whose key is the message's UTF-8 bytes has any cell."""
-    return _mark_found(_with_row_key(messages), cells.select("row_key"), "row_key").drop("row_key")
+    row_keys, is_listed = _narrowed(cells.select("row_key"), _with_row_key(messages), "row_key")
+    # The cast keeps the bytes. Joined as text, no message is shuffled along with a copy of itself.
+    return _mark_found(messages, keyed_table_scan(row_keys, "row_key"), is_listed)
 
 
 def lookup_in_both(messages: DataFrame, keys: DataFrame, cells: DataFrame) -> DataFrame:
@@ -70,9 +76,9 @@ def narrow_to(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     """Spare a batch the scan or the shuffle of a large table, by leaving out unasked keys.
 
     Keys that are a small share of the table become filters, which a store answers with point
-    reads, however many rows ask for them. More keys, while they are small, filter the table as it
-    is scanned. A large batch gets the whole table. The join that follows decides what is equal, so
-    a store with looser rules cannot cause a false match.
+    reads, however many rows ask for them. More keys `screen` the table as it is scanned. Only a
+    large batch with about as many keys as the table gets all of it. The join that follows decides
+    what is equal, so neither the screen nor a store with looser rules can cause a false match.
     """
     return _narrowed(table, asked, key)[0]
 
@@ -142,16 +148,21 @@ def _narrowed(table: DataFrame, asked: DataFrame, key: str) -> tuple[DataFrame,
     if asked.isStreaming or is_small(table):
         return table, False
     wanted = asked.select(key).where(F.isnotnull(key))
-    if _are_few(wanted, table):
+    count, list_bytes = _estimate_keys(wanted)
+    table_bytes = estimated_bytes(table)
+    worthwhile = max(KEYS_PER_REQUEST, table_bytes // POINT_READ_BYTES)
+    if list_bytes <= POINT_LOOKUP_BYTES and count <= min(worthwhile, POINT_LOOKUP_KEYS):
         # Files would be scanned once for each filter, and can take one of any length.
         at_once = None if table.inputFiles() else KEYS_PER_REQUEST
         filters = among(F.col(key), wanted.distinct(), at_once)
         return reduce(DataFrame.union, map(table.where, filters)), True
-    return table.join(wanted.distinct(), key, "left_semi") if is_small(wanted) else table, False
+    if is_small(wanted) or count * SCREEN_BYTES <= table_bytes:
+        return screen(table, wanted, key, count), False
+    return table, False
 
 
-def _are_few(wanted: DataFrame, table: DataFrame) -> bool:
-    """Whether the distinct keys fit a list and are cheaper to fetch than the whole table.
+def _estimate_keys(wanted: DataFrame) -> tuple[int, int]:
+    """How many distinct keys there are, and how many bytes a list of them would take.
 
     One pass without a shuffle estimates that. Long keys are weighed apart from the others.
     """
@@ -162,20 +173,17 @@ def _are_few(wanted: DataFrame, table: DataFrame) -> bool:
         F.sum(F.when(is_long, size)), F.approx_count_distinct(F.when(is_long, key)) * F.max(size)
     )
     count, long_bytes = wanted.agg(F.approx_count_distinct(key), F.zeroifnull(long_bytes)).first()
-    worthwhile = max(KEYS_PER_REQUEST, estimated_bytes(table) // POINT_READ_BYTES)
-    fits = count * _SHORT_KEY_BYTES + long_bytes <= POINT_LOOKUP_BYTES
-    return fits and count <= min(worthwhile, POINT_LOOKUP_KEYS)
+    return count, count * _SHORT_KEY_BYTES + long_bytes
 
 
-def _mark_found(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _mark_found(rows: DataFrame, keys: DataFrame, is_listed: bool) -> DataFrame:
     """A left join to the distinct keys. Spark's existence join could not split a hot key.
 
     The keys that a list has fetched are no more than the list, and so are broadcast.
     """
-    keys, is_listed = _narrowed(keys, rows, key)
     known = keys.distinct().withColumn("found", F.lit(True))
     if is_listed:
-        marked = rows.join(F.broadcast(known), key, "left")
+        marked = rows.join(F.broadcast(known), "message", "left")
     else:
-        marked = lookup_join(rows, known, [key])
+        marked = lookup_join(rows, known, ["message"])
     return marked.select(*rows.columns, F.isnotnull("found").alias("found"))
