@@ -21,6 +21,7 @@ from tests.support import (
     keys_of,
     received,
     send_hits_and_misses,
+    shuffled_columns,
     values_in,
 )
 from topicsieve import (
@@ -123,6 +124,16 @@ def test_verdicts_are_written_in_the_order_of_their_messages(run, start, every_j
     assert written == expected * 2
 
 
+@each("start", LOOKUPS)
+def test_verdicts_are_sorted_before_they_become_records(run, start, writes, large_tables):
+    _, store = send_hits_and_misses(run, start)
+    start(run.topics, run.topics, store, run.consumer("job", "input"), "output").awaitTermination()
+
+    needed = {"topic", "partition_id", "record_offset", "verdict"}
+    moved = set(shuffled_columns(writes["output"])[0])
+    assert moved == (needed if start is start_key_lookup else needed | {"key"})
+
+
 def test_each_file_of_a_numbered_partition_holds_one_unbroken_range(run, every_join):
     _, store = send_hits_and_misses(run, start_key_lookup)
     consumer = run.consumer("job", "input")

@@ -21,6 +21,9 @@ from topicsieve.sources import filesystem
 # An upsert table folds this many folders of one size into one of the next size.
 FAN_IN = 8
 
+# Keeps some of the rows that it is given.
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def new_batch() -> str:
     """A batch name for a write that is not part of a stream and will not be replayed."""
@@ -184,12 +187,19 @@ class UpsertTable(VersionedTable):
             return no_rows(self.spark, self.schema)
         return self.read_existing(version)
 
-    def read_existing(self, version: int | None = None) -> DataFrame:
-        """Like `read`, for lookups, which must not take a missing table for an empty one."""
+    def read_existing(
+        self, version: int | None = None, narrow: RowFilter | None = None
+    ) -> DataFrame:
+        """Like `read`, for lookups, which must not take a missing table for an empty one.
+
+        `narrow` may leave whole keys out, which are then not shuffled to be merged.
+        """
         folders = self._folders()
         newest = max(folders, default=0) if version is None else version
         parts = self._parts(folders, _cover(newest))
-        return self._merged(parts) if len(parts) > 1 else parts[0].drop("table_version")
+        stored = reduce(DataFrame.unionByName, parts)
+        rows = narrow(stored) if narrow else stored
+        return self._merged([rows]) if len(parts) > 1 else rows.drop("table_version")
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once nobody is still reading them."""

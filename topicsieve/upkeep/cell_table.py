@@ -4,6 +4,8 @@ A put adds a version of a cell. A delete hides the versions written at or before
 family and qualifier, where null means any. Only `written_at` counts, not the order of arrival.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,7 +103,8 @@ class CellTable(UpsertTable):
 
     def store(self, version: int | None = None) -> WideColumnStore:
         """The visible cells for lookups: at `version`, or whatever is newest at each lookup."""
-        return WideColumnStore(lambda: self.read_existing(version), resolve=visible_cells)
+        read = partial(self.read_existing, version)
+        return WideColumnStore(read, resolve=visible_cells, load_narrowed=read)
 
 
 def start_cell_upserts(
