@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.operators.running import number_rows
+from topicsieve.operators.running import number_rows, running
+from topicsieve.operators.skew import broadcast_if_small, materialize_if_large
 from topicsieve.sources.schemas import PARTITION
-from topicsieve.sources.topics import FolderTopics, written_order
+from topicsieve.sources.topics import FolderTopics, file_path, file_row, written_order
+from topicsieve.workspace import materialize
 
 PLACE = [*PARTITION, "place"]
 
@@ -19,9 +21,37 @@ def read_as_written(topics: FolderTopics, topic: str) -> DataFrame:
     """The `record_key` and `payload` at each `place` of each partition of a lookup's output.
 
     Places follow the order of writing. The offsets that the records carry are not looked at.
+    A lookup writes a partition's share of a file as one unbroken stretch of rows, so only the
+    stretches need sorting. The records themselves are sorted if a file mixes its partitions.
     """
-    records, order = topics.read(topic), written_order()
+    records, columns = topics.read(topic), [*PARTITION, "record_key", "payload"]
     if not records.inputFiles():
-        order = dict.fromkeys(order, F.lit(0))
-    written = records.withColumns(order).select(*PARTITION, "record_key", "payload", *order)
-    return number_rows(written, PARTITION, list(order), "place").drop(*order)
+        return records.select(*columns, F.lit(0).cast("bigint").alias("place"))
+
+    written, order = records.select(*columns, file_path(), file_row()), written_order()
+    stretches = materialize(_stretches(written).withColumns(order))
+    if stretches.where("is_broken").isEmpty():
+        placed = _place_by_stretch(written, stretches, [*order, "file"])
+    else:
+        placed = number_rows(written.withColumns(order), PARTITION, [*order, "row"], "place")
+    return placed.select(*columns, "place")
+
+
+def _stretches(written: DataFrame) -> DataFrame:
+    """Per file and partition: `first_row`, `length`, and whether it `is_broken` by other rows."""
+    first, last, length = F.min("row"), F.max("row"), F.count("*")
+    return written.groupBy("file", *PARTITION).agg(
+        first.alias("first_row"),
+        length.alias("length"),
+        (last - first >= length).alias("is_broken"),
+    )
+
+
+def _place_by_stretch(written: DataFrame, stretches: DataFrame, order: list[str]) -> DataFrame:
+    """Add `place`: the partition's records in earlier files, and those before it in its own."""
+    # Unlike its columns, a struct also joins where the topic or the partition is null.
+    stretch = F.struct("file", *PARTITION).alias("stretch")
+    counted = running(stretches, PARTITION, order, sums={"earlier": F.col("length")})
+    starts = materialize_if_large(counted.select(stretch, "earlier", "first_row"))
+    placed = written.select("*", stretch).join(broadcast_if_small(starts), "stretch", "left")
+    return placed.withColumn("place", F.col("earlier") + F.col("row") - F.col("first_row"))

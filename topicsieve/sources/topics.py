@@ -170,12 +170,16 @@ def file_path() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
+def file_row() -> Column:
+    """The `row` of its file that a record is read from, counted from 0."""
+    return F.col("_metadata.row_index").alias("row")
+
+
 def written_order() -> dict[str, Column]:
-    """What sorts the records that one job has published to a folder topic as they were written."""
+    """What sorts each `file` that one job has published to a folder topic as they were written."""
     return {
-        "batch": F.regexp_extract(file_path(), "(.*)/", 1),
-        "task": F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int"),
-        "row": F.col("_metadata.row_index"),
+        "batch": F.regexp_extract("file", "(.*)/", 1),
+        "task": F.regexp_extract(F.substring_index("file", "/", -1), r"\d+", 0).cast("int"),
     }
 
 
