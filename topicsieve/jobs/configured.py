Find the first offsets of all configured jobs in one scan

Symptom: In run_configured_jobs every job scanned the source twice before its first batch, for its start offsets and for the files that hold only backlog, so this cost grew with jobs times records.
Evidence: With nine jobs on 2 million records, those 18 scans made up 20.3 of the 65.9 million rows read.
Fix: run_jobs reads the positions once into an outline per file, partition and start time, from which each job stores its own offsets and backlog files; a restart makes no outline, and if it cannot be made each job reads its own topic as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1370 -> 1200 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 7.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5161 -> 4528 s, shuffle 11.01 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 69.00 -> 43.91 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1406 -> 1011 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 7.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Iterable
 from functools import partial
 from posixpath import join
 
@@ -16,12 +17,13 @@ from topicsieve.jobs.lookups import start_key_lookup, start_row_lookup
 from topicsieve.jobs.relay import start_relay
 from topicsieve.operators.lookup import KeyedStore, WideColumnStore
 from topicsieve.sources.defaults import TOPIC_IN, TOPIC_OUT
-from topicsieve.sources.filesystem import folder_name
-from topicsieve.sources.topics import ALL_TOPICS, FolderTopics, TopicSink, TopicSource
-from topicsieve.streaming.consumer import Consumer
-from topicsieve.streaming.start import Latest
+from topicsieve.sources.filesystem import children, folder_name
+from topicsieve.sources.topics import ALL_TOPICS, FolderTopics, RecordTable, TopicSink, TopicSource
+from topicsieve.streaming.consumer import Consumer, position_folder
+from topicsieve.streaming.start import Latest, outline_topics
 from topicsieve.streaming.together import run_together
 from topicsieve.streaming.trace import Trace
+from topicsieve.workspace import scratch
 
 RELAY = "relay"
 KEY_LOOKUP = "key_lookup"
@@ -66,8 +68,8 @@ def run_jobs(
     """
     run_id = uuid.uuid4().hex[:8]
 
-    def start(job: Row) -> StreamingQuery:
-        first_start = Latest(instant_at(job.started_micros))
+    def start(job: Row, outline: DataFrame | None) -> StreamingQuery:
+        first_start = Latest(instant_at(job.started_micros), outline)
         name = f"{job.consumer_id} ({run_id})"
         consumer = Consumer(job.consumer_id, positions, job.topic_in, first_start, name, interval)
         trace = None
@@ -85,8 +87,13 @@ def run_jobs(
         if job.problem:
             log.warning("job %s is not started: %s", job.consumer_id, job.problem)
         else:
-            accepted[job.consumer_id] = partial(start, job)
-    run_together(accepted, keep_running=interval is not None)
+            accepted[job.consumer_id] = job
+    with scratch(source.spark):
+        outlines = _shared_outlines(accepted.values(), source, positions)
+        starts = {
+            name: partial(start, job, outlines.get(job.topic_in)) for name, job in accepted.items()
+        }
+        run_together(starts, keep_running=interval is not None)
 
 
 def job_report(configs: DataFrame, output: FolderTopics) -> DataFrame:
@@ -111,3 +118,27 @@ def job_report(configs: DataFrame, output: FolderTopics) -> DataFrame:
             F.when(is_lookup, F.zeroifnull("matches")).alias("matches"),
         )
     )
+
+
+def _shared_outlines(
+    jobs: Iterable[Row], source: TopicSource, positions: str
+) -> dict[str, DataFrame]:
+    """The outlines of the topics on which jobs start for the first time, if several jobs do.
+
+    If they cannot be made, each job reads its own topic, so an unreadable one stops no other job.
+    """
+
+    def is_new(job: Row) -> bool:
+        return not children(source.spark, position_folder(positions, job.topic_in, job.consumer_id))
+
+    if not isinstance(source, FolderTopics | RecordTable):
+        return {}
+    try:
+        new = [job for job in jobs if job.started_micros is not None and is_new(job)]
+        if len(new) < 2:
+            return {}
+        instants = {instant_at(job.started_micros) for job in new}
+        return outline_topics(source, {job.topic_in for job in new}, instants)
+    except Exception:
+        log.warning("each job has to find its own first offsets", exc_info=True)
+        return {}

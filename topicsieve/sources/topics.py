@@ -1,6 +1,6 @@
 """Topics: what a job needs from them, and the two kinds that live in Parquet folders."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from posixpath import join
 from typing import Protocol
@@ -70,6 +70,12 @@ class RecordTable:
         rows = self.spark.read.schema(schemas.ARCHIVED_RECORDS).parquet(self.path)
         return _records_of(rows, topic)
 
+    def read_several(self, topics: Collection[str]) -> DataFrame:
+        """What these topics hold now, in one scan."""
+        rows = self.spark.read.schema(schemas.ARCHIVED_RECORDS).parquet(self.path)
+        by_name = F.isnull("topic") & F.col("topic_name").isin(*topics)
+        return _records_of(rows.where(F.col("topic").isin(*topics) | by_name), ALL_TOPICS)
+
     def stream(self, topic: str | None = ALL_TOPICS) -> DataFrame:
         """The topic as a stream, from its beginning."""
         rows = filesystem.stream_parquet(

@@ -1,17 +1,26 @@
 """Where a consumer begins to read on its first start."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.operators.skew import BOOKKEEPING_BYTES, among, broadcast_if_small, estimated_bytes
+from topicsieve.operators.skew import (
+    BOOKKEEPING_BYTES,
+    among,
+    broadcast_if_small,
+    estimated_bytes,
+    is_small,
+)
 from topicsieve.sources import filesystem
 from topicsieve.sources.kafka import KafkaTopics
 from topicsieve.sources.schemas import PARTITION
 from topicsieve.sources.topics import FolderTopics, RecordTable, TopicSource, file_path, topic_scan
+from topicsieve.workspace import materialize
 
 START_OFFSETS = "topic string, partition_id bigint, next_offset bigint"
 
@@ -27,9 +36,13 @@ class Earliest:
 
 @dataclass(frozen=True)
 class Latest:
-    """Skip what each partition holds now, or up to its highest offset appended before `at`."""
+    """Skip what each partition holds now, or up to its highest offset appended before `at`.
+
+    An `outline` that `outline_topics` has made for `at` is read in place of the topic's records.
+    """
 
     at: datetime | None = None
+    outline: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -49,6 +62,38 @@ def end_offsets(records: DataFrame, at: datetime | None = None) -> DataFrame:
     return records.groupBy(*PARTITION).agg((F.max("record_offset") + 1).alias("next_offset"))
 
 
+def outline_topics(
+    source: FolderTopics | RecordTable, topics: Collection[str], instants: Collection[datetime]
+) -> dict[str, DataFrame]:
+    """Read the positions of `topics` once, for all consumers that first start at one of `instants`.
+
+    A topic's outline has a row for each `file`, partition and period between two of the instants,
+    with the highest `record_offset` and `appended_at` in it. So it has the same `end_offsets` as
+    the topic at each of the instants. A folder topic without files gets none.
+    """
+    if isinstance(source, RecordTable):
+        located = source.read_several(topics).select("*", file_path(), F.col("topic").alias("name"))
+    else:
+        # The records in a folder still name the topic that they first came from.
+        folders = {name: rows for name in topics if (rows := source.read(name)).inputFiles()}
+        if not folders:
+            return {}
+        topics = list(folders)
+        located = reduce(
+            DataFrame.union,
+            (folders[name].select("*", file_path(), F.lit(name).alias("name")) for name in topics),
+        )
+    period_end = F.coalesce(*(F.when(F.col("appended_at") < at, at) for at in sorted(instants)))
+    outline = materialize(
+        located.groupBy("name", "file", *PARTITION, period_end.alias("period_end")).agg(
+            F.max("record_offset").alias("record_offset"), F.max("appended_at").alias("appended_at")
+        )
+    )
+    # In one task, a small outline needs no shuffle to be summed up.
+    outline = outline.coalesce(1) if is_small(outline) else outline
+    return {name: outline.where(F.col("name") == name) for name in topics}
+
+
 def start_at_latest(
     source: TopicSource, topic: str | None, checkpoint: str, at: datetime | None = None
 ) -> DataFrame:
@@ -84,22 +129,28 @@ def _store_backlog(start: Start, source: TopicSource, topic: str | None, checkpo
     match start:
         case Latest(None) if isinstance(source, FolderTopics | RecordTable):
             filesystem.write_once(source.files(topic), join(checkpoint, _OLD_FILES))
-        case Latest(at):
-            _store_offsets(end_offsets(source.read(topic), at), source, topic, checkpoint)
+        case Latest(at, outline):
+            records = source.read(topic) if outline is None else outline
+            _store_offsets(end_offsets(records, at), source, topic, checkpoint, outline)
         case FromOffsets(offsets):
             _store_offsets(offsets.select(*PARTITION, "next_offset"), source, topic, checkpoint)
 
 
 def _store_offsets(
-    offsets: DataFrame, source: TopicSource, topic: str | None, checkpoint: str
+    offsets: DataFrame,
+    source: TopicSource,
+    topic: str | None,
+    checkpoint: str,
+    outline: DataFrame | None = None,
 ) -> None:
     """Store the first offsets and, by reading positions alone, the files that lie below them."""
     filesystem.write_once(offsets, join(checkpoint, _OFFSETS))
     if isinstance(source, KafkaTopics) or len((records := source.read(topic)).inputFiles()) < 2:
         return
-    highest = F.max("record_offset").alias("record_offset")
-    last = records.select("*", file_path()).groupBy("file", *PARTITION).agg(highest)
-    placed = last.join(_stored(source.spark, checkpoint, _OFFSETS), PARTITION, "left")
+    if outline is None:
+        highest = F.max("record_offset").alias("record_offset")
+        outline = records.select("*", file_path()).groupBy("file", *PARTITION).agg(highest)
+    placed = outline.join(_stored(source.spark, checkpoint, _OFFSETS), PARTITION, "left")
     files = placed.groupBy("file").agg(F.bool_and(~_is_due()).alias("is_old"))
     filesystem.write_once(files.where("is_old").select("file"), join(checkpoint, _OLD_FILES))
 
