@@ -19,6 +19,7 @@ from topicsieve.operators.skew import among, estimated_bytes, is_small, lookup_j
 from topicsieve.sources.defaults import KEY_COLUMN
 from topicsieve.sources.stores import keyed_table_scan, wide_column_scan
 from topicsieve.sources.tables import RowFilter
+from topicsieve.workspace import hold
 
 # A batch is sent to the store as a list of its distinct keys if there are at most this many, with
 # this many bytes in all. A database gets them in requests of `KEYS_PER_REQUEST`.
@@ -37,7 +38,9 @@ _SHORT_KEY_BYTES = 128
 
 def lookup_by_key(messages: DataFrame, table: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
     """Add `found`: whether the message is among the values of the table's `key` column."""
-    return _mark_found(messages, *_narrowed(keyed_table_scan(table, key), messages, "message"))
+    keys = keyed_table_scan(table, key)
+    _hold_if_read_again(messages, keys)
+    return _mark_found(messages, *_narrowed(keys, messages, "message"))
 
 
 def lookup_by_row_key(messages: DataFrame, cells: DataFrame, screened: bool = False) -> DataFrame:
@@ -45,10 +48,11 @@ def lookup_by_row_key(messages: DataFrame, cells: DataFrame, screened: bool = Fa
 
     `screened` says that `narrow_to` has thinned the cells already, which saves a second screen.
     """
-    asked = _with_row_key(messages)
-    row_keys, is_listed = _narrowed(cells.select("row_key"), asked, "row_key", screened)
+    asked, row_keys = _with_row_key(messages), cells.select("row_key")
+    _hold_if_read_again(messages, row_keys)
+    row_keys, is_listed, row_count = _narrowed(row_keys, asked, "row_key", screened)
     # The cast keeps the bytes. Joined as text, no message is shuffled along with a copy of itself.
-    return _mark_found(messages, keyed_table_scan(row_keys, "row_key"), is_listed)
+    return _mark_found(messages, keyed_table_scan(row_keys, "row_key"), is_listed, row_count)
 
 
 def lookup_in_both(messages: DataFrame, keys: DataFrame, cells: DataFrame) -> DataFrame:
@@ -151,42 +155,52 @@ def _with_row_key(messages: DataFrame) -> DataFrame:
     return messages.withColumn("row_key", encode_utf8("message"))
 
 
+def _hold_if_read_again(messages: DataFrame, table: DataFrame) -> None:
+    """For a large table, messages are counted, sampled and made a filter before they are joined."""
+    if not (messages.isStreaming or is_small(table) or is_small(messages)):
+        hold(messages)
+
+
 def _narrowed(
     table: DataFrame, asked: DataFrame, key: str, screened: bool = False
-) -> tuple[DataFrame, bool]:
-    """`narrow_to`, and whether the keys were few enough to be listed."""
+) -> tuple[DataFrame, bool, int | None]:
+    """`narrow_to`, whether the keys were listed, and how many rows ask, if they were counted."""
     if asked.isStreaming or is_small(table):
-        return table, False
+        return table, False, None
     wanted = asked.select(key).where(F.isnotnull(key))
-    count, list_bytes = _estimate_keys(wanted)
+    row_count, count, list_bytes = _estimate_keys(asked.select(key))
     table_bytes = estimated_bytes(table)
     worthwhile = max(KEYS_PER_REQUEST, table_bytes // POINT_READ_BYTES)
     if list_bytes <= POINT_LOOKUP_BYTES and count <= min(worthwhile, POINT_LOOKUP_KEYS):
         # Files would be scanned once for each filter, and can take one of any length.
         at_once = None if table.inputFiles() else KEYS_PER_REQUEST
         filters = among(F.col(key), wanted.distinct(), at_once)
-        return reduce(DataFrame.union, map(table.where, filters)), True
+        return reduce(DataFrame.union, map(table.where, filters)), True, row_count
     if not screened and (is_small(wanted) or count * SCREEN_BYTES <= table_bytes):
-        return screen(table, wanted, key, count), False
-    return table, False
+        return screen(table, wanted, key, count), False, row_count
+    return table, False, row_count
 
 
-def _estimate_keys(wanted: DataFrame) -> tuple[int, int]:
-    """How many distinct keys there are, and how many bytes a list of them would take.
+def _estimate_keys(asked: DataFrame) -> tuple[int, int, int]:
+    """How many rows and distinct keys there are, and how many bytes a list of the keys would take.
 
     One pass without a shuffle estimates that. Long keys are weighed apart from the others.
     """
-    key = wanted[0]
+    key = asked[0]
     size = F.octet_length(key)
     is_long = size > _SHORT_KEY_BYTES
     long_bytes = F.least(
         F.sum(F.when(is_long, size)), F.approx_count_distinct(F.when(is_long, key)) * F.max(size)
     )
-    count, long_bytes = wanted.agg(F.approx_count_distinct(key), F.zeroifnull(long_bytes)).first()
-    return count, count * _SHORT_KEY_BYTES + long_bytes
+    row_count, count, long_bytes = asked.agg(
+        F.count("*"), F.approx_count_distinct(key), F.zeroifnull(long_bytes)
+    ).first()
+    return row_count, count, count * _SHORT_KEY_BYTES + long_bytes
 
 
-def _mark_found(rows: DataFrame, keys: DataFrame, is_listed: bool) -> DataFrame:
+def _mark_found(
+    rows: DataFrame, keys: DataFrame, is_listed: bool, row_count: int | None
+) -> DataFrame:
     """A left join to the distinct keys. Spark's existence join could not split a hot key.
 
     The keys that a list has fetched are no more than the list, and so are broadcast.
@@ -195,5 +209,5 @@ def _mark_found(rows: DataFrame, keys: DataFrame, is_listed: bool) -> DataFrame:
     if is_listed:
         marked = rows.join(F.broadcast(known), "message", "left")
     else:
-        marked = lookup_join(rows, known, ["message"])
+        marked = lookup_join(rows, known, ["message"], row_count=row_count)
     return marked.select(*rows.columns, F.isnotnull("found").alias("found"))

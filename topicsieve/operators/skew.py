@@ -68,13 +68,23 @@ def slice_count(rows: DataFrame) -> int:
     return min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
 
 
-def sorted_sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
-    """`columns` of a bounded, uniform sample of `rows`, in the order of all columns of `rows`."""
+def sorted_sample(
+    rows: DataFrame, *columns: Column | str, row_count: int | None = None
+) -> list[Row]:
+    """`columns` of a bounded, uniform sample of `rows`, in the order of all columns of `rows`.
+
+    Without their `row_count`, a first draw has to be stored and counted.
+    """
     size = SAMPLE_ROWS_PER_SLICE * slice_count(rows)
+
+    def in_order(sample: DataFrame) -> list[Row]:
+        return sample.orderBy(*rows.columns).limit(2 * size).select(*columns).collect()
+
+    if row_count is not None:
+        return in_order(rows.sample(min(FIRST_DRAW, size / max(size, row_count)), seed=1))
     drawn = rows.sample(FIRST_DRAW, seed=1).persist()
     try:
-        sample = drawn.sample(size / max(size, drawn.count()), seed=2)
-        return sample.orderBy(*rows.columns).limit(2 * size).select(*columns).collect()
+        return in_order(drawn.sample(size / max(size, drawn.count()), seed=2))
     finally:
         drawn.unpersist()
 
@@ -92,6 +102,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     traffic: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a table with few rows per key.
 
@@ -101,7 +112,7 @@ def lookup_join(
     batch to get the salting.
 
     `how` is left, inner, left_semi or left_anti. `traffic`, if given, has the same keys as `rows`
-    and is cheaper to sample.
+    and is cheaper to sample. So are rows whose `row_count` the caller knows already.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -110,7 +121,7 @@ def lookup_join(
         return rows.join(table, list(on), how)
 
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    sample = sorted_sample(traffic.select(key_hash), "_key_hash")
+    sample = sorted_sample(traffic.select(key_hash), "_key_hash", row_count=row_count)
     hot = overfull((row[0] for row in sample), slice_count(rows))
     if not hot:
         return rows.join(table, list(on), how)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from posixpath import join
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.sources import filesystem
@@ -14,6 +15,9 @@ from topicsieve.sources import filesystem
 # The folders that `materialize` has made in the innermost open `scratch` block.
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
+# The rows that `hold` has persisted in that block.
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -45,18 +49,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _stages.get())
 
 
+def hold(rows: DataFrame) -> None:
+    """Let the next pass over `rows` leave them on the executors' disks for the passes after it.
+
+    They are released when the open `scratch` block ends; outside one, nothing is held. What an
+    executor loses is computed again. Rows that the caller has persisted stay as they are.
+    """
+    held = _held.get()
+    if held is not None and rows.storageLevel == StorageLevel.NONE:
+        held.append(rows.persist(StorageLevel.DISK_ONLY))
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, at the end of the block, the stages that `materialize` has made in it.
+    """Remove, at the end of the block, what `materialize` and `hold` have stored in it.
 
     The block gets a function that materializes a result which must outlast it.
     """
-    outer, made = _stages.get(), []
-    token = _stages.set(made)
+    outer, made, held = _stages.get(), [], []
+    stages_token, held_token = _stages.set(made), _held.set(held)
     try:
         yield lambda rows: _store(rows, outer)
     finally:
-        _stages.reset(token)
+        _stages.reset(stages_token)
+        _held.reset(held_token)
+        for rows in held:
+            rows.unpersist()
         for path in made:
             files, folder = filesystem.resolve(spark, path)
             files.delete(folder, True)
